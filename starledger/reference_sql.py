@@ -1,0 +1,24 @@
+"""Plain DuckDB statements of what the exact jobs return, for checking them on small data.
+
+Each lies beside its job as `<job name>.sql` and builds on `shared_relations.sql`.
+"""
+
+from importlib import resources
+from importlib.resources.abc import Traversable
+
+from starledger.jobs import Job
+
+
+def has_reference_sql(job: Job) -> bool:
+    """Whether the job's result can be stated in SQL; estimates and models cannot."""
+    return _sql_file(job).is_file()
+
+
+def reference_sql(job: Job) -> str:
+    """One statement over views that are named like the input tables."""
+    shared = resources.files("starledger").joinpath("shared_relations.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{_sql_file(job).read_text('utf-8')})"
+
+
+def _sql_file(job: Job) -> Traversable:
+    return resources.files(job.__module__.rpartition(".")[0]).joinpath(f"{job.__name__}.sql")
