@@ -17,6 +17,11 @@ def _fields(**types: DataType) -> list[StructField]:
     return [StructField(name, data_type) for name, data_type in types.items()]
 
 
+def as_ddl(schema: StructType) -> str:
+    """A schema as a column list in SQL. Unlike `StructType.toDDL`, this needs no session."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 # One repository at one moment. Integers are 64-bit because new ids no longer fit in 32 bits.
 # Times stay text, exactly as their sender wrote them.
 RECORD = StructType(

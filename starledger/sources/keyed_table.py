@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.latest import latest_per_key
-from starledger.schemas import KEYED_ROW, RECORD
+from starledger.schemas import KEYED_ROW, RECORD, as_ddl
 from starledger.session import shuffle_width
 from starledger.sources import files
 
@@ -138,7 +138,7 @@ class ParquetKeyedTable:
 
     def _register(self, table: str, folder: str) -> None:
         self._sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({KEYED_ROW.toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {table} ({as_ddl(KEYED_ROW)}) USING parquet "
             f"CLUSTERED BY (id) INTO {self._buckets} BUCKETS LOCATION :path",
             folder,
         )
@@ -172,7 +172,7 @@ class CassandraKeyedTable:
             f"(class = 'SimpleStrategy', replication_factor = '{self.replication_factor}')"
         )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({RECORD.toDDL()}) PARTITIONED BY (id)"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({as_ddl(RECORD)}) PARTITIONED BY (id)"
         )
         return self
 

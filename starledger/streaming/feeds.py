@@ -8,12 +8,12 @@ from starledger.functions.records import has_usable_language
 from starledger.jobs import job
 from starledger.operators.joins import salted_lookup
 from starledger.operators.messages import clean_records, decode
-from starledger.schemas import MESSAGE, RECORD, RECORD_FIELDS
+from starledger.schemas import MESSAGE, RECORD, RECORD_FIELDS, as_ddl
 from starledger.sources.scratch import cached
 from starledger.sources.tables import CATALOG, MESSAGES
 from starledger.streaming.base import BatchwiseJob, StreamJob
 
-_FEED_ROW = f"seq BIGINT, {RECORD.toDDL()}"
+_FEED_ROW = f"seq BIGINT, {as_ddl(RECORD)}"
 
 
 class CleanFeed(StreamJob):
@@ -43,7 +43,7 @@ class Quarantine(StreamJob):
     appears in both outputs or in neither.
     """
 
-    _SCHEMA = f"{MESSAGE.toDDL()}, {RECORD.toDDL()}, reason STRING, output STRING"
+    _SCHEMA = f"{as_ddl(MESSAGE)}, {as_ddl(RECORD)}, reason STRING, output STRING"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         reason = (

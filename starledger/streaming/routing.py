@@ -9,7 +9,7 @@ from starledger.functions.times import micros_between, utc_date, whole_seconds_b
 from starledger.jobs import job
 from starledger.operators.messages import decode
 from starledger.operators.sequences import max_before, scan
-from starledger.schemas import MESSAGE
+from starledger.schemas import MESSAGE, as_ddl
 from starledger.sources.scratch import cached
 from starledger.sources.tables import MESSAGES
 from starledger.streaming.base import BatchwiseJob
@@ -67,7 +67,7 @@ class LatenessRouter(BatchwiseJob):
         self._front = self.journal("front", "seq BIGINT, newest_micros BIGINT")
         self._routed = self.journal(
             "messages",
-            f"{MESSAGE.toDDL()}, newest_before TIMESTAMP, output STRING",
+            f"{as_ddl(MESSAGE)}, newest_before TIMESTAMP, output STRING",
             partition_by=["output"],
         )
 
