@@ -11,7 +11,7 @@ from starledger.functions.records import has_usable_language, owner, short_name
 from starledger.jobs import job
 from starledger.models.evaluation import report_quality
 from starledger.sources.scratch import cached, scratch_folder, write_table
-from starledger.sources.tables import CATALOG, empty_table
+from starledger.sources.tables import CATALOG, dealt_out, empty_table
 
 # The model has one weight per language and term and travels to every task. The vocabulary is
 # sized to keep it at 32 MB, however large the catalogue is.
@@ -79,6 +79,6 @@ def predict_missing_language(
     """Guess the language of repositories that lack one, and report the held-out accuracy."""
     folder = folder or scratch_folder(spark, "language-guesses")
     catalog = CATALOG.read(spark, data_dir)
-    guesses = write_table(guess_languages(catalog), f"{folder}/predictions")
+    guesses = write_table(guess_languages(dealt_out(catalog, "id")), f"{folder}/predictions")
     report_quality(guess_accuracy(guesses, catalog), folder)
     return guesses

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import salted_lookup
+from starledger.operators.joins import lookup
 from starledger.sources.scratch import materialize
 
 # A task shortens the chains among this many Arrow batches of links at a time.
@@ -34,13 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         merges.append(materialize(_first_neighbours(links, number), "merges"))
         for _ in ("node", "other"):
-            merged = salted_lookup(links, merges[-1], "node", spread_by="other")
+            merged = lookup(links, merges[-1], "node", spread_by="other")
             links = merged.select(F.col("other").alias("node"), F.col("component").alias("other"))
 
     components = merges.pop()
     for earlier in reversed(merges):
         later = components.toDF("component", "merged_into")
-        components = salted_lookup(earlier, later, "component", "node", how="left").select(
+        components = lookup(earlier, later, "component", "node", how="left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return components

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.session import shuffle_width
+from starledger.session import fits_broadcast, shuffle_width
 
 
-def salted_lookup(
+def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows` with `table`, which has one row per `key`; `how` is "inner" or "left".
 
-    The rows of a key are spread over the tasks by a salt, a hash of their `spread_by` column. A
-    row of `table` is copied only for the salts that its key really has, so rare keys cost no
-    copies and neither side has to be small. `rows` is read twice.
+    A table within the broadcast threshold is broadcast. Otherwise the rows of a key are spread over
+    the tasks by a salt, a hash of their `spread_by` column. A row of `table` is copied only for the
+    salts that its key really has, so rare keys cost no copies. `rows` is then read twice.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession)))
     salted = rows.withColumn("_salt", salt)
     answers = salted.select(key, "_salt").distinct().join(table, key)

@@ -82,12 +82,11 @@ def scan(
     position = F.struct(*(_column(part).alias(f"_{index}") for index, part in enumerate(order)))
     positioned = rows.withColumn("_position", position)
     cuts = _find_cuts(positioned, keys)
-    placed = _with_stretch(positioned, keys, cuts)
     inside = Window.partitionBy(*keys, "_stretch").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_stretch")
 
     outside = (
-        placed.where(F.col("_stretch").isNotNull())
+        _with_stretch(positioned, keys, cuts, "inner")
         .groupBy(*keys, "_stretch")
         .agg(*(spec.sum_up(spec.value).alias(name) for name, spec in columns.items()))
         .select(
@@ -97,6 +96,7 @@ def scan(
             ).alias("_outside"),
         )
     )
+    placed = _with_stretch(positioned, keys, cuts, "left")
     if not keys:
         placed = placed.repartitionById(int(_cut_counts(cuts).sum()) + 1, "_stretch")
     return (
@@ -152,14 +152,18 @@ def _cut_counts(cuts: pa.Table) -> np.ndarray:
     return pc.list_value_length(cuts["_cuts"]).to_numpy()
 
 
-def _with_stretch(rows: DataFrame, keys: Sequence[str], cuts: pa.Table) -> DataFrame:
-    """Add `_stretch`: null for keys that stay whole, else a number that no other stretch has."""
+def _with_stretch(rows: DataFrame, keys: Sequence[str], cuts: pa.Table, how: str) -> DataFrame:
+    """Add `_stretch`, a number that no other stretch has, to the rows of the hot keys.
+
+    With `how` "left" the other rows stay, with a null. Filtering on that null instead of asking for
+    "inner" would make Catalyst inline the search below, at three times the size per step.
+    """
     counts = _cut_counts(cuts)
     first_stretches = pa.array(np.cumsum(counts + 1) - (counts + 1), pa.int32())
     hot = rows.sparkSession.createDataFrame(cuts.append_column("_stretch", first_stretches))
     if keys:
         same_key = [rows[key].eqNullSafe(hot[key]) for key in keys]
-        placed = rows.join(F.broadcast(hot), same_key, "left").drop(*(hot[key] for key in keys))
+        placed = rows.join(F.broadcast(hot), same_key, how).drop(*(hot[key] for key in keys))
     else:
         placed = rows.withColumns({"_cuts": hot.select("_cuts").scalar(), "_stretch": F.lit(0)})
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starledger.functions.records import has_usable_language
 from starledger.functions.times import utc_date
 from starledger.jobs import job
-from starledger.operators.joins import salted_lookup
+from starledger.operators.joins import lookup
 from starledger.operators.readings import by_day, poll_days
 from starledger.sources.tables import SIGHTINGS
 
@@ -23,7 +23,7 @@ def filter_losses(sightings: DataFrame) -> DataFrame:
     rejected = sightings.where(~has_usable_language()).select("id", "seq").distinct()
     never_kept = F.col("kept").isNull()
     return (
-        salted_lookup(rejected, losers, "id", spread_by="seq")
+        lookup(rejected, losers, "id", spread_by="seq")
         .where(never_kept | (F.col("seq") > F.col("kept.seq")))
         .groupBy(
             "id",

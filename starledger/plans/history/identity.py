@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger.jobs import job
 from starledger.operators.components import connected_components
-from starledger.operators.joins import salted_lookup
+from starledger.operators.joins import lookup
 from starledger.sources.scratch import materialize
 from starledger.sources.tables import SIGHTINGS, STORED_REPOS
 
@@ -19,7 +19,7 @@ def group_by_shared_names(records: DataFrame) -> DataFrame:
     bearers = materialize(records.select("id", "name").distinct(), "names")
     named = bearers.where(F.col("name") != "")
     names = named.groupBy("name").agg(F.min("id").alias("first_id"), F.count("*").alias("bearers"))
-    shared = salted_lookup(named, names.where(F.col("bearers") > 1), "name", spread_by="id")
+    shared = lookup(named, names.where(F.col("bearers") > 1), "name", spread_by="id")
     components = connected_components(shared.select("id", "first_id").toDF("node", "other"))
 
     # A name counts for its smallest bearer only, so that it counts once for the group.
@@ -46,7 +46,7 @@ def group_by_shared_names(records: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("group_size"),
         F.col("names").alias("group_names"),
     )
-    grouped = salted_lookup(linked, groups, "component", spread_by="id")
+    grouped = lookup(linked, groups, "component", spread_by="id")
     return alone.unionByName(grouped.select(*alone.columns))
 
 

@@ -13,7 +13,7 @@ from starledger.operators.search import TRENDING, Search, daily_lists, search_ca
 from starledger.schemas import MESSAGE, RECORD_FIELDS
 from starledger.sources.message_log import FileLog, MessageLog
 from starledger.sources.scratch import materialize, scratch_folder
-from starledger.sources.tables import CATALOG, SIGHTINGS
+from starledger.sources.tables import CATALOG, SIGHTINGS, dealt_out
 
 # A message with the day and place at which its repository was listed.
 LISTED_MESSAGE = StructType(
@@ -75,5 +75,5 @@ def publish_all_sightings(
 ) -> DataFrame:
     """Refill a log from the whole poll history, and read it back."""
     log = FileLog(spark, folder or scratch_folder(spark, "refilled-log"))
-    publish_sightings(SIGHTINGS.read(spark, data_dir), log)
+    publish_sightings(dealt_out(SIGHTINGS.read(spark, data_dir), "seq"), log)
     return _read_back(log).select("seq", "payload", *RECORD_FIELDS)

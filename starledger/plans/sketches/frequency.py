@@ -44,11 +44,12 @@ def heavy_hitters(messages: DataFrame, share: float = 0.002) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("id"), slots).alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Spark cannot combine zero sketches. With a key, an empty input has no group to combine.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), slots).alias("sketch"),
             F.sum("total").alias("total"),
         )
-        .where(F.col("total") > 0)
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_that_can_pass)
     return summary.select(F.inline(leaders).alias("id", "messages"), "total").where(

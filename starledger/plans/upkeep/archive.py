@@ -10,6 +10,7 @@ from starledger.functions.times import utc_date
 from starledger.jobs import job
 from starledger.schemas import MESSAGE
 from starledger.sources import files
+from starledger.sources.message_log import FileLog
 from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import MESSAGES, empty_table
 
@@ -90,6 +91,7 @@ def archive_log_by_day(
     The last run is then repeated. That picks up what arrived meanwhile, and else adds nothing.
     """
     archive = LogArchive(spark, folder or scratch_folder(spark, "archive"))
-    archive.catch_up(MESSAGES.read(spark, data_dir), runs)
-    archive.catch_up(MESSAGES.read(spark, data_dir))
+    log = FileLog(spark, MESSAGES.path(data_dir))
+    archive.catch_up(log.read(), runs)
+    archive.catch_up(log.read())
     return archive.daily_totals()

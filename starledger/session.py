@@ -1,16 +1,35 @@
-"""A session for the command line. The library itself works with any session it is given."""
+"""A session for the command line, and what the library needs to know about any session."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Settings that suit this library. None of them changes a result.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Unlike the legacy default, these timestamps have statistics, so time filters can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every expression costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let the batches of a stream reuse each other's generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(app_name: str = "starledger") -> SparkSession:
     """Start or reuse a session; master, memory and shuffle width come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of `rows` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`: from file sizes, and huge when unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def shuffle_width(spark: SparkSession) -> int:

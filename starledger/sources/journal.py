@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starledger.session import estimated_bytes
 from starledger.sources import files
 from starledger.sources.tables import empty_table
 
@@ -14,6 +15,7 @@ Fold = Callable[[DataFrame], DataFrame]
 
 # This many folders are merged into one, so a read opens few however long the stream has run.
 MERGE_FAN_IN = 16
+MERGED_FILE_BYTES = 64 << 20
 
 _FOLDER = re.compile(r"batches=(\d+)-(\d+)-\w+")
 
@@ -78,7 +80,9 @@ class Journal:
             span *= MERGE_FAN_IN
         first = batch_id - span
         parts = [entry for entry in _covering(self._entries(), batch_id) if entry.first >= first]
-        self._write(first, batch_id - 1, self._fold(self._load(parts)))
+        rows = self._load(parts)
+        file_count = estimated_bytes(rows) // MERGED_FILE_BYTES + 1
+        self._write(first, batch_id - 1, self._fold(rows.coalesce(file_count)))
 
     def _write(self, first: int, last: int, rows: DataFrame) -> DataFrame:
         entries = self._entries()

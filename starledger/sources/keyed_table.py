@@ -94,7 +94,10 @@ class ParquetKeyedTable:
     def read(self) -> DataFrame:
         """The current row of every id, as of this call; later writes do not show in it."""
         self.spark.catalog.refreshTable(self._versions)
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        # Otherwise the next insert would share this file listing, and update it under the reader.
+        self.spark.catalog.refreshTable(self._versions)
+        return rows
 
     def upsert(self, records: DataFrame) -> None:
         """Let each id's record with the greatest `seq` replace or add its whole row."""

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.sources.files import unique_suffix
+from starledger.sources.files import OwnFolders, unique_suffix
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,8 +23,11 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet. All such paths of an application share one parent."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/starledger/{application}/{label}-{unique_suffix()}"
+    return f"{_application_folder(spark)}/{label}-{unique_suffix()}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/starledger/{spark.sparkContext.applicationId}"
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -42,6 +45,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the scratch table is removed again at the end of the block."""
+    folders = OwnFolders(rows.sparkSession, _application_folder(rows.sparkSession))
+    try:
+        yield write_table(rows, folders.new("staged"))
+    finally:
+        folders.remove_all_but(set())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from the lineage."""

@@ -9,7 +9,7 @@ from starledger.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, time_
 from starledger.jobs import job
 from starledger.operators.messages import decode
 from starledger.operators.sequences import max_before, scan
-from starledger.sources.scratch import cached
+from starledger.sources.scratch import staged
 from starledger.sources.tables import MESSAGES, SIGHTINGS
 from starledger.streaming.base import BatchwiseJob
 from starledger.streaming.state import (
@@ -56,22 +56,33 @@ class UndeliveredSightings(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_sighting = F.col("seq").isNotNull()
         margin = math.ceil(self._slack_seconds / SECONDS_PER_DAY)
-        with cached(batch):
-            self._spans.append(batch_id, self._covered_spans(batch.where(~is_sighting)))
-            is_near = F.col("day").isin(days_touched(batch, "day", margin, margin))
+        with staged(self._condense(batch)) as arrived:
+            spans = arrived.where(~is_sighting).select("day", "id", "start", "until")
+            self._spans.append(batch_id, clustered_by_day(spans))
+            is_near = F.col("day").isin(days_touched(arrived, "day", margin, margin))
             listed = current_rows(self._listed, before=batch_id).where(is_near)
-            with cached(batch.where(is_sighting).unionByName(listed).distinct()) as candidates:
-                remaining = not_covered(candidates, self._spans.read().where(is_near))
-                self._listed.append(batch_id, clustered_by_day(revision(listed, remaining)))
+            candidates = arrived.where(is_sighting).select(*listed.columns).unionByName(listed)
+            remaining = not_covered(candidates, self._spans.read().where(is_near)).distinct()
+            self._listed.append(batch_id, clustered_by_day(revision(listed, remaining)))
 
-    def _covered_spans(self, messages: DataFrame) -> DataFrame:
-        """The spans of time that messages cover. Those of one slot overlap and become one span."""
-        sent, slack = F.unix_micros("moment"), self._slack_seconds * MICROS_PER_SECOND
+    def _condense(self, batch: DataFrame) -> DataFrame:
+        """One row per sighting, and one per repository and time slot of messages.
+
+        A slot is as long as the slack, so its messages cover one unbroken span of microseconds,
+        from `start` to `until`.
+        """
+        micros, slack = F.unix_micros("moment"), self._slack_seconds * MICROS_PER_SECOND
         slot = time_slot("moment", self._slack_seconds).alias("slot")
-        spans = messages.groupBy("day", "id", slot).agg(
-            (F.min(sent) - slack).alias("start"), (F.max(sent) + slack).alias("until")
+        is_message = F.col("seq").isNull()
+        return (
+            batch.groupBy("day", "id", "seq", "name", slot)
+            .agg(
+                F.min("moment").alias("moment"),
+                F.when(is_message, F.min(micros) - slack).alias("start"),
+                F.when(is_message, F.max(micros) + slack).alias("until"),
+            )
+            .drop("slot")
         )
-        return clustered_by_day(spans.drop("slot"))
 
     def result(self) -> DataFrame:
         listed = current_rows(self._listed)

@@ -15,7 +15,7 @@ from starledger.operators.latest import latest_per_key
 from starledger.operators.messages import accepted_records
 from starledger.operators.sequences import max_before, previous, scan
 from starledger.schemas import KEYED_ROW, RECORD_FIELDS
-from starledger.sources.scratch import cached
+from starledger.sources.scratch import cached, staged
 from starledger.sources.tables import MESSAGES, STORED_REPOS
 from starledger.streaming.base import BatchwiseJob
 from starledger.streaming.state import earlier_rows
@@ -45,9 +45,9 @@ class ChangeFeed(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_first = not self._rows.has_batches(before=batch_id)
         table = self._initial_rows if is_first else self._rows.read(before=batch_id)
-        with cached(batch), cached(latest_per_key(earlier_rows(table, batch))) as held:
-            self._events.append(batch_id, change_events(held, batch))
-            new_rows = batch.unionByName(table) if is_first else batch
+        with staged(batch) as records, cached(latest_per_key(earlier_rows(table, records))) as held:
+            self._events.append(batch_id, change_events(held, records))
+            new_rows = records.unionByName(table) if is_first else records
             self._rows.append(batch_id, latest_per_key(new_rows))
 
     def result(self) -> DataFrame:
@@ -57,7 +57,8 @@ class ChangeFeed(BatchwiseJob):
 def change_events(held: DataFrame, records: DataFrame) -> DataFrame:
     """The inserts and real updates that `records` make to a table that holds the rows `held`."""
     old, new = F.col("old"), F.struct(*RECORD_FIELDS)
-    lined_up = records.withColumn("arrived", F.lit(True)).unionByName(held, True)
+    arrived = records.withColumn("arrived", F.lit(True))
+    lined_up = arrived.unionByName(held, allowMissingColumns=True)
     steps = scan(lined_up, ["id"], ["seq"], old=previous(new))
     return steps.where(F.col("arrived") & ~old.eqNullSafe(new)).select(
         "seq",
@@ -94,10 +95,10 @@ class MilestoneAlerts(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._highs.read(before=batch_id)
-        with cached(batch), cached(_highs(earlier_rows(earlier, batch))) as held:
-            counts = batch.unionByName(held, allowMissingColumns=True)
-            self._alerts.append(batch_id, milestone_crossings(counts, self._milestones))
-            self._highs.append(batch_id, _highs(batch))
+        with staged(batch) as counts, cached(_highs(earlier_rows(earlier, counts))) as held:
+            lined_up = counts.unionByName(held, allowMissingColumns=True)
+            self._alerts.append(batch_id, milestone_crossings(lined_up, self._milestones))
+            self._highs.append(batch_id, _highs(counts))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -1,7 +1,5 @@
 """A rehearsal of the ingest's worst stop, to prove recovery on a given log and file store."""
 
-import math
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,14 +47,13 @@ def rehearse_restart(log: FileLog, initial_rows: DataFrame, folder: str) -> Data
 
 def _in_several_batches(log: FileLog, spare_path: str) -> FileLog:
     """A stream can stop only between files, so a log with too few is copied into smaller ones."""
-    messages = log.read()
-    file_count = len(messages.inputFiles())
-    if file_count >= _BATCHES:
-        return FileLog(log.spark, log.path, files_per_batch=file_count // _BATCHES)
-    per_file = math.ceil(messages.count() / _BATCHES)
-    messages.write.option("maxRecordsPerFile", per_file).parquet(spare_path)
-    file_count = len(FileLog(log.spark, spare_path).read().inputFiles())
-    return FileLog(log.spark, spare_path, files_per_batch=max(1, file_count // _BATCHES))
+    file_count = len(log.read().inputFiles())
+    if file_count < _BATCHES:
+        file_count = _BATCHES * log.spark.sparkContext.defaultParallelism
+        log.read().repartitionByRange(file_count, "seq").write.parquet(spare_path)
+        log = FileLog(log.spark, spare_path)
+        file_count = len(log.read().inputFiles())
+    return FileLog(log.spark, log.path, files_per_batch=max(1, file_count // _BATCHES))
 
 
 @job

@@ -1,6 +1,6 @@
 """Visits: bursts of polls of one repository with no long pause between them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.times import MICROS_PER_SECOND, time_slot, utc_date
@@ -47,17 +47,16 @@ class PollSessions(BatchwiseJob):
 
     def _sessions_near(self, sightings: DataFrame, batch_id: int) -> DataFrame:
         """The stored sessions of the same repositories within reach of the sightings' time span."""
+        sessions = current_rows(self._sessions, before=batch_id)
+        if not self._sessions.has_batches(before=batch_id):
+            return sessions
         polled, gap = F.unix_micros("polled_at"), self._gap_seconds * MICROS_PER_SECOND
         reach = [(F.min(polled) - gap).alias("earliest"), (F.max(polled) + gap).alias("latest")]
-
-        def overlaps(earliest, latest):
-            return (F.col("last_micros") >= earliest) & (F.col("first_micros") <= latest)
-
-        sessions = current_rows(self._sessions, before=batch_id)
+        # The reach of the whole batch prunes the scan; that of each repository then narrows it.
         return (
-            sessions.where(overlaps(*sightings.agg(*reach).first()))
+            sessions.where(_overlaps(*sightings.agg(*reach).first()))
             .join(sightings.groupBy("id").agg(*reach), "id")
-            .where(overlaps(F.col("earliest"), F.col("latest")))
+            .where(_overlaps(F.col("earliest"), F.col("latest")))
             .select(*sessions.columns)
         )
 
@@ -72,6 +71,10 @@ class PollSessions(BatchwiseJob):
         )
 
 
+def _overlaps(earliest: Column | int | None, latest: Column | int | None) -> Column:
+    return (F.col("last_micros") >= earliest) & (F.col("first_micros") <= latest)
+
+
 def session_pieces(sightings: DataFrame, gap_seconds: int) -> DataFrame:
     """Sum up distinct sightings per repository and time slot as long as the gap.
 
