@@ -20,7 +20,7 @@ from starledger.session import build_session
 from starledger.sources.keyed_table import CassandraKeyedTable, KeyedTable, ParquetKeyedTable
 from starledger.sources.message_log import FileLog, KafkaLog, MessageLog
 from starledger.streaming.feeds import CleanFeed
-from starledger.streaming.ingest import Ingest
+from starledger.streaming.ingest import COMPACT_EVERY, Ingest
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -44,7 +44,7 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream a message log into the keyed table, continuing from saved progress."""
-    job = Ingest(_open_table(spark, options), options.progress)
+    job = Ingest(_open_table(spark, options), options.progress, options.compact_every)
     job.start(_open_log(spark, options).stream(), options.every).awaitTermination()
 
 
@@ -86,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     add(publish, _catalog_options, _period_options, _log_options)
-    add(ingest, _log_options, _table_options, _stream_options)
+    add(ingest, _log_options, _table_options, _stream_options, _compaction_option)
     add(feed, _log_options, _stream_options, _output_options).set_defaults(format="console")
     add(report, _table_options, _period_options, _output_options)
     add(compact, _table_name_option).add_argument("--location", required=True)
@@ -151,6 +151,10 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help='keep running at this interval, such as "30 seconds"')
 
 
+def _compaction_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--compact-every", type=int, default=COMPACT_EVERY, metavar="BATCHES")
+
+
 def _output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--out", help="folder for the result; without one it is printed")
     parser.add_argument("--format", default="parquet", help="default: %(default)s")

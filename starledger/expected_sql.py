@@ -9,12 +9,12 @@ from importlib.resources.abc import Traversable
 from starledger.jobs import Job
 
 
-def has_reference_sql(job: Job) -> bool:
+def has_expected_sql(job: Job) -> bool:
     """Whether the job's result can be stated in SQL; estimates and models cannot."""
     return _sql_file(job).is_file()
 
 
-def reference_sql(job: Job) -> str:
+def expected_sql(job: Job) -> str:
     """One statement over views that are named like the input tables."""
     shared = resources.files("starledger").joinpath("shared_relations.sql").read_text("utf-8")
     return f"{shared}SELECT * FROM (\n{_sql_file(job).read_text('utf-8')})"

@@ -55,8 +55,8 @@ def cluster_curves(curves: DataFrame, clusters: int = 4) -> DataFrame:
     curves = materialize(curves, "curves").withColumn("features", array_to_vector(F.col("curve")))
     if curves.isEmpty():
         return empty_table(curves.sparkSession, "id BIGINT, cluster_id INT, distance DOUBLE")
-    model = KMeans(k=clusters, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(curves)
-    assigned = model.transform(curves)
+    k_means = KMeans(k=clusters, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster_id")
+    assigned = k_means.fit(curves).transform(curves)
     measured, used = _with_distance(assigned)
     # K-means can leave a cluster empty when few curves differ. The worst fit then founds it.
     for unused in sorted(set(range(clusters)) - used):

@@ -6,12 +6,16 @@ also comes in bursts, so an outlier is `suspicious` only with a second sign of p
 took the stars back, or nobody forked.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starledger.defaults import LAST_DAY
 from starledger.functions.times import utc_date
 from starledger.jobs import job
 from starledger.operators.readings import by_day, daily_readings
+from starledger.operators.search import search_catalog
 from starledger.sources.scratch import materialize
 from starledger.sources.tables import CATALOG, SIGHTINGS
 
@@ -134,3 +138,13 @@ def _magnitude(count: Column) -> Column:
 def detect_inflated_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score repositories whose stars seem bought, to keep them off the trending list."""
     return score_inflation(SIGHTINGS.read(spark, data_dir), CATALOG.read(spark, data_dir))
+
+
+@job
+def vetted_trending_repos(
+    spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY
+) -> DataFrame:
+    """List the ten most-starred new repositories, leaving out those whose stars seem bought."""
+    catalog = CATALOG.read(spark, data_dir)
+    scores = score_inflation(SIGHTINGS.read(spark, data_dir), catalog)
+    return search_catalog(without_suspects(catalog, scores), as_of)

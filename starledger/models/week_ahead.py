@@ -145,8 +145,8 @@ def _growth_features() -> list[Column]:
 def _labelled(
     rows: DataFrame, features: list[Column], label: Column, weight: Column | float = 1.0
 ) -> DataFrame:
-    vector = array_to_vector(F.array(*features))
-    return rows.select(vector.alias("features"), label.alias("label"), F.lit(weight).alias("weight"))
+    vector = array_to_vector(F.array(*features)).alias("features")
+    return rows.select(vector, label.alias("label"), F.lit(weight).alias("weight"))
 
 
 def _linear(model, features: list[Column]) -> Column:

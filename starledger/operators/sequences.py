@@ -155,8 +155,7 @@ def _cut_counts(cuts: pa.Table) -> np.ndarray:
 def _with_stretch(rows: DataFrame, keys: Sequence[str], cuts: pa.Table, how: str) -> DataFrame:
     """Add `_stretch`, a number that no other stretch has, to the rows of the hot keys.
 
-    With `how` "left" the other rows stay, with a null. Filtering on that null instead of asking for
-    "inner" would make Catalyst inline the search below, at three times the size per step.
+    With `how` "left" the other rows stay and get a null; with "inner" they are left out.
     """
     counts = _cut_counts(cuts)
     first_stretches = pa.array(np.cumsum(counts + 1) - (counts + 1), pa.int32())
@@ -167,10 +166,12 @@ def _with_stretch(rows: DataFrame, keys: Sequence[str], cuts: pa.Table, how: str
     else:
         placed = rows.withColumns({"_cuts": hot.select("_cuts").scalar(), "_stretch": F.lit(0)})
 
-    # A binary search for the number of cuts at or before each row, one projection per step.
+    # A binary search for the number of cuts at or before each row. Each step is a generator of one
+    # row, because Catalyst would inline a chain of projections, tripling it in size at every step.
     placed = placed.withColumn("_passed", F.lit(0))
     for bit in reversed(range(int(counts.max(initial=0)).bit_length())):
         probe = F.col("_passed") + (1 << bit)
         reached = F.get("_cuts", probe - 1) <= F.col("_position")
-        placed = placed.withColumn("_passed", F.when(reached, probe).otherwise(F.col("_passed")))
+        passed = F.when(reached, probe).otherwise(F.col("_passed"))
+        placed = placed.withColumn("_passed", F.explode(F.array(passed)))
     return placed.select(*rows.columns, (F.col("_stretch") + F.col("_passed")).alias("_stretch"))

@@ -11,6 +11,7 @@ from starledger.functions.times import end_of_day, utc_date, written_date
 from starledger.jobs import job
 from starledger.operators.latest import latest_per_key
 from starledger.operators.ranking import place_languages
+from starledger.sources.daily_table import DailyTable
 from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import SIGHTINGS, STORED_REPOS
 
@@ -86,15 +87,6 @@ def _spans_in_force(
     )
 
 
-def store_by_day(reports: DataFrame, folder: str) -> DataFrame:
-    """Write reports with one partition per day, keeping other days, and read all days back."""
-    reports.write.option("partitionOverwriteMode", "dynamic").parquet(
-        folder, mode="overwrite", partitionBy="report_date"
-    )
-    stored = reports.sparkSession.read.schema(reports.schema).parquet(folder)
-    return stored.select(*reports.columns)
-
-
 @job
 def backfill_language_reports(
     spark: SparkSession,
@@ -107,5 +99,7 @@ def backfill_language_reports(
     """Compute and store both language reports for every day of a past period."""
     stored, sightings = STORED_REPOS.read(spark, data_dir), SIGHTINGS.read(spark, data_dir)
     reports = daily_language_reports(stored, sightings, first_day, last_day)
-    all_days = store_by_day(reports, folder or scratch_folder(spark, "daily-reports"))
-    return all_days.where(F.col("report_date").between(first_day, last_day))
+    folder = folder or scratch_folder(spark, "daily-reports")
+    table = DailyTable(spark, folder, reports.schema, "report_date")
+    table.replace_days(reports, first_day, last_day)
+    return table.read().where(F.col("report_date").between(first_day, last_day))

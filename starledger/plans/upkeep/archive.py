@@ -1,5 +1,6 @@
 """An archive of the raw log with one folder per day of sending, filled by repeated runs."""
 
+import re
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from starledger.sources.tables import MESSAGES, empty_table
 
 ARCHIVED_MESSAGE = StructType([*MESSAGE.fields, StructField("sent_date", DateType())])
 
+_RUN = re.compile(r"through_(?P<seq>-?\d+)")
+
 
 class LogArchive:
     """A plain Parquet table, partitioned by `sent_date`, that holds each message exactly once.
@@ -36,8 +39,8 @@ class LogArchive:
 
     def archived_through(self) -> int | None:
         """The position up to which the log is known to be archived."""
-        runs = files.finished_folders(self._spark, f"{self._folder}/_runs")
-        return max((int(run.removeprefix("through")) for run in runs), default=None)
+        runs = files.finished_folders(self._spark, f"{self._folder}/_runs", _RUN)
+        return max((int(run["seq"]) for run in runs), default=None)
 
     def add(self, messages: DataFrame, through_seq: int) -> None:
         """Archive the messages up to `through_seq` that are not archived yet."""
@@ -58,7 +61,7 @@ class LogArchive:
             .write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .parquet(self._folder, mode="append", partitionBy="sent_date")
         )
-        files.mark_finished(self._spark, f"{self._folder}/_runs/through{through_seq}")
+        files.mark_finished(self._spark, f"{self._folder}/_runs/through_{through_seq}")
 
     def catch_up(self, messages: DataFrame, runs: int = 1) -> None:
         """Archive the log to its end in `runs` stretches, each of which is saved on its own."""

@@ -36,3 +36,11 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle of this session starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_width(spark: SparkSession) -> int:
+    """The number of tasks for a write of unknown size. One machine needs no more than its cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return min(shuffle_width(spark), context.defaultParallelism)
+    return max(shuffle_width(spark), context.defaultParallelism)

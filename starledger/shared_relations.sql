@@ -1,12 +1,14 @@
 -- The inputs as the jobs read them. Timestamps become UTC wall-clock times.
 WITH messages AS (
     SELECT seq, timezone('UTC', sent_at) AS sent_at, value,
-        CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS doc
+        CASE WHEN json_valid(text)
+            THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS doc
     FROM (SELECT *, try(decode(value)) AS text FROM repo_messages)
 ),
 payloads AS (
     SELECT *,
-        CASE WHEN json_type(doc, '$.id') LIKE '%INT' THEN try_cast(doc ->> 'id' AS BIGINT) END AS id,
+        CASE WHEN json_type(doc, '$.id') LIKE '%INT'
+            THEN try_cast(doc ->> 'id' AS BIGINT) END AS id,
         doc ->> 'name' AS name,
         CASE WHEN json_type(doc, '$.stars') LIKE '%INT'
             THEN try_cast(doc ->> 'stars' AS BIGINT) END AS stars,

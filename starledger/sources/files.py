@@ -3,6 +3,7 @@
 They go through Hadoop, so they work on every store that the session can read.
 """
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +43,12 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(marker)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders under `parent` whose write ran to its end."""
+def finished_folders(spark: SparkSession, parent: str, name: re.Pattern) -> list[re.Match]:
+    """The folders under `parent` with such a `name` whose write ran to its end, in name order."""
     file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    names = sorted(marker.getPath().getParent().getName() for marker in markers)
+    return [match for match in map(name.fullmatch, names) if match]
 
 
 class OwnFolders:

@@ -97,8 +97,8 @@ class Journal:
         return self._load([_Entry(first, last, folder.rpartition("/")[2])])
 
     def _entries(self) -> list[_Entry]:
-        matches = map(_FOLDER.fullmatch, files.finished_folders(self._spark, self._path))
-        return [_Entry(int(match[1]), int(match[2]), match.string) for match in matches if match]
+        matches = files.finished_folders(self._spark, self._path, _FOLDER)
+        return [_Entry(int(match[1]), int(match[2]), match.string) for match in matches]
 
     def _load(self, entries: list[_Entry]) -> DataFrame:
         if not entries:

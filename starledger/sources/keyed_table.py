@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger.operators.latest import latest_per_key
 from starledger.schemas import KEYED_ROW, RECORD, as_ddl
-from starledger.session import shuffle_width
+from starledger.session import estimated_bytes, write_width
 from starledger.sources import files
 
-_GENERATION = re.compile(r"generation-(?P<number>\d+)-buckets-(?P<buckets>\d+)-\w+")
+BUCKET_BYTES = 512 << 20
+# Spark's own limit on the buckets of a table.
+MAX_BUCKETS = 100_000
+
+_GENERATION = re.compile(r"generation-(?P<number>\d+)-buckets-(?P<buckets>\d+)-(?P<suffix>\w+)")
 
 
 class KeyedTable(Protocol):
@@ -29,37 +32,31 @@ class KeyedTable(Protocol):
     def upsert(self, records: DataFrame) -> None:
         """Let each id's record with the greatest `seq` replace or add its whole row."""
 
+    def compact(self) -> None:
+        """Shed what earlier upserts have superseded. The current rows do not change."""
+
 
 class ParquetKeyedTable:
     """A keyed table on plain Parquet, for one writer at a time.
 
     Parquet cannot update a row, and rewriting the table for each batch would cost its whole size.
-    So an upsert only appends to `<name>_versions`, and `<name>` is a view of each id's newest
+    So an upsert only appends to a table of row versions, and `name` is a view of each id's newest
     version. The versions are bucketed by id, so neither the view nor a join on id shuffles them.
 
     A write that is repeated or stops halfway does no harm: every version is a true record, and
-    copies of it collapse in the view. After `compact_every` upserts the current rows move to a new
-    generation, a folder of its own under `location`, which leaves the old versions behind.
+    copies of it collapse in the view. Compacting moves the current rows to a new generation, a
+    folder of its own under `location`. The generation before stays for readers that still use it.
+    Unless `buckets` is given, each generation gets as many as its size and the cluster call for.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        location: str,
-        *,
-        buckets: int | None = None,
-        compact_every: int = 64,
-    ):
+    def __init__(self, spark: SparkSession, name: str, location: str, buckets: int | None = None):
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"Expected a table name like namespace.table, got {name!r}")
         self.spark = spark
         self.name = name
         self.location = files.absolute(spark, location)
-        self._versions = f"{name}_versions"
-        self._buckets = buckets or shuffle_width(spark)
-        self._compact_every = compact_every
-        self._upserts = 0
+        self._buckets = buckets
+        self._generation: str | None = None
         self._own_folders = files.OwnFolders(spark, self.location)
 
     def create(self, initial_rows: DataFrame | None = None) -> Self:
@@ -68,92 +65,107 @@ class ParquetKeyedTable:
         Rows already at `location` are picked up, also by a catalog that has never seen them.
         `initial_rows`, one per id, go only into a table that was never written.
         """
-        namespace = self.name.partition(".")[0]
-        self._sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :path", self.location)
-        generations = self._generations()
-        if self.spark.catalog.tableExists(self._versions):
-            self._buckets = int(_GENERATION.fullmatch(self._registered_generation())["buckets"])
-        elif generations:
-            self._buckets = int(generations[-1]["buckets"])
-            self._register(self._versions, f"{self.location}/{generations[-1].string}")
-        else:
-            self._register(self._versions, self._new_generation())
-        self.spark.sql(f"""
-            CREATE VIEW IF NOT EXISTS {self.name} AS
-            SELECT {", ".join(KEYED_ROW.names)}
-            FROM (
-                SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) AS age
-                FROM {self._versions}
-            )
-            WHERE age = 1
-        """)
-        if initial_rows is not None and not generations:
-            self._insert(initial_rows, self._versions)
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {self.name.partition('.')[0]} LOCATION :folder",
+            {"folder": f"{self.location}/_namespace"},
+        )
+        self._generation = self._generation_in_catalog()
+        written = files.finished_folders(self.spark, self.location, _GENERATION)
+        if written:
+            self._switch_to(written[-1].string)
+        elif initial_rows is not None:
+            self.replace(initial_rows)
+        elif not self._generation:
+            self._switch_to(self._next_generation())
         return self
 
     def read(self) -> DataFrame:
         """The current row of every id, as of this call; later writes do not show in it."""
-        self.spark.catalog.refreshTable(self._versions)
+        versions = self._versions(self._generation)
+        self.spark.catalog.refreshTable(versions)
         rows = self.spark.table(self.name)
         # Otherwise the next insert would share this file listing, and update it under the reader.
-        self.spark.catalog.refreshTable(self._versions)
+        self.spark.catalog.refreshTable(versions)
         return rows
 
     def upsert(self, records: DataFrame) -> None:
         """Let each id's record with the greatest `seq` replace or add its whole row."""
-        self._insert(latest_per_key(records.select(*KEYED_ROW.names)), self._versions)
-        self._upserts += 1
-        if self._upserts % self._compact_every == 0:
-            self.compact()
+        self._append(latest_per_key(records.select(*KEYED_ROW.names)), self._generation)
 
     def replace(self, rows: DataFrame) -> None:
         """Switch the table to `rows`, one per id, in one step. They may derive from the table."""
-        readable = {generation.string for generation in self._generations()[-1:]}
-        self._own_folders.remove_all_but(readable | {self._registered_generation()})
-        folder = self._new_generation()
-        staging = f"{self._versions}_{files.unique_suffix()}"
-        self._register(staging, folder)
-        try:
-            self._insert(rows, staging)
-            self._sql(f"ALTER TABLE {self._versions} SET LOCATION :path", folder)
-        finally:
-            self.spark.sql(f"DROP TABLE {staging}")
+        self._own_folders.remove_all_but({self._generation})
+        generation = self._next_generation()
+        self._register(generation)
+        self._append(rows.to(KEYED_ROW), generation)
+        self._switch_to(generation)
 
     def compact(self) -> None:
         """Leave superseded versions behind. The current rows do not change."""
         self.replace(self.read())
 
-    def _generations(self) -> list[re.Match]:
-        names = files.finished_folders(self.spark, self.location)
-        return [match for match in map(_GENERATION.fullmatch, names) if match]
-
-    def _new_generation(self) -> str:
-        number = max((int(match["number"]) + 1 for match in self._generations()), default=0)
-        return self._own_folders.new(f"generation-{number:08d}-buckets-{self._buckets}")
-
-    def _registered_generation(self) -> str:
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self._versions}")
-        folder = details.where(F.col("col_name") == "Location").first()["data_type"]
-        parent, _, name = folder.rpartition("/")
-        if files.absolute(self.spark, parent) != self.location:
-            raise ValueError(f"{self.name} already exists at {parent}, not at {self.location}")
-        return name
-
-    def _register(self, table: str, folder: str) -> None:
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({as_ddl(KEYED_ROW)}) USING parquet "
-            f"CLUSTERED BY (id) INTO {self._buckets} BUCKETS LOCATION :path",
-            folder,
+    def _versions(self, generation: str) -> str:
+        return f"{self.name}_versions_{_GENERATION.fullmatch(generation)['suffix']}"
+
+    def _generation_in_catalog(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        folder = self.spark.catalog.getTable(self.name).description or ""
+        location, _, generation = folder.rpartition("/")
+        if location != self.location:
+            raise ValueError(f"{self.name} already exists and is not the table at {self.location}")
+        return generation
+
+    def _next_generation(self) -> str:
+        number, size = 0, 0
+        if self._generation:
+            number = int(_GENERATION.fullmatch(self._generation)["number"]) + 1
+            size = estimated_bytes(self.spark.table(self._versions(self._generation)))
+        buckets = self._buckets or max(write_width(self.spark), size // BUCKET_BYTES)
+        prefix = f"generation-{number:08d}-buckets-{min(buckets, MAX_BUCKETS)}"
+        return self._own_folders.new(prefix).rpartition("/")[2]
+
+    def _register(self, generation: str) -> None:
+        self.spark.sql(
+            f"""
+            CREATE TABLE IF NOT EXISTS {self._versions(generation)} ({as_ddl(KEYED_ROW)})
+            USING parquet
+            CLUSTERED BY (id) INTO {_bucket_count(generation)} BUCKETS
+            LOCATION :folder
+            """,
+            {"folder": f"{self.location}/{generation}"},
         )
 
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        if "seq" not in rows.columns:
-            rows = rows.withColumn("seq", F.lit(None).cast("long"))
+    def _append(self, rows: DataFrame, generation: str) -> None:
         # One task per bucket, or every task would write a small file into each bucket.
-        rows.select(*KEYED_ROW.names).repartition(self._buckets, "id").write.insertInto(table)
+        by_bucket = rows.repartition(_bucket_count(generation), "id")
+        by_bucket.write.insertInto(self._versions(generation))
+        files.mark_finished(self.spark, f"{self.location}/{generation}")
+
+    def _switch_to(self, generation: str) -> None:
+        if generation == self._generation:
+            return
+        self._register(generation)
+        self.spark.sql(
+            f"""
+            CREATE OR REPLACE VIEW {self.name} COMMENT :folder AS
+            SELECT {", ".join(KEYED_ROW.names)}
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) AS age
+                FROM {self._versions(generation)}
+            )
+            WHERE age = 1
+            """,
+            {"folder": f"{self.location}/{generation}"},
+        )
+        if self._generation:
+            # The table is external, so this forgets its name and leaves its files alone.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._versions(self._generation)}")
+        self._generation = generation
+
 
-    def _sql(self, statement: str, path: str) -> None:
-        self.spark.sql(statement, args={"path": path})
+def _bucket_count(generation: str) -> int:
+    return int(_GENERATION.fullmatch(generation)["buckets"])
 
 
 @dataclass(frozen=True)
@@ -185,7 +197,11 @@ class CassandraKeyedTable:
     def upsert(self, records: DataFrame) -> None:
         latest_per_key(records).select(*self.read().columns).write.insertInto(self.name)
 
+    def compact(self) -> None:
+        """Nothing to do: the store compacts itself."""
+
 
 def working_table(spark: SparkSession, folder: str) -> ParquetKeyedTable:
     """The keyed table of a job's folder, under a name that no other table in the session has."""
-    return ParquetKeyedTable(spark, f"starledger_{files.unique_suffix()}.repos", f"{folder}/table")
+    name = f"starledger_work.repos_{files.unique_suffix()}"
+    return ParquetKeyedTable(spark, name, f"{folder}/table")

@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
 None of them sets a watermark. Messages arrive days late and must still count, so state cannot be
-dropped by age. It is kept in Parquet instead, where old days cost storage but no memory, and a
-batch reads only the days or repositories that it touches.
+dropped by age. It is kept in Parquet instead, where it costs storage but no memory. State by time
+is read only for the days that a batch touches. State by repository is scanned, and only the rows of
+the batch's repositories are taken further.
 """

@@ -13,6 +13,8 @@ from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import MESSAGES
 from starledger.streaming.base import BatchwiseJob
 
+COMPACT_EVERY = 64
+
 logger = logging.getLogger(__name__)
 
 
@@ -21,13 +23,14 @@ class Ingest(BatchwiseJob):
 
     The language filter comes before the upsert, so a repository whose language vanishes keeps its
     earlier row. `counts` tallies the `accepted` records and those `dropped_without_id` since this
-    object was made.
+    object was made. The table is compacted every `compact_every` batches, counted across restarts.
     """
 
-    def __init__(self, table: KeyedTable, folder: str):
+    def __init__(self, table: KeyedTable, folder: str, compact_every: int = COMPACT_EVERY):
         super().__init__(table.spark, folder)
         self.table = table.create()
         self.counts: Counter[str] = Counter()
+        self._compact_every = compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_records(stream)
@@ -42,6 +45,8 @@ class Ingest(BatchwiseJob):
         self.table.upsert(counted.where(F.col("id").isNotNull()))
         self.counts.update(tally.get)
         logger.info("Ingested batch %d: %s", batch_id, tally.get)
+        if (batch_id + 1) % self._compact_every == 0:
+            self.table.compact()
 
     def result(self) -> DataFrame:
         return self.table.read()

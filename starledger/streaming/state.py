@@ -33,11 +33,12 @@ def earlier_rows(state: DataFrame, batch: DataFrame) -> DataFrame:
     """
     starts = batch.groupBy("id").agg(F.min("seq").alias("_first_seq"))
     seq = F.when(F.col("seq") >= F.col("_first_seq"), F.raise_error(OUT_OF_ORDER))
-    return state.join(starts, "id").withColumn("seq", seq.otherwise(F.col("seq"))).drop("_first_seq")
+    touched = state.join(starts, "id")
+    return touched.withColumn("seq", seq.otherwise(F.col("seq"))).drop("_first_seq")
 
 
 def unseen(rows: DataFrame, seen: Journal, batch_id: int) -> DataFrame:
-    """The rows whose key no earlier batch noted in `seen`, a journal of a `day` and further keys."""
+    """The rows whose key no earlier batch noted in `seen`, a journal of a `day` and more keys."""
     if not seen.has_batches(before=batch_id):
         return rows
     keys = seen.read(before=batch_id).where(F.col("day").isin(days_touched(rows, "day")))

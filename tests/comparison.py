@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starledger.jobs import Job
-from starledger.reference_sql import reference_sql
+from starledger.expected_sql import expected_sql
 from starledger.sources.tables import CATALOG, MESSAGES, SAVED_SEARCHES, SIGHTINGS, STORED_REPOS
 
 INPUT_TABLES = (CATALOG, SIGHTINGS, MESSAGES, STORED_REPOS, SAVED_SEARCHES)
@@ -26,7 +26,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
-    assert_same_table(result, run_sql(data_dir, reference_sql(job)))
+    assert_same_table(result, run_sql(data_dir, expected_sql(job)))
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -35,7 +35,7 @@ NAMES = [
     *(None, "", "no-owner", "/", "acme/", "/widgets", "acme/a/b", "Acme/widgets", "zeta/widgets"),
     *("acme/widgets", "acme/gadgets", 'quo"te/back\\slash', "墨/雲\t\U0001f40d"),
 ]
-BROKEN_PAYLOADS = [None, b"", b" \n", b"ping", b"\x8b\xc0{z", b"null", b"17", b'"text"', b"[]", b"{}"]
+BROKEN_PAYLOADS = [None, b"", b" \n", b"ping", b"\x8b\xc0{z", b"null", b"17", b'"a"', b"[]", b"{}"]
 SECONDS_INTO_DAY = [0, 0, 0.5, 59.999999, 60, 120, 180.000001, 600, 3599.9, 3600, 43_200, 86_399.9]
 
 

@@ -19,6 +19,7 @@ from starledger.plans.upkeep import table as upkeep
 from starledger.plans.upkeep.archive import LogArchive
 from starledger.plans.upkeep.log import compact
 from starledger.schemas import CATALOG_ENTRY, MESSAGE, RECORD
+from starledger.sources.daily_table import DailyTable
 from starledger.sources.keyed_table import working_table
 from starledger.sources.message_log import FileLog
 from starledger.sources.tables import MESSAGES, SIGHTINGS, STORED_REPOS
@@ -66,9 +67,9 @@ def test_the_export_is_in_place_order_across_its_files(spark, tmp_path, sample_d
 def test_a_backfill_replaces_only_its_own_days(spark, tmp_path, awkward_data):
     everything = backfill_language_reports(spark, awkward_data, folder=str(tmp_path))
     before, day = data_files(tmp_path), date(2024, 1, 9)
-    backfill_language_reports(spark, awkward_data, first_day=day, last_day=day, folder=str(tmp_path))
+    backfill_language_reports(spark, awkward_data, first_day=day, last_day=day, folder=tmp_path)
     assert {path.parent.name for path in before ^ data_files(tmp_path)} == {f"report_date={day}"}
-    stored = spark.read.parquet(str(tmp_path)).select(*everything.columns)
+    stored = DailyTable(spark, str(tmp_path), everything.schema, "report_date").read()
     assert_matches_sql(stored, backfill_language_reports, awkward_data)
 
 

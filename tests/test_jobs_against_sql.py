@@ -6,12 +6,12 @@ import pyarrow as pa
 import pytest
 
 from starledger.jobs import all_jobs
-from starledger.reference_sql import has_reference_sql, reference_sql
+from starledger.expected_sql import has_expected_sql, expected_sql
 from tests.comparison import assert_same_table, run_sql
 from tests.side_by_side import started_cases
 
 JOBS = all_jobs()
-EXACT_JOBS = [name for name, job in JOBS.items() if has_reference_sql(job)]
+EXACT_JOBS = [name for name, job in JOBS.items() if has_expected_sql(job)]
 SESSION_FOR = {"sample_data": "spark", "awkward_data": "foreign_spark", "empty_data": "spark"}
 
 
@@ -28,7 +28,7 @@ def started(request):
 @pytest.mark.parametrize("name", EXACT_JOBS)
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_job_matches_its_sql(request, outcome, name, data):
-    expected = run_sql(request.getfixturevalue(data), reference_sql(JOBS[name]))
+    expected = run_sql(request.getfixturevalue(data), expected_sql(JOBS[name]))
     if name in ("publish_trending_repos", "publish_all_sightings"):
         outcome, expected = with_uniform_spelling(outcome), with_uniform_spelling(expected)
     assert_same_table(outcome, expected)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from starledger.operators.readings import daily_readings
 from starledger.schemas import CATALOG_ENTRY, SIGHTING
 from starledger.sources.tables import CATALOG, SIGHTINGS
 from tests.comparison import assert_same_table, run_sql
-from tests.made_up_data import catalog_entry, frame, sighting
+from tests.made_up_data import catalog_entry, frame, sighting, write_tables
 
 
 def january_readings(data_dir: str) -> dict[int, dict[int, int]]:
@@ -51,7 +52,8 @@ class TestLanguageGuess:
         truth = dict(CATALOG.read(spark, sample_data).select("id", "language").collect())
         labelled = {id for id in truth if truth[id] not in (None, "Unknown", "null")}
         training = {id for id in labelled if id % 5}
-        rows = language_guess.predict_missing_language(spark, sample_data, folder=tmp_path).collect()
+        guesses = language_guess.predict_missing_language(spark, sample_data, folder=tmp_path)
+        rows = guesses.collect()
         assert sorted(row.id for row in rows) == sorted(truth.keys() - training)
         held_out = [row for row in rows if row.held_out]
         assert {row.id for row in held_out} == labelled - training
@@ -90,11 +92,13 @@ class TestWeekAhead:
 
     def test_breakout_chances_beat_any_constant(self, spark, large_sample_data, tmp_path):
         readings = january_readings(large_sample_data)
-        rows = week_ahead.predict_breakout_repos(spark, large_sample_data, folder=tmp_path).collect()
-        assert {row.id for row in rows} == {id for id, r in readings.items() if r.get(21, 501) <= 500}
-        chance, passed = np.array(
-            [(row.probability, readings[row.id][28] > 500) for row in rows if 28 in readings[row.id]]
-        ).T
+        chances = week_ahead.predict_breakout_repos(spark, large_sample_data, folder=tmp_path)
+        rows = chances.collect()
+        under = {id for id, stars in readings.items() if 21 in stars and stars[21] <= 500}
+        assert {row.id for row in rows} == under
+        judged = [row for row in rows if 28 in readings[row.id]]
+        chance = np.array([row.probability for row in judged])
+        passed = np.array([readings[row.id][28] > 500 for row in judged])
         error = np.square(chance - passed).mean()
         assert error < 0.7 * passed.var()
         assert quality(spark, tmp_path).error == pytest.approx(error)
@@ -133,9 +137,10 @@ class TestGrowthShapes:
         expected = {}
         for id, readings in sorted(january_readings(data_dir).items()):
             if len(readings) >= 14 and len(set(readings.values())) > 1:
-                days = [max((d for d in readings if d <= day), default=min(readings)) for day in range(1, 29)]
-                curve = np.array([readings[day] for day in days])
-                expected[id] = (curve - curve.min()) / np.ptp(curve)
+                curve = [readings[min(readings)]]
+                for day in range(2, 29):
+                    curve.append(readings.get(day, curve[-1]))
+                expected[id] = (np.array(curve) - min(curve)) / np.ptp(curve)
         rows = sorted(growth_shapes.cluster_growth_shapes(spark, data_dir).collect())
         assert [row.id for row in rows] == list(expected)
 
@@ -153,8 +158,9 @@ class TestGrowthShapes:
     def test_barely_different_curves_still_get_their_own_cluster(self, spark, shapes):
         curves = {id: [0, min(id, shapes - 1), *[10**9] * 12] for id in range(40)}
         readings = daily_readings(history(spark, curves))
-        rows = growth_shapes.cluster_curves(growth_shapes.star_curves(readings, FIRST_DAY, LAST_DAY))
-        assert len({row.cluster_id for row in rows.collect()}) == shapes
+        scaled = growth_shapes.star_curves(readings, FIRST_DAY, LAST_DAY)
+        rows = growth_shapes.cluster_curves(scaled).collect()
+        assert len({row.cluster_id for row in rows}) == shapes
 
 
 class TestInflatedStars:
@@ -178,8 +184,18 @@ class TestInflatedStars:
         assert {row.id for row in rows} == (steady | odd).keys() - {brief}
         assert {row.id for row in rows if row.suspicious} == {taken_back, unforked}
         assert rows[2].id == famous and rows[3].score < 0.1
-        kept = inflated_stars.without_suspects(spark.range(100, 105), scores)
-        assert {row.id for row in kept.collect()} == {famous, stale, brief}
+
+    def test_a_suspect_gives_its_place_to_the_next(self, spark, tmp_path):
+        created_at = datetime(2024, 1, 1, tzinfo=UTC)
+        catalog = [catalog_entry(id, created_at=created_at) for id in range(12)]
+        sightings = [
+            sighting(100 * day + id, id, day, stars=5_000 if (id, day) == (3, 5) else 600)
+            for id in range(12)
+            for day in range(10)
+        ]
+        data_dir = write_tables(tmp_path, repo_catalog=catalog, repo_sightings=sightings)
+        listed = inflated_stars.vetted_trending_repos(spark, data_dir).orderBy("place").collect()
+        assert [row.id for row in listed] == [0, 1, 2, *range(4, 11)]
 
     def test_scores_stay_in_range_on_dirty_data(self, foreign_spark, awkward_data):
         rows = inflated_stars.detect_inflated_stars(foreign_spark, awkward_data).collect()

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -81,7 +82,9 @@ def test_scan_keeps_a_small_plan_with_thousands_of_cuts(spark):
     session.conf.set("spark.sql.shuffle.partitions", "2000")
     rows = session.range(300_000).withColumn("key", F.col("id") < 10)
     scanned = scan(rows, ["key"], ["id"], before=previous("id"))
+    start = time.monotonic()
     assert len(scanned._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    assert time.monotonic() - start < 10
     assert scanned.where(F.col("before") == F.col("id") - 1).count() == 300_000 - 2
 
 

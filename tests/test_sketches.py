@@ -74,7 +74,8 @@ def test_star_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
     rows = frequency.approx_star_quantiles(spark, data_dir).collect()
     assert {row[:2] for row in rows} == set(product(stars, [50, 90, 99]))
     for language, pct, repos, estimate in rows:
-        below, up_to = bisect_left(stars[language], estimate), bisect_right(stars[language], estimate)
+        below = bisect_left(stars[language], estimate)
+        up_to = bisect_right(stars[language], estimate)
         assert repos == len(stars[language]) and below < up_to
         assert below <= (pct / 100 + 0.005) * repos and up_to >= (pct / 100 - 0.005) * repos
 

@@ -1,4 +1,5 @@
 import shutil
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.messages import encode
 from starledger.schemas import KEYED_ROW, RECORD
+from starledger.sources.daily_table import DailyTable
 from starledger.sources.files import unique_suffix
 from starledger.sources.journal import Journal
 from starledger.sources.keyed_table import ParquetKeyedTable, working_table
@@ -24,7 +26,9 @@ def stars(rows) -> list[tuple]:
 
 
 def failing(rows, column):
-    return rows.withColumn(column, F.when(F.col("id") < 2, F.col(column)).otherwise(F.raise_error("x")))
+    """`rows`, but computing them fails at every id from 2 on."""
+    value = F.when(F.col("id") < 2, F.col(column)).otherwise(F.raise_error("lost"))
+    return rows.withColumn(column, value)
 
 
 def ids(rows) -> list[int]:
@@ -35,7 +39,8 @@ class TestKeyedTable:
     def test_the_greatest_seq_wins_in_any_order_and_after_a_replay(self, spark, tmp_path):
         initial = frame(spark, [record(1, stars=1), record(2, stars=2)], RECORD)
         table = working_table(spark, tmp_path).create(initial)
-        newer, older = writes(spark, (1, 9, None), (1, 8, 80), (3, -4, 30)), writes(spark, (1, 5, 50))
+        newer = writes(spark, (1, 9, None), (1, 8, 80), (3, -4, 30))
+        older = writes(spark, (1, 5, 50))
         for batch in (newer, older, newer):
             table.upsert(batch)
             assert stars(table.read()) == [(1, None), (2, 2), (3, 30)]
@@ -51,14 +56,24 @@ class TestKeyedTable:
         assert stars(reopened.read()) == [(1, 10), (2, 20)]
 
     def test_compaction_sheds_old_versions_and_spares_a_reader(self, spark, tmp_path):
-        table = ParquetKeyedTable(spark, f"n{unique_suffix()}.t", str(tmp_path), compact_every=1)
-        table.create()
+        table = working_table(spark, tmp_path).create()
         for seq in range(3):
             reader = table.read()
             table.upsert(writes(spark, (1, seq, seq)))
+            table.compact()
+        versions = spark.read.parquet(*table.read().inputFiles())
         assert stars(reader) == [(1, 1)]
-        assert stars(table.read()) == stars(spark.table(f"{table.name}_versions")) == [(1, 2)]
-        assert len(list(tmp_path.iterdir())) == 2
+        assert stars(table.read()) == stars(versions) == [(1, 2)]
+        assert len(list(tmp_path.glob("table/*"))) == 2
+
+    def test_a_grown_table_gets_more_buckets(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("starledger.sources.keyed_table.BUCKET_BYTES", 200)
+        table = working_table(spark, tmp_path).create(writes(spark, (1, 1, 10), (2, 1, 20)))
+        table.compact()
+        table.upsert(writes(spark, (2, 2, 21)))
+        before, after = (int(path.name.split("-")[3]) for path in sorted(tmp_path.glob("table/*")))
+        assert before < after
+        assert stars(table.read()) == [(1, 10), (2, 21)]
 
     def test_folders_of_earlier_runs_are_never_removed(self, spark, tmp_path):
         working_table(spark, tmp_path).create().upsert(writes(spark, (1, 1, 10)))
@@ -125,6 +140,19 @@ class TestJournal:
         assert len(journal.read().inputFiles()) == len(list(tmp_path.iterdir())) == 4
 
 
+class TestDailyTable:
+    def test_a_rerun_replaces_and_empties_only_its_own_days(self, spark, tmp_path):
+        days = [date(2024, 1, day) for day in (1, 2, 3)]
+        rows = frame(spark, [{"day": day, "id": day.day} for day in days], "day DATE, id BIGINT")
+        table = DailyTable(spark, str(tmp_path), rows.schema, "day")
+        assert ids(table.read()) == []
+        table.replace_days(rows, days[0], days[2])
+        table.replace_days(frame(spark, [{"day": days[1], "id": 20}], rows.schema), *days[1:])
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            table.replace_days(failing(rows, "id"), days[0], days[2])
+        assert ids(table.read()) == [1, 20]
+
+
 class TestScratch:
     def test_tables_go_to_the_shared_folder_and_staged_ones_go_away(self, spark):
         kept = materialize(spark.range(3), "kept")
@@ -138,14 +166,15 @@ class TestScratch:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_root(SimpleNamespace(conf={}, sparkContext=context))
-        configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/a/"}, sparkContext=context)
-        assert shared_root(configured) == "hdfs:/a"
+        settings = {"spark.checkpoint.dir": "hdfs:/shared/"}
+        assert shared_root(SimpleNamespace(conf=settings, sparkContext=context)) == "hdfs:/shared"
 
 
 class TestKafkaRows:
     def test_positions_are_unique_and_rise_within_a_partition(self, spark):
         places = [{"partition": p, "offset": o, "timestamp": START} for o in (0, 1) for p in (0, 9)]
-        rows = frame(spark, places, "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY")
+        schema = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
+        rows = frame(spark, places, schema)
         positions = [row.seq for row in from_kafka_rows(rows).collect()]
         assert positions == sorted(set(positions))
 

@@ -58,6 +58,14 @@ def test_ingest_filters_before_the_upsert_and_counts_missing_ids(spark, tmp_path
     assert ingest.counts == {"accepted": 1, "dropped_without_id": 2}
 
 
+def test_ingest_compacts_on_a_schedule_that_survives_restarts(spark, tmp_path, log):
+    for seq, versions in enumerate([1, 1, 2]):
+        table = working_table(spark, tmp_path)
+        ingest = Ingest(table, str(tmp_path), compact_every=2)
+        assert column(ingest.catch_up(log.receive(message(seq))), "seq") == [seq]
+        assert spark.read.parquet(*table.read().inputFiles()).count() == versions
+
+
 def test_ingest_can_keep_running(spark, tmp_path, log):
     ingest = Ingest(working_table(spark, tmp_path), str(tmp_path))
     query = ingest.start(log.receive(message(1, stars=10)), every="100 milliseconds")

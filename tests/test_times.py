@@ -1,7 +1,5 @@
 from datetime import UTC, date, datetime
 
-from pyspark.sql import functions as F
-
 from starledger.functions import times
 from starledger.functions.records import is_recent
 from starledger.operators.search import TRENDING
