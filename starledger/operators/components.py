@@ -33,16 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         if merges and links.isEmpty():
             break
         merges.append(materialize(_first_neighbours(links, number), "merges"))
-        for _ in ("node", "other"):
-            merged = lookup(links, merges[-1], "node", spread_by="other")
-            links = merged.select(F.col("other").alias("node"), F.col("component").alias("other"))
+        links = _between_merged_nodes(links, merges[-1])
 
     components = merges.pop()
     for earlier in reversed(merges):
         later = components.toDF("component", "merged_into")
-        components = lookup(earlier, later, "component", "node", how="left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        followed = lookup(earlier, later, ["component"], spread_by="node", how="left")
+        components = followed.select("node", F.nvl("merged_into", "component").alias("component"))
     return components
 
 
@@ -61,6 +58,13 @@ def _first_neighbours(links: DataFrame, pass_number: int) -> DataFrame:
     return offers.groupBy("node").agg(first.alias("component"))
 
 
+def _between_merged_nodes(links: DataFrame, merges: DataFrame) -> DataFrame:
+    half_done = lookup(links, merges.toDF("node", "new_node"), ["node"], spread_by="other")
+    others = merges.toDF("other", "new_other")
+    done = lookup(half_done, others, ["other"], spread_by="node", skewed_like=links)
+    return done.select("new_node", "new_other").toDF("node", "other")
+
+
 def _shorten_chains(links: DataFrame, pass_number: int) -> DataFrame:
     """Within each task, link every node straight to the first one that it is connected to.
 

@@ -1,23 +1,39 @@
 """A lookup join that stays balanced when one key holds much of the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.session import fits_broadcast, shuffle_width
+from starledger.operators.skew import balance_sample, hot_keys
+from starledger.session import fits_broadcast
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` with `table`, which has one row per `key`; `how` is "inner" or "left".
+    """Join `rows` with `table`, which has one row per key; `how` is "inner" or "left".
 
-    A table within the broadcast threshold is broadcast. Otherwise the rows of a key are spread over
-    the tasks by a salt, a hash of their `spread_by` column. A row of `table` is copied only for the
-    salts that its key really has, so rare keys cost no copies. `rows` is then read twice.
+    A table within the broadcast threshold is broadcast. Otherwise each side is shuffled once: the
+    rows of a hot key are salted with a hash of their `spread_by` column, and only that key's table
+    row is copied for each salt. If `rows` is costly to compute, `skewed_like` names a scan with the
+    same hot keys to find them in.
     """
+    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    answers = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(answers, [key, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), keys, how)
+    hot = hot_keys(balance_sample(rows if skewed_like is None else skewed_like), keys)
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # Null keys match nothing, so any salt will do to keep them from meeting in one task.
+    has_null = F.coalesce(*(F.when(F.isnull(key), True) for key in keys))
+    salt = F.when(has_null, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), pieces))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    salts = F.explode(F.sequence(F.lit(0), pieces - 1))
+    copied = table.join(hot, keys, "left").withColumn("_salt", salts)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_pieces")

@@ -50,12 +50,12 @@ def _solve_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
 def _solve_with_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    moves = lookup(edges, totals, "source", spread_by="target")
+    moves = lookup(edges, totals, ["source"], spread_by="target")
     moves = materialize(moves.select(F.col("source").alias("node"), "target", chance), "moves")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     visits = starts = materialize(nodes.withColumn("visits", F.lit(1.0)), "visits")
     for _ in range(steps):
-        inflow = lookup(moves, visits, "node", spread_by="target").select(
+        inflow = lookup(moves, visits, ["node"], spread_by="target").select(
             F.col("target").alias("node"), (F.col("chance") * F.col("visits")).alias("visits")
         )
         summed = inflow.unionByName(starts).groupBy("node").agg(F.sum("visits").alias("visits"))

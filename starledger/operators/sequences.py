@@ -1,38 +1,27 @@
 """Ordered window functions that stay parallel when one key holds much of the data.
 
-`Window.partitionBy(key)` sorts all rows of a key in one task. `scan` gives the same values, but
-first cuts the rows of each hot key into stretches of its order:
+`Window.partitionBy(key)` sorts all rows of a key in one task. The functions here give the same
+values with the same single shuffle, but run the window per stretch of a hot key (see `skew`).
 
-1. A small sample of the rows tells which keys are hot and where to cut them. The cuts affect only
-   the balance of the tasks, never the result.
-2. The window runs per key and stretch. All other keys are a single stretch.
-3. Each stretch of a hot key is summed up in one row, and these few rows tell every stretch what
-   lies before and after it.
-
-The rows are shuffled once, as with a plain window.
+Rows are taken in ascending `order` with nulls first, which must tell the rows of a key apart.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starledger.session import shuffle_width
-
-SAMPLES_PER_PARTITION = 128
-# Stretches of keys are hashed to partitions, and several to each even out the luck of that.
-KEYED_STRETCHES_PER_PARTITION = 4
-# Bounds the sample and what is broadcast, which is about one small row per stretch.
-MAX_PARTITIONS = 20_000
+from starledger.operators.skew import Stretches, balance_sample
 
 
 @dataclass(frozen=True)
 class Running:
-    """A window function that can be computed stretch by stretch."""
+    """A window function that can be computed stretch by stretch.
+
+    `over` applies it to a window, `sum_up` reduces a stretch to the one value that stands for it,
+    and `combine` joins the result inside a stretch with that over the other stretches.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -73,20 +62,19 @@ def sum_before(value: Column) -> Running:
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """Add the running `columns`, computed per key in ascending `order` with nulls first.
+    """Add the running `columns`, computed per key.
 
-    `order` must tell the rows of a key apart. Without keys, all rows form one sequence, and the
-    partitions of the result follow its order. `rows` is read several times, so it should be a
-    table scan or cached.
+    Each stretch of a hot key is summed up in one row, and these few rows tell every stretch what
+    lies before and after it. That takes extra passes, so `rows` should be a scan or cached. Without
+    keys, all rows form one sequence, and the partitions of the result follow its order.
     """
-    position = F.struct(*(_column(part).alias(f"_{index}") for index, part in enumerate(order)))
-    positioned = rows.withColumn("_position", position)
-    cuts = _find_cuts(positioned, keys)
+    stretches = Stretches(balance_sample(rows), keys, order)
     inside = Window.partitionBy(*keys, "_stretch").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_stretch")
 
     outside = (
-        _with_stretch(positioned, keys, cuts, "inner")
+        stretches.place(rows, hot_only=True)
+        .withColumn("_position", stretches.position)
         .groupBy(*keys, "_stretch")
         .agg(*(spec.sum_up(spec.value).alias(name) for name, spec in columns.items()))
         .select(
@@ -96,9 +84,9 @@ def scan(
             ).alias("_outside"),
         )
     )
-    placed = _with_stretch(positioned, keys, cuts, "left")
+    placed = stretches.place(rows)
     if not keys:
-        placed = placed.repartitionById(int(_cut_counts(cuts).sum()) + 1, "_stretch")
+        placed = placed.repartitionById(stretches.count, "_stretch")
     return (
         placed.withColumns({name: spec.over(spec.value, inside) for name, spec in columns.items()})
         .join(F.broadcast(outside), "_stretch", "left")
@@ -112,6 +100,30 @@ def scan(
     )
 
 
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column | str,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Add `previous`, the `value` in the key's row before. Unlike `scan`, this needs no summaries.
+
+    The last row of a stretch is simply lent to the next one. Given a `sample`, which must consist
+    of rows of `rows`, these are computed only once.
+    """
+    stretches = Stretches(balance_sample(rows) if sample is None else sample, keys, order)
+    lent = F.explode(F.when(F.col("_at_cut"), F.lit([0, 1])).otherwise(F.lit([0])))
+    window = Window.partitionBy(*keys, F.col("_stretch") + F.col("_lent")).orderBy(*order)
+    return (
+        stretches.place(rows)
+        .withColumn("_lent", lent)
+        .withColumn("previous", F.lag(value).over(window))
+        .where(F.col("_lent") == 0)
+        .select(*rows.columns, "previous")
+    )
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
@@ -128,50 +140,3 @@ def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Runni
         sum_up=lambda column: at_edge(column, "_position"),
         combine=lambda inside, outside: F.coalesce(inside, outside)["value"],
     )
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """The keys that fill more than a stretch, each with the sorted positions to cut it at.
-
-    They are fetched once, so that every pass over the rows and every retried task cuts alike.
-    """
-    samples = SAMPLES_PER_PARTITION * min(shuffle_width(rows.sparkSession), MAX_PARTITIONS)
-    step = SAMPLES_PER_PARTITION // (KEYED_STRETCHES_PER_PARTITION if keys else 1)
-    in_order = F.sort_array(F.collect_list("_position"))
-    return (
-        rows.select(*keys, "_position")
-        .sample(fraction=min(1.0, samples / max(rows.count(), 1)), seed=0)
-        .groupBy(*keys)
-        .agg(F.filter(in_order, lambda _, index: (index + 1) % step == 0).alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-        .toArrow()
-    )
-
-
-def _cut_counts(cuts: pa.Table) -> np.ndarray:
-    return pc.list_value_length(cuts["_cuts"]).to_numpy()
-
-
-def _with_stretch(rows: DataFrame, keys: Sequence[str], cuts: pa.Table, how: str) -> DataFrame:
-    """Add `_stretch`, a number that no other stretch has, to the rows of the hot keys.
-
-    With `how` "left" the other rows stay and get a null; with "inner" they are left out.
-    """
-    counts = _cut_counts(cuts)
-    first_stretches = pa.array(np.cumsum(counts + 1) - (counts + 1), pa.int32())
-    hot = rows.sparkSession.createDataFrame(cuts.append_column("_stretch", first_stretches))
-    if keys:
-        same_key = [rows[key].eqNullSafe(hot[key]) for key in keys]
-        placed = rows.join(F.broadcast(hot), same_key, how).drop(*(hot[key] for key in keys))
-    else:
-        placed = rows.withColumns({"_cuts": hot.select("_cuts").scalar(), "_stretch": F.lit(0)})
-
-    # A binary search for the number of cuts at or before each row. Each step is a generator of one
-    # row, because Catalyst would inline a chain of projections, tripling it in size at every step.
-    placed = placed.withColumn("_passed", F.lit(0))
-    for bit in reversed(range(int(counts.max(initial=0)).bit_length())):
-        probe = F.col("_passed") + (1 << bit)
-        reached = F.get("_cuts", probe - 1) <= F.col("_position")
-        passed = F.when(reached, probe).otherwise(F.col("_passed"))
-        placed = placed.withColumn("_passed", F.explode(F.array(passed)))
-    return placed.select(*rows.columns, (F.col("_stretch") + F.col("_passed")).alias("_stretch"))

@@ -8,7 +8,8 @@ from starledger.functions.records import has_usable_language, is_accepted
 from starledger.functions.times import instant, utc_date, whole_seconds_between
 from starledger.jobs import job
 from starledger.operators.messages import accepted_records, decode
-from starledger.operators.sequences import following, max_before, previous, scan
+from starledger.operators.sequences import following, max_before, scan, with_previous
+from starledger.operators.skew import balance_sample
 from starledger.schemas import RECORD_FIELDS
 from starledger.sources.scratch import materialize
 from starledger.sources.tables import MESSAGES
@@ -18,22 +19,15 @@ FUNNEL_CLASSES = ("no_language", "no_id", "inserts", "repeats", "updates")
 
 def daily_funnel(messages: DataFrame) -> DataFrame:
     """Per day of sending, the number of messages in each of `FUNNEL_CLASSES`."""
-    records = materialize(
-        decode(messages).select("seq", utc_date("sent_at").alias("sent_date"), *RECORD_FIELDS),
-        "decoded",
+    steps = with_previous(
+        _judged(messages), ["id"], ["seq"], "record", sample=_judged(balance_sample(messages))
     )
-    record = F.struct(*RECORD_FIELDS)
     effect = (
-        F.when(F.col("before").isNull(), "inserts")
-        .when(F.col("before") == record, "repeats")
+        F.when(F.col("previous").isNull(), "inserts")
+        .when(F.col("previous") == F.col("record"), "repeats")
         .otherwise("updates")
     )
-    accepted = scan(records.where(is_accepted()), ["id"], ["seq"], before=previous(record))
-    fault = F.when(has_usable_language(), "no_id").otherwise("no_language")
-    classed = accepted.select("sent_date", effect.alias("class"), "id").unionByName(
-        records.where(~is_accepted()).select("sent_date", fault.alias("class")),
-        allowMissingColumns=True,
-    )
+    classed = steps.withColumn("class", F.coalesce("fault", effect))
     return classed.groupBy("sent_date").agg(
         F.count("*").alias("received"),
         *(F.count_if(F.col("class") == name).alias(name) for name in FUNNEL_CLASSES),
@@ -41,6 +35,18 @@ def daily_funnel(messages: DataFrame) -> DataFrame:
     )
 
 
+def _judged(messages: DataFrame) -> DataFrame:
+    """Accepted messages with their `id` and `record`, and the others with just their `fault`."""
+    fault = F.when(~has_usable_language(), "no_language").when(F.col("id").isNull(), "no_id")
+    return decode(messages).select(
+        "seq",
+        utc_date("sent_at").alias("sent_date"),
+        fault.alias("fault"),
+        F.when(is_accepted(), F.col("id")).alias("id"),
+        F.when(is_accepted(), F.struct(*RECORD_FIELDS)).alias("record"),
+    )
+
+
 def stale_messages(messages: DataFrame) -> DataFrame:
     """Accepted messages whose `updated_at` is older than that of an earlier one for their id."""
     updates = accepted_records(messages, ["id", "updated_at"]).select(

@@ -20,10 +20,10 @@ def filter_losses(sightings: DataFrame) -> DataFrame:
         F.max_by("stars", "seq").alias("latest_stars"),
     )
     losers = ends.where(~F.col("last_seq").eqNullSafe(F.col("kept.seq")))
-    rejected = sightings.where(~has_usable_language()).select("id", "seq").distinct()
+    rejected = sightings.where(~has_usable_language()).select("id", "seq")
     never_kept = F.col("kept").isNull()
     return (
-        lookup(rejected, losers, "id", spread_by="seq")
+        lookup(rejected.distinct(), losers, ["id"], spread_by="seq", skewed_like=rejected)
         .where(never_kept | (F.col("seq") > F.col("kept.seq")))
         .groupBy(
             "id",

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starledger.functions.records import has_owner, has_usable_language, owner, short_name
 from starledger.jobs import job
-from starledger.operators.joins import lookup
 from starledger.operators.latest import latest_per_key
-from starledger.operators.sequences import following, previous, scan, sum_before
+from starledger.operators.sequences import following, previous, scan, sum_before, with_previous
+from starledger.operators.skew import balance_sample
 from starledger.schemas import RECORD_FIELDS
+from starledger.session import fits_broadcast
 from starledger.sources.scratch import materialize, scratch_folder, write_table
 from starledger.sources.tables import SIGHTINGS
 
@@ -29,14 +30,17 @@ def last_sightings(sightings: DataFrame) -> DataFrame:
 def field_changes(sightings: DataFrame, field: str) -> DataFrame:
     """The sightings at which a non-null `field` goes from `old` to `new`, in order of polling.
 
-    Few repositories ever show a second value, and only their sightings are put in order.
+    Few repositories ever show a second value. While their ids fit a broadcast, only their sightings
+    are shuffled and put in order.
     """
     variety = sightings.groupBy("id").agg(F.count_distinct(field).alias("values"))
     changing = materialize(variety.where(F.col("values") > 1).select("id"), "changing")
     values = sightings.select("seq", "id", "polled_at", F.col(field).alias("new"))
-    values = lookup(values, changing, "id", spread_by="seq").distinct()
-    steps = scan(materialize(values, field), ["id"], ["polled_at", "seq"], old=previous("new"))
-    return steps.where(F.col("old") != F.col("new"))
+    if fits_broadcast(changing):
+        values = values.join(F.broadcast(changing), "id", "semi")
+    order = ["polled_at", "seq"]
+    steps = with_previous(values.distinct(), ["id"], order, "new", balance_sample(values))
+    return steps.withColumnRenamed("previous", "old").where(F.col("old") != F.col("new"))
 
 
 def name_changes(sightings: DataFrame) -> DataFrame:

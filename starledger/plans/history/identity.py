@@ -19,14 +19,15 @@ def group_by_shared_names(records: DataFrame) -> DataFrame:
     bearers = materialize(records.select("id", "name").distinct(), "names")
     named = bearers.where(F.col("name") != "")
     names = named.groupBy("name").agg(F.min("id").alias("first_id"), F.count("*").alias("bearers"))
-    shared = lookup(named, names.where(F.col("bearers") > 1), "name", spread_by="id")
+    shared = lookup(named, names.where(F.col("bearers") > 1), ["name"], spread_by="id")
     components = connected_components(shared.select("id", "first_id").toDF("node", "other"))
 
     # A name counts for its smallest bearer only, so that it counts once for the group.
+    counted_names = names.select(F.col("first_id").alias("id"), F.lit(1).alias("names"))
     facts = (
         bearers.select("id")
-        .unionByName(names.select(F.col("first_id").alias("id"), F.lit(1).alias("names")), True)
-        .unionByName(components.withColumnRenamed("node", "id"), True)
+        .unionByName(counted_names, allowMissingColumns=True)
+        .unionByName(components.withColumnRenamed("node", "id"), allowMissingColumns=True)
     )
     members = materialize(
         facts.groupBy("id").agg(
@@ -46,7 +47,7 @@ def group_by_shared_names(records: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("group_size"),
         F.col("names").alias("group_names"),
     )
-    grouped = lookup(linked, groups, "component", spread_by="id")
+    grouped = lookup(linked, groups, ["component"], spread_by="id")
     return alone.unionByName(grouped.select(*alone.columns))
 
 

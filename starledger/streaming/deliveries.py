@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from starledger.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, time_slot, utc_date
 from starledger.jobs import job
+from starledger.operators.joins import lookup
 from starledger.operators.messages import decode
 from starledger.operators.sequences import max_before, scan
-from starledger.sources.scratch import staged
+from starledger.sources.scratch import cached, staged
 from starledger.sources.tables import MESSAGES, SIGHTINGS
 from starledger.streaming.base import BatchwiseJob
 from starledger.streaming.state import (
     clustered_by_day,
     current_rows,
-    days_touched,
     net_revisions,
+    on_days_of,
     revision,
 )
 
@@ -41,29 +42,29 @@ class UndeliveredSightings(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, slack_seconds: int = 60):
         super().__init__(spark, folder)
         self._slack_seconds = slack_seconds
+        place = "day DATE, id BIGINT, slot BIGINT"
         self._spans = self.journal(
-            "spans", "day DATE, id BIGINT, start BIGINT, until BIGINT", fold=clustered_by_day
+            "spans", f"{place}, start BIGINT, until BIGINT", fold=clustered_by_day
         )
         self._listed = self.journal(
             "undelivered",
-            "seq BIGINT, id BIGINT, moment TIMESTAMP, name STRING, day DATE, sign INT",
+            f"{place}, seq BIGINT, moment TIMESTAMP, name STRING, sign INT",
             fold=lambda signed: clustered_by_day(net_revisions(signed)),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("day", utc_date("moment"))
+        slot = time_slot("moment", self._slack_seconds)
+        return stream.withColumns({"day": utc_date("moment"), "slot": slot})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_sighting = F.col("seq").isNotNull()
-        margin = math.ceil(self._slack_seconds / SECONDS_PER_DAY)
         with staged(self._condense(batch)) as arrived:
-            spans = arrived.where(~is_sighting).select("day", "id", "start", "until")
+            sightings = arrived.where(F.col("seq").isNotNull()).drop("start", "until")
+            spans = arrived.where(F.col("seq").isNull()).drop("seq", "moment", "name")
             self._spans.append(batch_id, clustered_by_day(spans))
-            is_near = F.col("day").isin(days_touched(arrived, "day", margin, margin))
-            listed = current_rows(self._listed, before=batch_id).where(is_near)
-            candidates = arrived.where(is_sighting).select(*listed.columns).unionByName(listed)
-            remaining = not_covered(candidates, self._spans.read().where(is_near)).distinct()
-            self._listed.append(batch_id, clustered_by_day(revision(listed, remaining)))
+            old_spans, listed = self._state_near(arrived, batch_id)
+            with cached(old_spans), cached(listed):
+                missing = not_covered(sightings.unionByName(listed), spans.unionByName(old_spans))
+                self._listed.append(batch_id, clustered_by_day(revision(listed, missing)))
 
     def _condense(self, batch: DataFrame) -> DataFrame:
         """One row per sighting, and one per repository and time slot of messages.
@@ -72,16 +73,24 @@ class UndeliveredSightings(BatchwiseJob):
         from `start` to `until`.
         """
         micros, slack = F.unix_micros("moment"), self._slack_seconds * MICROS_PER_SECOND
-        slot = time_slot("moment", self._slack_seconds).alias("slot")
         is_message = F.col("seq").isNull()
+        return batch.groupBy("day", "id", "slot", "seq", "name").agg(
+            F.min("moment").alias("moment"),
+            F.when(is_message, F.min(micros) - slack).alias("start"),
+            F.when(is_message, F.max(micros) + slack).alias("until"),
+        )
+
+    def _state_near(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The earlier spans and listed sightings in the slots of `arrived` or next to them."""
+        spans, listed = self._spans.read(batch_id), current_rows(self._listed, batch_id)
+        if not self._listed.has_batches(before=batch_id):
+            return spans, listed
+        on_near_days = on_days_of(arrived, math.ceil(self._slack_seconds / SECONDS_PER_DAY))
+        neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+        slots = arrived.select("id", neighbours.alias("slot")).distinct()
         return (
-            batch.groupBy("day", "id", "seq", "name", slot)
-            .agg(
-                F.min("moment").alias("moment"),
-                F.when(is_message, F.min(micros) - slack).alias("start"),
-                F.when(is_message, F.max(micros) + slack).alias("until"),
-            )
-            .drop("slot")
+            spans.where(on_near_days).join(slots, slots.columns, "semi"),
+            lookup(listed.where(on_near_days), slots, slots.columns, spread_by="seq"),
         )
 
     def result(self) -> DataFrame:
@@ -90,7 +99,7 @@ class UndeliveredSightings(BatchwiseJob):
 
 
 def not_covered(sightings: DataFrame, spans: DataFrame) -> DataFrame:
-    """The sightings whose `moment` lies in no span of their id, bounds included.
+    """The distinct sightings whose `moment` lies in no span of their id, bounds included.
 
     Both are put on one time line, where each sighting looks at how far the spans before it reach.
     A range join would instead compare every sighting of a busy repository with every span.
@@ -100,7 +109,7 @@ def not_covered(sightings: DataFrame, spans: DataFrame) -> DataFrame:
     # A span has no seq, so it comes before a sighting at its very start.
     swept = scan(time_line, ["id"], ["start", "seq"], reached=max_before(F.col("until")))
     is_outside = F.col("reached").isNull() | (F.col("reached") < F.col("start"))
-    return swept.where(F.col("seq").isNotNull() & is_outside).select(*sightings.columns)
+    return swept.where(F.col("seq").isNotNull() & is_outside).select(*sightings.columns).distinct()
 
 
 @job

@@ -1,6 +1,6 @@
 """Events that depend on a repository's earlier messages. These jobs need the log in `seq` order.
 
-Each batch is lined up behind one remembered row per repository. An ordered scan then treats the
+Each batch is lined up behind one remembered row per repository. A window then treats the
 first message of the batch like any other, so it does not matter where batches are cut.
 """
 
@@ -13,7 +13,7 @@ from starledger.functions.records import changed_fields
 from starledger.jobs import job
 from starledger.operators.latest import latest_per_key
 from starledger.operators.messages import accepted_records
-from starledger.operators.sequences import max_before, previous, scan
+from starledger.operators.sequences import max_before, scan, with_previous
 from starledger.schemas import KEYED_ROW, RECORD_FIELDS
 from starledger.sources.scratch import cached, staged
 from starledger.sources.tables import MESSAGES, STORED_REPOS
@@ -56,19 +56,22 @@ class ChangeFeed(BatchwiseJob):
 
 def change_events(held: DataFrame, records: DataFrame) -> DataFrame:
     """The inserts and real updates that `records` make to a table that holds the rows `held`."""
-    old, new = F.col("old"), F.struct(*RECORD_FIELDS)
-    arrived = records.withColumn("arrived", F.lit(True))
-    lined_up = arrived.unionByName(held, allowMissingColumns=True)
-    steps = scan(lined_up, ["id"], ["seq"], old=previous(new))
+    lined_up = (
+        records.withColumn("arrived", F.lit(True))
+        .unionByName(held, allowMissingColumns=True)
+        .select("seq", "id", "arrived", F.struct(*RECORD_FIELDS).alias("record"))
+    )
+    old, new = F.col("previous"), F.col("record")
+    steps = with_previous(lined_up, ["id"], ["seq"], new)
     return steps.where(F.col("arrived") & ~old.eqNullSafe(new)).select(
         "seq",
         "id",
         F.when(old.isNull(), "insert").otherwise("update").alias("action"),
         F.when(old.isNotNull(), changed_fields(old, new)).alias("changed_fields"),
         old["stars"].alias("old_stars"),
-        F.col("stars").alias("new_stars"),
+        new["stars"].alias("new_stars"),
         old["language"].alias("old_language"),
-        F.col("language").alias("new_language"),
+        new["language"].alias("new_language"),
     )
 
 

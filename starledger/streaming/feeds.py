@@ -99,7 +99,7 @@ class LanguageFill(BatchwiseJob):
         with staged(batch) as records:
             marked = records.withColumn("from_catalog", ~has_usable_language())
             lacking = marked.where("from_catalog").drop("language")
-            filled = lookup(lacking, self._languages, "id", spread_by="seq")
+            filled = lookup(lacking, self._languages, ["id"], spread_by="seq")
             self._records.append(batch_id, marked.where("NOT from_catalog").unionByName(filled))
 
     def result(self) -> DataFrame:

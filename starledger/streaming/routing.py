@@ -32,7 +32,7 @@ class RepeatFilter(BatchwiseJob):
         firsts = batch.groupBy(_day(), "value").agg(
             F.min("seq").alias("seq"), F.min_by("sent_at", "seq").alias("sent_at")
         )
-        new = unseen(firsts.select("*", _digest()), self._seen, batch_id)
+        new = unseen(firsts.select("*", _digest()), ["digest"], self._seen, batch_id)
         passed = self._passed.append(batch_id, new.select(*MESSAGE.names))
         self._seen.append(batch_id, clustered_by_day(passed.select(_day(), _digest())))
 

@@ -39,7 +39,8 @@ class PollSessions(BatchwiseJob):
         return stream.select(utc_date("polled_at").alias("day"), "seq", "id", "polled_at", "stars")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(unseen(batch, self._seen, batch_id).distinct()) as new:
+        distinct = batch.dropDuplicates(["day", "seq"])
+        with cached(unseen(distinct, ["seq"], self._seen, batch_id)) as new:
             nearby = self._sessions_near(new, batch_id)
             pieces = session_pieces(new, self._gap_seconds).unionByName(nearby)
             self._sessions.append(batch_id, revision(nearby, join_up(pieces, self._gap_seconds)))

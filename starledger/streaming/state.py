@@ -1,6 +1,7 @@
 """Ways to consult and revise the state that stream jobs keep in journals."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,14 @@ from starledger.sources.journal import Journal
 OUT_OF_ORDER = "The log is not in seq order: a batch holds messages from before an earlier batch"
 
 
-def days_touched(rows: DataFrame, day: Column | str, before: int = 0, after: int = 0) -> list[date]:
-    """The days on which `rows` lie, with some days around each. The calendar bounds the list."""
-    days = [row[0] for row in rows.select(day).distinct().collect()]
-    return around(days, before, after)
+def on_days_of(rows: DataFrame, margin: int = 0) -> Column:
+    """A filter for the `day`s of `rows` and `margin` days around each, which reaches the scan.
 
-
-def around(days: list[date], before: int, after: int) -> list[date]:
-    """`days`, widened by some days before and after each."""
-    return sorted({day + timedelta(shift) for day in days for shift in range(-before, after + 1)})
+    The days are fetched; the calendar bounds their number.
+    """
+    days = [row.day for row in rows.select("day").distinct().collect()]
+    shifts = [timedelta(shift) for shift in range(-margin, margin + 1)]
+    return F.col("day").isin(sorted({day + shift for day in days for shift in shifts}))
 
 
 def clustered_by_day(rows: DataFrame) -> DataFrame:
@@ -37,12 +37,14 @@ def earlier_rows(state: DataFrame, batch: DataFrame) -> DataFrame:
     return touched.withColumn("seq", seq.otherwise(F.col("seq"))).drop("_first_seq")
 
 
-def unseen(rows: DataFrame, seen: Journal, batch_id: int) -> DataFrame:
-    """The rows whose key no earlier batch noted in `seen`, a journal of a `day` and more keys."""
+def unseen(rows: DataFrame, keys: Sequence[str], seen: Journal, batch_id: int) -> DataFrame:
+    """The rows, unique by `day` and `keys`, for which no earlier batch left a row in `seen`."""
     if not seen.has_batches(before=batch_id):
         return rows
-    keys = seen.read(before=batch_id).where(F.col("day").isin(days_touched(rows, "day")))
-    return rows.join(keys, keys.columns, "anti")
+    keys = ["day", *keys]
+    # An anti join alone would shuffle all that was seen. This way a small batch can be broadcast.
+    known = seen.read(before=batch_id).where(on_days_of(rows)).join(rows, keys, "semi")
+    return rows.join(known, keys, "anti")
 
 
 def revision(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact figures per time window and language.
 
-Distinct counts cannot be added up across batches. So each batch is first reduced to one row per
-repository and period, and then only the windows that it touches are recomputed from such rows.
+Distinct counts cannot simply be added up across batches. So the jobs remember in which periods each
+repository was active, and a batch adds to the stored figures only what is new in them.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from starledger.jobs import job
 from starledger.operators.messages import accepted_records
 from starledger.sources.tables import MESSAGES
 from starledger.streaming.base import BatchwiseJob
-from starledger.streaming.state import around, clustered_by_day, days_touched
+from starledger.streaming.state import clustered_by_day, on_days_of, unseen
 
 
 class HourlyActivity(BatchwiseJob):
@@ -43,19 +43,22 @@ class HourlyActivity(BatchwiseJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_touched(self._activity.append(batch_id, _per_repo_and_hour(batch)), "day")
-        recomputed = (
-            self._activity.read()
-            .where(F.col("day").isin(days))
-            .groupBy("hour_start", "language")
+        window = ["hour_start", "language"]
+        arrived = self._activity.append(batch_id, _per_repo_and_hour(batch))
+        newcomers = unseen(arrived, [*window, "id"], self._activity, batch_id)
+        new_repos = newcomers.select(*window, F.lit(1).alias("repos"))
+        figures = (
+            self._figures.read(before=batch_id)
+            .unionByName(arrived, allowMissingColumns=True)
+            .unionByName(new_repos, allowMissingColumns=True)
+            .groupBy(*window)
             .agg(
                 F.sum("messages").alias("messages"),
-                F.count_distinct("id").alias("repos"),
+                F.sum("repos").alias("repos"),
                 F.max("max_stars").alias("max_stars"),
             )
         )
-        untouched = self._figures.read(before=batch_id).where(~utc_date("hour_start").isin(days))
-        self._figures.replace(batch_id, untouched.unionByName(recomputed))
+        self._figures.replace(batch_id, figures)
 
     def result(self) -> DataFrame:
         return self._figures.read()
@@ -86,13 +89,20 @@ class RollingActiveRepos(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._active.append(batch_id, _per_repo_and_day(batch))
-        starts = days_touched(arrived, "day", before=self._window_days - 1)
-        days = around(starts, before=0, after=self._window_days - 1)
-        active = self._active.read().where(F.col("day").isin(days))
-        touched = F.col("window_start").isin(starts)
-        recomputed = rolling_distinct(active, self._window_days).where(touched)
-        untouched = self._figures.read(before=batch_id).where(~touched)
-        self._figures.replace(batch_id, untouched.unionByName(recomputed))
+        held = self._active.read(before=batch_id)
+        if self._active.has_batches(before=batch_id):
+            shares_a_window = on_days_of(arrived, margin=self._window_days - 1)
+            held = held.where(shares_a_window).join(arrived, ["language", "id"], "semi")
+        before = rolling_distinct(held, self._window_days)
+        after = rolling_distinct(held.unionByName(arrived), self._window_days)
+        figures = (
+            self._figures.read(before=batch_id)
+            .unionByName(before.withColumn("repos", -F.col("repos")))
+            .unionByName(after)
+            .groupBy("window_start", "language")
+            .agg(F.sum("repos").alias("repos"))
+        )
+        self._figures.replace(batch_id, figures)
 
     def result(self) -> DataFrame:
         return self._figures.read()

@@ -12,7 +12,14 @@ from starledger.operators.aggregates import median_and_sums
 from starledger.operators.joins import lookup
 from starledger.operators.latest import latest_per_key
 from starledger.operators.ranking import best_first, top_k
-from starledger.operators.sequences import following, max_before, previous, scan, sum_before
+from starledger.operators.sequences import (
+    following,
+    max_before,
+    previous,
+    scan,
+    sum_before,
+    with_previous,
+)
 from tests.comparison import assert_same_table
 from tests.made_up_data import frame
 
@@ -77,6 +84,20 @@ def test_scan_spreads_a_key_with_half_of_the_rows(wide_spark, keys):
     assert largest_partition_share(scan(rows, keys, ["tick", "id"], before=previous("id"))) < 0.1
 
 
+@pytest.mark.parametrize("copies_in_sample", [0, 1, 40])
+def test_with_previous_equals_lag_whatever_the_sample(spark, copies_in_sample):
+    rows = frame(spark, skewed_rows(3_000), ROW)
+    sample = frame(spark, skewed_rows(3_000)[:500] * copies_in_sample, ROW)
+    lag = F.lag("amount").over(Window.partitionBy("key").orderBy("tick", "id"))
+    lagged = with_previous(rows, ["key"], ["tick", "id"], "amount", sample)
+    assert_same_table(lagged, rows.withColumn("previous", lag))
+
+
+def test_with_previous_spreads_a_key_with_half_of_the_rows(wide_spark):
+    rows = frame(wide_spark, skewed_rows(20_000), ROW)
+    assert largest_partition_share(with_previous(rows, ["key"], ["tick", "id"], "id")) < 0.1
+
+
 def test_scan_keeps_a_small_plan_with_thousands_of_cuts(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2000")
@@ -93,7 +114,7 @@ def test_lookup_equals_a_join_and_spreads_a_hot_key(wide_spark, how):
     rows = frame(wide_spark, skewed_rows(20_000), ROW)
     entries = [{"key": key, "found": key.upper()} for key in ("hot", "cold1", "unused")]
     table = frame(wide_spark, entries, "key STRING, found STRING")
-    joined = lookup(rows, table, "key", spread_by="id", how=how)
+    joined = lookup(rows, table, ["key"], spread_by="id", how=how)
     assert_same_table(joined, rows.join(table, "key", how))
     assert largest_partition_share(joined) < 0.2
 
