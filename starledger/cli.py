@@ -177,5 +177,5 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         return
     printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
     printer.writerow(result.columns)
-    for row in result.toLocalIterator():
-        printer.writerow("NULL" if value is None else value for value in row)
+    texts = result.select(*(result[name].cast("string") for name in result.columns))
+    printer.writerows(texts.fillna("NULL").toLocalIterator())

@@ -3,8 +3,9 @@
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starledger.schemas import MESSAGE
@@ -57,18 +58,19 @@ class FileLog:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A log in a Kafka topic. Needs Spark's Kafka connector on the class path."""
+    """A log in a Kafka topic. `format` names the connector, which must be on the class path."""
 
     spark: SparkSession
     servers: str
     topic: str
     options: dict[str, str] = field(default_factory=dict)
+    format: str = "kafka"
 
     def read(self) -> DataFrame:
-        return from_kafka_rows(self.spark.read.load(format="kafka", **self._source_options()))
+        return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return from_kafka_rows(self.spark.readStream.load(format="kafka", **self._source_options()))
+        return self._load(self.spark.readStream)
 
     def last_position(self) -> int:
         """Always 0: the broker assigns positions, and `seq` only orders one append."""
@@ -76,15 +78,16 @@ class KafkaLog:
 
     def append(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
-        to_kafka_rows(messages).write.save(format="kafka", mode="append", **options)
+        to_kafka_rows(messages).write.save(format=self.format, mode="append", **options)
 
-    def _source_options(self) -> dict[str, str]:
-        return {
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             **self.options,
         }
+        return from_kafka_rows(reader.load(format=self.format, **options))
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
