@@ -73,10 +73,12 @@ def _shorten_chains(links: DataFrame, pass_number: int) -> DataFrame:
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in itertools.batched(batches, _BATCHES_AT_ONCE):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(group).columns]
-            nodes, seen_at, ends = np.unique(np.concatenate(columns[:2]), True, True)
-            by_priority = np.argsort(np.concatenate(columns[2:])[seen_at])
-            nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
+            node, other, *priorities = map(np.asarray, pa.Table.from_batches(group).columns)
+            ids, seen_at, ends = np.unique([node, other], return_index=True, return_inverse=True)
+            # Number the nodes by priority, so that a component's least number is its first node.
+            by_priority = np.argsort(np.concatenate(priorities)[seen_at])
+            nodes, ends = ids[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
+            # Union-find on arrays: hang each link's greater root under its lesser, then flatten.
             root = np.arange(len(nodes))
             while (root[ends[0]] != root[ends[1]]).any():
                 np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))

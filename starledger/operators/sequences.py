@@ -3,7 +3,7 @@
 `Window.partitionBy(key)` sorts all rows of a key in one task. The functions here give the same
 values with the same single shuffle, but run the window per stretch of a hot key (see `skew`).
 
-Rows are taken in ascending `order` with nulls first, which must tell the rows of a key apart.
+Rows are taken in ascending `order` with nulls first, in which ties may fall either way.
 """
 
 from collections.abc import Callable, Sequence
@@ -69,35 +69,20 @@ def scan(
     keys, all rows form one sequence, and the partitions of the result follow its order.
     """
     stretches = Stretches(balance_sample(rows), keys, order)
-    inside = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("_stretch")
-
-    outside = (
-        stretches.place(rows, hot_only=True)
-        .withColumn("_position", stretches.position)
-        .groupBy(*keys, "_stretch")
-        .agg(*(spec.sum_up(spec.value).alias(name) for name, spec in columns.items()))
-        .select(
-            "_stretch",
-            F.struct(
-                *(spec.over(F.col(name), across).alias(name) for name, spec in columns.items())
-            ).alias("_outside"),
-        )
-    )
     placed = stretches.place(rows)
     if not keys:
         placed = placed.repartitionById(stretches.count, "_stretch")
-    return (
-        placed.withColumns({name: spec.over(spec.value, inside) for name, spec in columns.items()})
-        .join(F.broadcast(outside), "_stretch", "left")
-        .select(
-            *rows.columns,
-            *(
-                spec.combine(F.col(name), F.col("_outside")[name]).alias(name)
-                for name, spec in columns.items()
-            ),
-        )
-    )
+    window = Window.partitionBy(*keys, "_stretch").orderBy(*order)
+    inside = {name: running.over(running.value, window) for name, running in columns.items()}
+    scanned = placed.withColumns(inside)
+
+    outside = dict.fromkeys(columns, F.lit(None))
+    if stretches.count > 1:
+        surroundings = _over_other_stretches(rows, keys, stretches, columns)
+        scanned = scanned.join(F.broadcast(surroundings), "_stretch", "left")
+        outside = {name: F.col("_outside")[name] for name in columns}
+    whole = {name: running.combine(F.col(name), outside[name]) for name, running in columns.items()}
+    return scanned.withColumns(whole).select(*rows.columns, *columns)
 
 
 def with_previous(
@@ -124,6 +109,21 @@ def with_previous(
     )
 
 
+def _over_other_stretches(
+    rows: DataFrame, keys: Sequence[str], stretches: Stretches, columns: dict[str, Running]
+) -> DataFrame:
+    """One row per stretch, with `_outside`: the running columns over its key's other stretches."""
+    summaries = (
+        stretches.place(rows, hot_only=True)
+        .withColumn("_position", stretches.position)
+        .groupBy(*keys, "_stretch")
+        .agg(*(running.sum_up(running.value).alias(name) for name, running in columns.items()))
+    )
+    window = Window.partitionBy(*keys).orderBy("_stretch")
+    outside = (running.over(F.col(name), window).alias(name) for name, running in columns.items())
+    return summaries.select("_stretch", F.struct(*outside).alias("_outside"))
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

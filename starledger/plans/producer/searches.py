@@ -13,6 +13,8 @@ from starledger.operators.ranking import top_k
 from starledger.operators.search import TRENDING, Search
 from starledger.sources.tables import CATALOG, SAVED_SEARCHES
 
+MAX_BROADCAST_SEARCHES = 100_000
+
 
 def all_matches(catalog: DataFrame, as_of: date, search: Search = TRENDING) -> DataFrame:
     """Every catalogue entry that a search matches, without its limit."""
@@ -34,6 +36,7 @@ def answer_searches(catalog: DataFrame, searches: DataFrame, as_of: date) -> Dat
     and only that shortlist is joined with the searches.
     """
     limits = searches.agg(
+        F.count("*").alias("searches"),
         F.zeroifnull(F.max("top_k")).alias("top_k"),
         F.min("min_stars").alias("min_stars"),
         F.collect_set("window_days").alias("windows"),
@@ -50,6 +53,8 @@ def answer_searches(catalog: DataFrame, searches: DataFrame, as_of: date) -> Dat
     banded = candidates.withColumn("band", band).where(F.col("band") > 0)
     shortlist = top_k(banded, "stars", limits.top_k, ["language", "band"]).drop("place")
 
+    if limits.searches <= MAX_BROADCAST_SEARCHES:
+        searches = F.broadcast(searches)
     # A repository is offered under its own language and under null, which stands for any.
     scopes = F.explode(F.array_distinct(F.array("language", F.lit(None))))
     matches = shortlist.withColumn("scope", scopes).join(

@@ -36,7 +36,8 @@ class UndeliveredSightings(BatchwiseJob):
     """Keeps the list of sightings that no message for their id was sent close to in time.
 
     Either side may arrive arbitrarily late, so a sighting is listed at once and withdrawn when its
-    message turns up. The input is a stream from `polls_and_messages`.
+    message turns up. The input is a stream from `polls_and_messages`. A listed `seq` leads to the
+    whole record in the poll history, for republishing.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, slack_seconds: int = 60):

@@ -1,7 +1,6 @@
 """The ingest: decode the log, drop what cannot be stored, and upsert the rest by id."""
 
 import logging
-from collections import Counter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +21,16 @@ class Ingest(BatchwiseJob):
     """Keeps a keyed table current from a stream of messages, creating the table if absent.
 
     The language filter comes before the upsert, so a repository whose language vanishes keeps its
-    earlier row. `counts` tallies the `accepted` records and those `dropped_without_id` since this
-    object was made. The table is compacted every `compact_every` batches, counted across restarts.
+    earlier row. The table is compacted every `compact_every` batches, counted across restarts.
     """
 
     def __init__(self, table: KeyedTable, folder: str, compact_every: int = COMPACT_EVERY):
         super().__init__(table.spark, folder)
         self.table = table.create()
-        self.counts: Counter[str] = Counter()
         self._compact_every = compact_every
+        self._counts = self.journal(
+            "counts", "accepted BIGINT, dropped_without_id BIGINT", fold=_add_up
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_records(stream)
@@ -43,15 +43,24 @@ class Ingest(BatchwiseJob):
             F.count_if(F.col("id").isNull()).alias("dropped_without_id"),
         )
         self.table.upsert(counted.where(F.col("id").isNotNull()))
-        self.counts.update(tally.get)
+        counts = (F.lit(count).cast("long").alias(name) for name, count in tally.get.items())
+        self._counts.append(batch_id, self.spark.range(1, numPartitions=1).select(*counts))
         logger.info("Ingested batch %d: %s", batch_id, tally.get)
         if (batch_id + 1) % self._compact_every == 0:
             self.table.compact()
 
+    def counts(self) -> dict[str, int]:
+        """The usable records `accepted` and `dropped_without_id` in all runs, each counted once."""
+        return _add_up(self._counts.read()).first().asDict()
+
     def result(self) -> DataFrame:
         return self.table.read()
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
+
+
 @job
 def stream_ingest_repos(
     spark: SparkSession, data_dir: str, *, folder: str | None = None

@@ -55,7 +55,7 @@ def test_ingest_filters_before_the_upsert_and_counts_missing_ids(spark, tmp_path
     log.receive(message(5, None))
     ingest = Ingest(working_table(spark, tmp_path), str(tmp_path))
     assert [(row.seq, row.stars) for row in ingest.catch_up(log.stream()).collect()] == [(1, 10)]
-    assert ingest.counts == {"accepted": 1, "dropped_without_id": 2}
+    assert ingest.counts() == {"accepted": 1, "dropped_without_id": 2}
 
 
 def test_ingest_compacts_on_a_schedule_that_survives_restarts(spark, tmp_path, log):
@@ -95,6 +95,8 @@ def test_the_restart_drill_replays_only_the_interrupted_batch(spark, tmp_path, l
     finished, interrupted, replayed, unread = batches
     assert interrupted == replayed and {finished, interrupted, unread} == {0, 1, 2}
     assert column(table, "id") == [0, 1, 2, 9]
+    ingest = Ingest(working_table(spark, tmp_path / "drill"), str(tmp_path / "drill"))
+    assert ingest.counts()["accepted"] == 3
 
 
 @pytest.mark.parametrize("format", ["json", "orc"])
