@@ -21,19 +21,22 @@ from starledger.sources.scratch import materialize
 _BATCHES_AT_ONCE = 200
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Give each linked `node` a `component`: a member's id that all members share.
 
-    `links` has the integer columns `node` and `other`; their direction does not matter.
+    `links` has the integer columns `node` and `other`; their direction does not matter. As the
+    graph shrinks, it is handled by fewer tasks of about `links_per_task` links.
     """
     merges = []
+    links = _without_loops(links)
     for number in itertools.count():
-        links = links.where(F.col("node") != F.col("other")).distinct()
         links = materialize(_shorten_chains(links, number), "links")
-        if merges and links.isEmpty():
+        count = links.count()
+        if merges and not count:
             break
         merges.append(materialize(_first_neighbours(links, number), "merges"))
-        links = _between_merged_nodes(links, merges[-1])
+        remaining = _without_loops(_between_merged_nodes(links, merges[-1]))
+        links = remaining.coalesce(count // links_per_task + 1)
 
     components = merges.pop()
     for earlier in reversed(merges):
@@ -43,6 +46,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _without_loops(links: DataFrame) -> DataFrame:
+    return links.where(F.col("node") != F.col("other")).distinct()
+
+
 def _priority(node: str, pass_number: int) -> Column:
     return F.xxhash64(F.lit(pass_number), node)
 

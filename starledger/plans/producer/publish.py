@@ -11,10 +11,14 @@ from starledger.jobs import job
 from starledger.operators.messages import decode, encode
 from starledger.operators.search import TRENDING, Search, daily_lists, search_catalog
 from starledger.schemas import MESSAGE, RECORD_FIELDS
+from starledger.session import estimated_bytes
 from starledger.sources.message_log import FileLog, MessageLog
 from starledger.sources.scratch import materialize, scratch_folder
 from starledger.sources.tables import CATALOG, SIGHTINGS, dealt_out
 
+# Lists grow with the days and not with the repositories. This much holds centuries of top tens.
+MAX_BROADCAST_LIST_BYTES = 16 << 20
+
 # A message with the day and place at which its repository was listed.
 LISTED_MESSAGE = StructType(
     [*MESSAGE.fields, StructField("poll_date", DateType()), StructField("place", IntegerType())]
@@ -36,7 +40,10 @@ def publish_daily_lists(sightings: DataFrame, log: MessageLog, search: Search =
     lists = materialize(daily_lists(sightings, search).select("seq", "poll_date", "place"), "lists")
     days_in = F.datediff("poll_date", lists.agg(F.min("poll_date")).scalar()).cast("long")
     position = days_in * search.top_k + F.col("place") + log.last_position()
-    listed = sightings.join(lists, "seq").distinct()
+    if estimated_bytes(lists) <= MAX_BROADCAST_LIST_BYTES:
+        listed = sightings.join(F.broadcast(lists), "seq").distinct()
+    else:
+        listed = sightings.distinct().join(lists, "seq")
     log.append(encode(listed.withColumns({"seq": position, "sent_at": F.col("polled_at")})))
 
 

@@ -48,6 +48,12 @@ def test_daily_lists_are_logged_in_order_of_day_and_place(spark, tmp_path, awkwa
     assert positions == sorted(set(positions))
 
 
+def test_lists_too_large_to_broadcast_are_published_alike(foreign_spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(publish, "MAX_BROADCAST_LIST_BYTES", 0)
+    job = publish.publish_daily_trending
+    assert_matches_sql(job(foreign_spark, awkward_data), job, awkward_data)
+
+
 def test_reports_come_in_order(spark, awkward_data):
     both = languages.batch_language_reports(spark, awkward_data).collect()
     top = languages.top_languages(spark, awkward_data).collect()

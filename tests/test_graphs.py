@@ -32,7 +32,8 @@ def test_components_of_a_long_chain_a_hub_and_pairs_across_partitions(spark):
     rows = [{"node": node, "other": other} for node, other in links]
 
     members = defaultdict(set)
-    for row in connected_components(frame(session, rows, "node BIGINT, other BIGINT")).collect():
+    graph = frame(session, rows, "node BIGINT, other BIGINT")
+    for row in connected_components(graph, links_per_task=50).collect():
         members[row.component].add(row.node)
 
     assert set(map(frozenset, members.values())) == set(map(frozenset, [chain, hub, *pairs]))
