@@ -83,19 +83,17 @@ class UndeliveredSightings(BatchwiseJob):
 
     def _state_near(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The earlier spans and listed sightings in the slots of `arrived` or next to them."""
-        spans, listed = self._spans.read(batch_id), current_rows(self._listed, batch_id)
-        if not self._listed.has_batches(before=batch_id):
-            return spans, listed
-        on_near_days = on_days_of(arrived, math.ceil(self._slack_seconds / SECONDS_PER_DAY))
-        neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-        slots = arrived.select("id", neighbours.alias("slot")).distinct()
-        return (
-            spans.where(on_near_days).join(slots, slots.columns, "semi"),
-            lookup(listed.where(on_near_days), slots, slots.columns, spread_by="seq"),
-        )
+        spans, revisions = self._spans.read(before=batch_id), self._listed.read(before=batch_id)
+        if self._listed.has_batches(before=batch_id):
+            on_near_days = on_days_of(arrived, math.ceil(self._slack_seconds / SECONDS_PER_DAY))
+            neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+            slots = arrived.select("id", neighbours.alias("slot")).distinct()
+            spans = spans.where(on_near_days).join(slots, slots.columns, "semi")
+            revisions = lookup(revisions.where(on_near_days), slots, slots.columns, spread_by="seq")
+        return spans, current_rows(revisions)
 
     def result(self) -> DataFrame:
-        listed = current_rows(self._listed)
+        listed = current_rows(self._listed.read())
         return listed.select("seq", "id", F.col("moment").alias("polled_at"), "name")
 
 

@@ -32,7 +32,7 @@ class PollSessions(BatchwiseJob):
             "sessions",
             "id BIGINT, first_micros BIGINT, last_micros BIGINT, sightings BIGINT, "
             "min_stars BIGINT, max_stars BIGINT, sign INT",
-            fold=net_revisions,
+            fold=lambda signed: net_revisions(signed).sortWithinPartitions("first_micros"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -48,21 +48,21 @@ class PollSessions(BatchwiseJob):
 
     def _sessions_near(self, sightings: DataFrame, batch_id: int) -> DataFrame:
         """The stored sessions of the same repositories within reach of the sightings' time span."""
-        sessions = current_rows(self._sessions, before=batch_id)
+        revisions = self._sessions.read(before=batch_id)
         if not self._sessions.has_batches(before=batch_id):
-            return sessions
+            return current_rows(revisions)
         polled, gap = F.unix_micros("polled_at"), self._gap_seconds * MICROS_PER_SECOND
         reach = [(F.min(polled) - gap).alias("earliest"), (F.max(polled) + gap).alias("latest")]
         # The reach of the whole batch prunes the scan; that of each repository then narrows it.
-        return (
-            sessions.where(_overlaps(*sightings.agg(*reach).first()))
+        return current_rows(
+            revisions.where(_overlaps(*sightings.agg(*reach).first()))
             .join(sightings.groupBy("id").agg(*reach), "id")
             .where(_overlaps(F.col("earliest"), F.col("latest")))
-            .select(*sessions.columns)
+            .select(*revisions.columns)
         )
 
     def result(self) -> DataFrame:
-        return current_rows(self._sessions).select(
+        return current_rows(self._sessions.read()).select(
             "id",
             F.timestamp_micros("first_micros").alias("first_at"),
             F.timestamp_micros("last_micros").alias("last_at"),

@@ -53,12 +53,12 @@ def revision(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def net_revisions(signed: DataFrame) -> DataFrame:
-    """Cancel assertions against withdrawals. Over all revisions, what remains is the table."""
+    """Cancel assertions against withdrawals of the same row."""
     columns = [name for name in signed.columns if name != "sign"]
     net = signed.groupBy(*columns).agg(F.sum("sign").cast("int").alias("sign"))
     return net.where(F.col("sign") != 0)
 
 
-def current_rows(revisions: Journal, before: int | None = None) -> DataFrame:
-    """The table that a journal of revisions adds up to."""
-    return net_revisions(revisions.read(before)).drop("sign")
+def current_rows(revisions: DataFrame) -> DataFrame:
+    """The table that all revisions add up to. Filter them first, since this shuffles."""
+    return net_revisions(revisions).drop("sign")

@@ -1,6 +1,7 @@
 """Encoding and decoding. The corrupted payloads are made up for these tests."""
 
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +54,24 @@ def test_what_is_not_a_json_object_gives_only_nulls(spark):
     assert decoded(spark, payloads) == [NOTHING] * len(payloads)
 
 
+def test_damaged_payloads_are_whole_objects_exactly_when_python_says_so(spark):
+    chance = random.Random(0)
+    whole = json.dumps({"id": "7", "stars": [1.5, {}], "name": 'a"\\', "language": None})
+    texts = []
+    for at in chance.choices(range(1, len(whole) - 1), k=3_000):
+        damage = chance.choice(["", *'{[]":,\\ \t0-.e'])
+        texts.append(whole[:at] + damage + whole[at + chance.randrange(2) :])
+
+    def parses(text: str) -> bool:
+        try:
+            return bool(json.JSONDecoder().raw_decode(text))
+        except json.JSONDecodeError:
+            return False
+
+    verdicts = decode(log_of(spark, [text.encode() for text in texts])).toArrow()["well_formed"]
+    assert verdicts.to_pylist() == list(map(parses, texts))
+
+
 def test_a_mistyped_field_spoils_only_itself(spark):
     mistyped = ["11", "", "NaN", 1.5, 1.0, True, 2**63, [1], {"stars": 1}]
     payloads = [message(1, stars=stars)["value"] for stars in mistyped]
@@ -73,7 +92,7 @@ def test_only_exact_placeholders_are_unusable(spark):
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(fields=st.dictionaries(st.text(), json_values, min_size=15))
 def test_schema_drift_agrees_with_pythons_json_types(spark, fields):
-    fields |= {"long": '\\"' * 50_000, "huge": 10**60, "round": 1e20}
+    fields |= {"long": '\\"' * 50_000, "huge": 10**60, "whole": 1e20}
     names = {bool: "boolean", int: "integer", float: "decimal", str: "string", list: "array"}
     names |= {dict: "object", type(None): "null"}
     expected = dict.fromkeys(RECORD_FIELDS, "missing")

@@ -131,7 +131,7 @@ class TestWeekAhead:
 
 
 class TestGrowthShapes:
-    @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
+    @pytest.mark.parametrize("data", ["sample_data", "large_sample_data", "awkward_data"])
     def test_clusters_are_tight_and_distances_true(self, request, spark, data):
         data_dir = request.getfixturevalue(data)
         expected = {}
@@ -151,7 +151,7 @@ class TestGrowthShapes:
         own = distances[np.arange(len(rows)), labels]
         assert [row.distance for row in rows] == pytest.approx(own)
         assert (distances.argmin(axis=1) == labels).mean() >= 0.98
-        if data == "sample_data":
+        if data != "awkward_data":
             assert np.square(own).sum() < 0.5 * np.square(curves - curves.mean(axis=0)).sum()
 
     @pytest.mark.parametrize("shapes", [1, 2, 4])

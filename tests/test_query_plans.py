@@ -2,10 +2,14 @@
 
 import pytest
 
+from starledger.defaults import FIRST_DAY
 from starledger.jobs import all_jobs
 from starledger.operators.messages import accepted_records
+from starledger.sources.journal import Journal
 from starledger.sources.keyed_table import working_table
 from starledger.sources.tables import MESSAGES, STORED_REPOS, dealt_out
+from starledger.streaming.state import unseen
+from tests.made_up_data import frame
 
 JOBS = all_jobs()
 
@@ -25,6 +29,13 @@ def test_reading_the_keyed_table_shuffles_nothing_and_prunes_columns(spark, samp
     assert "ReadSchema: struct<id:bigint,language:string,seq:bigint>" in plan
 
 
+def test_stream_state_is_read_only_for_the_days_of_the_batch(spark, tmp_path):
+    rows = frame(spark, [{"day": FIRST_DAY, "id": 1}], "day DATE, id BIGINT")
+    seen = Journal(spark, str(tmp_path), rows.schema)
+    seen.append(0, rows)
+    assert "EqualTo(day,2024-01-01)" in plan_of(unseen(rows, ["id"], seen, batch_id=1))
+
+
 @pytest.mark.parametrize(
     ("name", "wanted"),
     [
