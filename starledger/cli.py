@@ -19,6 +19,7 @@ from starledger.schemas import CATALOG_ENTRY
 from starledger.session import build_session
 from starledger.sources.keyed_table import CassandraKeyedTable, KeyedTable, ParquetKeyedTable
 from starledger.sources.message_log import FileLog, KafkaLog, MessageLog
+from starledger.sources.scratch import scratch_scope
 from starledger.streaming.feeds import CleanFeed
 from starledger.streaming.ingest import COMPACT_EVERY, Ingest
 
@@ -69,7 +70,8 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job of the library on the tables of a data folder."""
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(options.job)}
-    _deliver(options.job(spark, options.data, **settings), options)
+    with scratch_scope(spark):
+        _deliver(options.job(spark, options.data, **settings), options)
 
 
 def build_parser() -> argparse.ArgumentParser:

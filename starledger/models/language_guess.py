@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starledger.functions.records import has_usable_language, owner, short_name
 from starledger.jobs import job
 from starledger.models.evaluation import report_quality
-from starledger.sources.scratch import scratch_folder, staged, write_table
+from starledger.sources.outputs import write_table
+from starledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from starledger.sources.tables import CATALOG, dealt_out, empty_table
 
 # The model has one weight per language and term and travels to every task. The vocabulary is
@@ -34,7 +35,8 @@ def terms() -> Column:
 
 def train_guesser(labelled: DataFrame) -> PipelineModel:
     """Fit a model that turns `terms` into `predicted_language` and `probability`."""
-    with staged(labelled.select("language", terms())) as examples:
+    with scratch_scope(labelled.sparkSession):
+        examples = materialize(labelled.select("language", terms()), "terms")
         labels = StringIndexer(inputCol="language", outputCol="label").fit(examples)
         languages = labels.labelsArray[0]
         vocabulary = CountVectorizer(

@@ -6,9 +6,9 @@ history is cut at the day of the prediction before anything else is computed fro
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,8 @@ from starledger.functions.times import end_of_day, written_date
 from starledger.jobs import job
 from starledger.models.evaluation import report_quality
 from starledger.operators.readings import by_day, daily_readings, days_apart
-from starledger.sources.scratch import materialize, scratch_folder, write_table
+from starledger.sources.outputs import write_table
+from starledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from starledger.sources.tables import SIGHTINGS
 
 HORIZON_DAYS = 7
@@ -149,7 +150,9 @@ def _labelled(
     return rows.select(vector, label.alias("label"), F.lit(weight).alias("weight"))
 
 
-def _linear(model, features: list[Column]) -> Column:
+def _linear(
+    model: LinearRegressionModel | LogisticRegressionModel, features: list[Column]
+) -> Column:
     products = (float(slope) * feature for slope, feature in zip(model.coefficients, features))
     return sum(products, F.lit(model.intercept))
 
@@ -168,8 +171,9 @@ def forecast_stars(
     """Forecast each repository's stars a week ahead, and report the error where it is known."""
     folder = folder or scratch_folder(spark, "forecast")
     sightings = SIGHTINGS.read(spark, data_dir)
-    forecasts = forecast(growth_examples(sightings, as_of), as_of)
-    forecasts = write_table(forecasts, f"{folder}/predictions")
+    with scratch_scope(spark):
+        forecasts = forecast(growth_examples(sightings, as_of), as_of)
+        forecasts = write_table(forecasts, f"{folder}/predictions")
     report_quality(forecast_error(forecasts, sightings, as_of), folder)
     return forecasts
 
@@ -181,7 +185,8 @@ def predict_breakout_repos(
     """Predict which repositories will pass 500 stars within a week, and report the error."""
     folder = folder or scratch_folder(spark, "breakouts")
     sightings = SIGHTINGS.read(spark, data_dir)
-    chances = breakout_chances(growth_examples(sightings, as_of), as_of)
-    chances = write_table(chances, f"{folder}/predictions")
+    with scratch_scope(spark):
+        chances = breakout_chances(growth_examples(sightings, as_of), as_of)
+        chances = write_table(chances, f"{folder}/predictions")
     report_quality(breakout_error(chances, sightings, as_of), folder)
     return chances

@@ -10,7 +10,8 @@ from starledger.functions.records import has_usable_language
 from starledger.functions.times import end_of_day, instant
 from starledger.jobs import job
 from starledger.schemas import RECORD
-from starledger.sources.scratch import scratch_folder, write_table
+from starledger.sources.outputs import write_table
+from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import CATALOG, STORED_REPOS
 
 _REQUIRED_FIELDS = ("name", "stars", "forks", "created_at", "updated_at", "url")

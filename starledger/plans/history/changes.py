@@ -10,7 +10,8 @@ from starledger.operators.sequences import following, previous, scan, sum_before
 from starledger.operators.skew import balance_sample
 from starledger.schemas import RECORD_FIELDS
 from starledger.session import fits_broadcast
-from starledger.sources.scratch import materialize, scratch_folder, write_table
+from starledger.sources.outputs import write_table
+from starledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from starledger.sources.tables import SIGHTINGS
 
 VERSIONED_FIELDS = ("name", "stars", "forks", "language")
@@ -120,5 +121,6 @@ def repo_version_history(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
     """Write one row per version of each repository, with the span for which it was valid."""
-    history = versions(SIGHTINGS.read(spark, data_dir))
-    return write_table(history, folder or scratch_folder(spark, "versions"))
+    with scratch_scope(spark):
+        history = versions(SIGHTINGS.read(spark, data_dir))
+        return write_table(history, folder or scratch_folder(spark, "versions"))

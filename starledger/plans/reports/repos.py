@@ -10,7 +10,8 @@ from starledger.functions.times import age_days, written_date
 from starledger.jobs import job
 from starledger.operators import ranking
 from starledger.operators.sequences import sum_before
-from starledger.sources.scratch import scratch_folder, write_table
+from starledger.sources.outputs import write_table
+from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import STORED_REPOS
 
 

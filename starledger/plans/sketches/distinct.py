@@ -7,6 +7,7 @@ from starledger.functions.records import has_usable_language
 from starledger.functions.times import utc_date, week_start
 from starledger.jobs import job
 from starledger.operators.aggregates import merge_group
+from starledger.sources.outputs import append_files, read_back
 from starledger.sources.scratch import materialize, scratch_folder
 from starledger.sources.tables import SIGHTINGS
 
@@ -24,8 +25,8 @@ def store_daily_sketches(sightings: DataFrame, folder: str) -> DataFrame:
         .groupBy(utc_date("polled_at").alias("poll_date"), "language")
         .agg(F.hll_sketch_agg("id", LOG2_SLOTS).alias("sketch"))
     )
-    sketches.write.parquet(folder, mode="append")
-    return sketches.sparkSession.read.schema(sketches.schema).parquet(folder)
+    append_files(sketches, folder)
+    return read_back(sketches, folder)
 
 
 def estimate_totals(sketches: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """An archive of the raw log with one folder per day of sending, filled by repeated runs."""
 
 import re
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from starledger.jobs import job
 from starledger.schemas import MESSAGE
 from starledger.sources import files
 from starledger.sources.message_log import FileLog
+from starledger.sources.outputs import append_files
 from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import MESSAGES, empty_table
 
@@ -55,12 +55,8 @@ class LogArchive:
         new = messages.where(stretch)
         if not already_there.isEmpty():
             new = new.join(already_there, "seq", "anti")
-        (
-            new.select(*MESSAGE.names, utc_date("sent_at").alias("sent_date"))
-            # Under its own attempt id, this write cannot commit files that a crashed one staged.
-            .write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .parquet(self._folder, mode="append", partitionBy="sent_date")
-        )
+        dated = new.select(*MESSAGE.names, utc_date("sent_at").alias("sent_date"))
+        append_files(dated, self._folder, partition_by=["sent_date"])
         files.mark_finished(self._spark, f"{self._folder}/_runs/through_{through_seq}")
 
     def catch_up(self, messages: DataFrame, runs: int = 1) -> None:

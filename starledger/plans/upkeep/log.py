@@ -7,7 +7,8 @@ from starledger.functions.records import has_usable_language, is_accepted
 from starledger.jobs import job
 from starledger.operators.messages import decode
 from starledger.schemas import MESSAGE, RECORD_FIELDS
-from starledger.sources.scratch import scratch_folder, write_table
+from starledger.sources.outputs import append_files, read_back, write_table
+from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import MESSAGES, SIGHTINGS
 
 
@@ -35,8 +36,8 @@ def pool_feeds(sightings: DataFrame, messages: DataFrame, folder: str) -> DataFr
     """Append all records of both feeds to the archive in `folder`, and read the archive back."""
     polled = sightings.select(*RECORD_FIELDS, F.lit("sightings").alias("feed"))
     logged = decode(messages).select(*RECORD_FIELDS, F.lit("messages").alias("feed"))
-    polled.unionByName(logged).write.parquet(folder, mode="append")
-    return polled.sparkSession.read.schema(polled.schema).parquet(folder)
+    append_files(polled.unionByName(logged), folder)
+    return read_back(polled, folder)
 
 
 def count_copies(pool: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from starledger.operators.messages import accepted_records, catalog_records
 from starledger.schemas import KEYED_ROW, RECORD_FIELDS
 from starledger.sources.files import unique_suffix
 from starledger.sources.keyed_table import ParquetKeyedTable, working_table
-from starledger.sources.scratch import scratch_folder, write_table
+from starledger.sources.outputs import write_table
+from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import CATALOG, MESSAGES, SIGHTINGS, STORED_REPOS
 
 

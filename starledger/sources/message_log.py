@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starledger.schemas import MESSAGE
 from starledger.sources import files
+from starledger.sources.outputs import append_files
 from starledger.sources.tables import stream_parquet
 
 # Low bits of `seq` that hold the number of a topic's partition.
@@ -53,7 +54,7 @@ class FileLog:
         return self.read().agg(F.max("seq")).first()[0] or 0
 
     def append(self, messages: DataFrame) -> None:
-        messages.to(self.schema).write.mode("append").parquet(self.path)
+        append_files(messages.to(self.schema), self.path)
 
 
 @dataclass(frozen=True)

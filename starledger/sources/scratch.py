@@ -3,10 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.sources.files import OwnFolders, unique_suffix
+from starledger.sources.outputs import write_table
+
+_scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,28 +34,26 @@ def _application_folder(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/starledger/{spark.sparkContext.applicationId}"
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write `rows` to a new Parquet folder and read them back. An existing folder is an error."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a scratch table.
+    """Compute `rows` once into a scratch table, which stays unless made in a `scratch_scope`.
 
     The table outlives lost executors, cuts the lineage, lets each later pass read only the columns
     it needs, and gives the optimizer a true size to choose joins by.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    scope = _scope.get()
+    folder = scope.new(label) if scope else scratch_folder(rows.sparkSession, label)
+    return write_table(rows, folder)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the scratch table is removed again at the end of the block."""
-    folders = OwnFolders(rows.sparkSession, _application_folder(rows.sparkSession))
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` makes within a block when the block ends."""
+    folders = OwnFolders(spark, _application_folder(spark))
+    outer = _scope.set(folders)
     try:
-        yield write_table(rows, folders.new("staged"))
+        yield
     finally:
+        _scope.reset(outer)
         folders.remove_all_but(set())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starledger.sources.journal import Journal
-from starledger.sources.scratch import scratch_folder
+from starledger.sources.scratch import scratch_folder, scratch_scope
 
 
 class StreamJob(ABC):
@@ -54,10 +54,17 @@ class BatchwiseJob(StreamJob):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one batch. After a stop at any point, it is called again with the same batch."""
+        """Handle one batch. After a stop at any point, it is called again with the same batch.
+
+        Scratch tables that it makes are removed when it returns.
+        """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.foreachBatch(self.process)
+        def process_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.process(batch, batch_id)
+
+        return self.prepare(stream).writeStream.foreachBatch(process_and_tidy_up)
 
     def journal(self, name: str, schema: StructType | str, **options) -> Journal:
         """A table in the job's folder."""

@@ -10,7 +10,7 @@ from starledger.jobs import job
 from starledger.operators.joins import lookup
 from starledger.operators.messages import decode
 from starledger.operators.sequences import max_before, scan
-from starledger.sources.scratch import cached, staged
+from starledger.sources.scratch import cached, materialize
 from starledger.sources.tables import MESSAGES, SIGHTINGS
 from starledger.streaming.base import BatchwiseJob
 from starledger.streaming.state import (
@@ -58,14 +58,14 @@ class UndeliveredSightings(BatchwiseJob):
         return stream.withColumns({"day": utc_date("moment"), "slot": slot})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self._condense(batch)) as arrived:
-            sightings = arrived.where(F.col("seq").isNotNull()).drop("start", "until")
-            spans = arrived.where(F.col("seq").isNull()).drop("seq", "moment", "name")
-            self._spans.append(batch_id, clustered_by_day(spans))
-            old_spans, listed = self._state_near(arrived, batch_id)
-            with cached(old_spans), cached(listed):
-                missing = not_covered(sightings.unionByName(listed), spans.unionByName(old_spans))
-                self._listed.append(batch_id, clustered_by_day(revision(listed, missing)))
+        arrived = materialize(self._condense(batch), "arrivals")
+        sightings = arrived.where(F.col("seq").isNotNull()).drop("start", "until")
+        spans = arrived.where(F.col("seq").isNull()).drop("seq", "moment", "name")
+        self._spans.append(batch_id, clustered_by_day(spans))
+        old_spans, listed = self._state_near(arrived, batch_id)
+        with cached(old_spans), cached(listed):
+            missing = not_covered(sightings.unionByName(listed), spans.unionByName(old_spans))
+            self._listed.append(batch_id, clustered_by_day(revision(listed, missing)))
 
     def _condense(self, batch: DataFrame) -> DataFrame:
         """One row per sighting, and one per repository and time slot of messages.

@@ -9,7 +9,7 @@ from starledger.jobs import job
 from starledger.operators.joins import lookup
 from starledger.operators.messages import clean_records, decode
 from starledger.schemas import MESSAGE, RECORD, RECORD_FIELDS, as_ddl
-from starledger.sources.scratch import staged
+from starledger.sources.scratch import materialize
 from starledger.sources.tables import CATALOG, MESSAGES
 from starledger.streaming.base import BatchwiseJob, StreamJob
 
@@ -96,11 +96,10 @@ class LanguageFill(BatchwiseJob):
         return decode(stream).where(F.col("id").isNotNull()).select("seq", *RECORD_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as records:
-            marked = records.withColumn("from_catalog", ~has_usable_language())
-            lacking = marked.where("from_catalog").drop("language")
-            filled = lookup(lacking, self._languages, ["id"], spread_by="seq")
-            self._records.append(batch_id, marked.where("NOT from_catalog").unionByName(filled))
+        marked = materialize(batch, "records").withColumn("from_catalog", ~has_usable_language())
+        lacking = marked.where("from_catalog").drop("language")
+        filled = lookup(lacking, self._languages, ["id"], spread_by="seq")
+        self._records.append(batch_id, marked.where("NOT from_catalog").unionByName(filled))
 
     def result(self) -> DataFrame:
         return self._records.read()

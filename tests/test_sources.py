@@ -12,7 +12,7 @@ from starledger.sources.files import unique_suffix
 from starledger.sources.journal import Journal
 from starledger.sources.keyed_table import ParquetKeyedTable, working_table
 from starledger.sources.message_log import from_kafka_rows, to_kafka_rows
-from starledger.sources.scratch import materialize, shared_root, staged
+from starledger.sources.scratch import materialize, scratch_scope, shared_root
 from tests.made_up_data import START, frame, record
 
 
@@ -154,9 +154,10 @@ class TestDailyTable:
 
 
 class TestScratch:
-    def test_tables_go_to_the_shared_folder_and_staged_ones_go_away(self, spark):
+    def test_tables_go_to_the_shared_folder_and_scoped_ones_go_away(self, spark):
         kept = materialize(spark.range(3), "kept")
-        with staged(spark.range(3)) as rows:
+        with scratch_scope(spark):
+            rows = materialize(spark.range(3), "scoped")
             assert all(shared_root(spark) in path for path in rows.inputFiles() + kept.inputFiles())
         assert ids(kept) == [0, 1, 2]
         with pytest.raises(Exception, match="FILE_NOT_EXIST"):
