@@ -1,5 +1,6 @@
 """The keyed table: one row per repository id, in which the greatest `seq` wins."""
 
+import hashlib
 import re
 from dataclasses import dataclass
 from typing import Protocol, Self
@@ -202,6 +203,7 @@ class CassandraKeyedTable:
 
 
 def working_table(spark: SparkSession, folder: str) -> ParquetKeyedTable:
-    """The keyed table of a job's folder, under a name that no other table in the session has."""
-    name = f"starledger_work.repos_{files.unique_suffix()}"
-    return ParquetKeyedTable(spark, name, f"{folder}/table")
+    """The keyed table in a job's folder. Its name follows from the folder, so reruns share it."""
+    location = files.absolute(spark, f"{folder}/table")
+    digest = hashlib.sha256(location.encode()).hexdigest()
+    return ParquetKeyedTable(spark, f"starledger_work.repos_{digest[:16]}", location)

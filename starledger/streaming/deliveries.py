@@ -10,7 +10,7 @@ from starledger.jobs import job
 from starledger.operators.joins import lookup
 from starledger.operators.messages import decode
 from starledger.operators.sequences import max_before, scan
-from starledger.sources.scratch import cached, materialize
+from starledger.sources.scratch import materialize
 from starledger.sources.tables import MESSAGES, SIGHTINGS
 from starledger.streaming.base import BatchwiseJob
 from starledger.streaming.state import (
@@ -63,9 +63,8 @@ class UndeliveredSightings(BatchwiseJob):
         spans = arrived.where(F.col("seq").isNull()).drop("seq", "moment", "name")
         self._spans.append(batch_id, clustered_by_day(spans))
         old_spans, listed = self._state_near(arrived, batch_id)
-        with cached(old_spans), cached(listed):
-            missing = not_covered(sightings.unionByName(listed), spans.unionByName(old_spans))
-            self._listed.append(batch_id, clustered_by_day(revision(listed, missing)))
+        missing = not_covered(sightings.unionByName(listed), spans.unionByName(old_spans))
+        self._listed.append(batch_id, clustered_by_day(revision(listed, missing)))
 
     def _condense(self, batch: DataFrame) -> DataFrame:
         """One row per sighting, and one per repository and time slot of messages.
@@ -84,13 +83,14 @@ class UndeliveredSightings(BatchwiseJob):
     def _state_near(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The earlier spans and listed sightings in the slots of `arrived` or next to them."""
         spans, revisions = self._spans.read(before=batch_id), self._listed.read(before=batch_id)
-        if self._listed.has_batches(before=batch_id):
-            on_near_days = on_days_of(arrived, math.ceil(self._slack_seconds / SECONDS_PER_DAY))
-            neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-            slots = arrived.select("id", neighbours.alias("slot")).distinct()
-            spans = spans.where(on_near_days).join(slots, slots.columns, "semi")
-            revisions = lookup(revisions.where(on_near_days), slots, slots.columns, spread_by="seq")
-        return spans, current_rows(revisions)
+        if not self._listed.has_batches(before=batch_id):
+            return spans, current_rows(revisions)
+        on_near_days = on_days_of(arrived, math.ceil(self._slack_seconds / SECONDS_PER_DAY))
+        neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+        slots = arrived.select("id", neighbours.alias("slot")).distinct()
+        spans = spans.where(on_near_days).join(slots, slots.columns, "semi")
+        revisions = lookup(revisions.where(on_near_days), slots, slots.columns, spread_by="seq")
+        return materialize(spans, "spans"), materialize(current_rows(revisions), "listed")
 
     def result(self) -> DataFrame:
         listed = current_rows(self._listed.read())

@@ -15,7 +15,7 @@ from starledger.operators.latest import latest_per_key
 from starledger.operators.messages import accepted_records
 from starledger.operators.sequences import max_before, scan, with_previous
 from starledger.schemas import KEYED_ROW, RECORD_FIELDS
-from starledger.sources.scratch import cached, materialize
+from starledger.sources.scratch import materialize
 from starledger.sources.tables import MESSAGES, STORED_REPOS
 from starledger.streaming.base import BatchwiseJob
 from starledger.streaming.state import earlier_rows
@@ -46,10 +46,10 @@ class ChangeFeed(BatchwiseJob):
         is_first = not self._rows.has_batches(before=batch_id)
         table = self._initial_rows if is_first else self._rows.read(before=batch_id)
         records = materialize(batch, "records")
-        with cached(latest_per_key(earlier_rows(table, records))) as held:
-            self._events.append(batch_id, change_events(held, records))
-            new_rows = records.unionByName(table) if is_first else records
-            self._rows.append(batch_id, latest_per_key(new_rows))
+        held = materialize(latest_per_key(earlier_rows(table, records)), "held")
+        self._events.append(batch_id, change_events(held, records))
+        new_rows = records.unionByName(table) if is_first else records
+        self._rows.append(batch_id, latest_per_key(new_rows))
 
     def result(self) -> DataFrame:
         return self._events.read()
@@ -100,10 +100,10 @@ class MilestoneAlerts(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._highs.read(before=batch_id)
         counts = materialize(batch, "star-counts")
-        with cached(_highs(earlier_rows(earlier, counts))) as held:
-            lined_up = counts.unionByName(held, allowMissingColumns=True)
-            self._alerts.append(batch_id, milestone_crossings(lined_up, self._milestones))
-            self._highs.append(batch_id, _highs(counts))
+        held = materialize(_highs(earlier_rows(earlier, counts)), "held")
+        lined_up = counts.unionByName(held, allowMissingColumns=True)
+        self._alerts.append(batch_id, milestone_crossings(lined_up, self._milestones))
+        self._highs.append(batch_id, _highs(counts))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -10,7 +10,7 @@ from starledger.jobs import job
 from starledger.operators.messages import decode
 from starledger.operators.sequences import max_before, scan
 from starledger.schemas import MESSAGE, as_ddl
-from starledger.sources.scratch import cached
+from starledger.sources.scratch import materialize
 from starledger.sources.tables import MESSAGES
 from starledger.streaming.base import BatchwiseJob
 from starledger.streaming.state import OUT_OF_ORDER, clustered_by_day, unseen
@@ -74,14 +74,14 @@ class LatenessRouter(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last_seq, newest_micros = self._front.read(before=batch_id).first() or (None, None)
         newest = F.timestamp_micros(F.lit(newest_micros).cast("long"))
-        with cached(batch):
-            seq = F.when(F.min("seq") <= last_seq, F.raise_error(OUT_OF_ORDER))
-            front = batch.agg(
-                seq.otherwise(F.greatest(F.max("seq"), F.lit(last_seq))).alias("seq"),
-                F.unix_micros(F.greatest(F.max("sent_at"), newest)).alias("newest_micros"),
-            )
-            self._front.replace(batch_id, front)
-            self._routed.append(batch_id, self._route(batch, newest))
+        messages = materialize(batch, "messages")
+        seq = F.when(F.min("seq") <= last_seq, F.raise_error(OUT_OF_ORDER))
+        front = messages.agg(
+            seq.otherwise(F.greatest(F.max("seq"), F.lit(last_seq))).alias("seq"),
+            F.unix_micros(F.greatest(F.max("sent_at"), newest)).alias("newest_micros"),
+        )
+        self._front.replace(batch_id, front)
+        self._routed.append(batch_id, self._route(messages, newest))
 
     def _route(self, batch: DataFrame, newest_before_batch: Column) -> DataFrame:
         is_late = micros_between("sent_at", "newest_before") > self._tolerance_micros

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.times import MICROS_PER_SECOND, time_slot, utc_date
 from starledger.jobs import job
-from starledger.sources.scratch import cached
+from starledger.sources.scratch import materialize
 from starledger.sources.tables import SIGHTINGS
 from starledger.streaming.base import BatchwiseJob
 from starledger.streaming.state import (
@@ -40,11 +40,11 @@ class PollSessions(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         distinct = batch.dropDuplicates(["day", "seq"])
-        with cached(unseen(distinct, ["seq"], self._seen, batch_id)) as new:
-            nearby = self._sessions_near(new, batch_id)
-            pieces = session_pieces(new, self._gap_seconds).unionByName(nearby)
-            self._sessions.append(batch_id, revision(nearby, join_up(pieces, self._gap_seconds)))
-            self._seen.append(batch_id, clustered_by_day(new.select("day", "seq")))
+        new = materialize(unseen(distinct, ["seq"], self._seen, batch_id), "sightings")
+        nearby = self._sessions_near(new, batch_id)
+        pieces = session_pieces(new, self._gap_seconds).unionByName(nearby)
+        self._sessions.append(batch_id, revision(nearby, join_up(pieces, self._gap_seconds)))
+        self._seen.append(batch_id, clustered_by_day(new.select("day", "seq")))
 
     def _sessions_near(self, sightings: DataFrame, batch_id: int) -> DataFrame:
         """The stored sessions of the same repositories within reach of the sightings' time span."""
