@@ -124,19 +124,19 @@ def _over_other_stretches(
     return summaries.select("_stretch", F.struct(*outside).alias("_outside"))
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Running:
-    # The struct keeps "the neighbour's value is null" apart from "there is no neighbour here".
+    def over(column: Column, window: WindowSpec) -> Column:
+        # The struct keeps "the neighbour's value is null" apart from "there is no neighbour here".
+        has_neighbour = shift(F.lit(True)).over(window)
+        return F.when(has_neighbour, F.struct(shift(column).over(window).alias("value")))
+
     return Running(
-        F.struct(_column(value).alias("value")),
-        over=lambda column, window: shift(column).over(window),
+        F.col(value) if isinstance(value, str) else value,
+        over=over,
         sum_up=lambda column: at_edge(column, "_position"),
         combine=lambda inside, outside: F.coalesce(inside, outside)["value"],
     )

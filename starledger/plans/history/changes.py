@@ -69,17 +69,17 @@ def versions(sightings: DataFrame) -> DataFrame:
     """
     usable = sightings.where(has_usable_language())
     usable = usable.select("id", "seq", "polled_at", *VERSIONED_FIELDS).distinct()
-    content = F.struct(*VERSIONED_FIELDS)
+    packed = usable.select("id", "seq", "polled_at", F.struct(*VERSIONED_FIELDS).alias("content"))
     numbered = scan(
-        materialize(usable, "sightings"),
+        materialize(packed, "sightings"),
         ["id"],
         ["seq"],
-        before=previous(content),
+        before=previous("content"),
         number=sum_before(F.lit(1)),
         next_seq=following("seq"),
     )
     edges = (
-        numbered.withColumn("opens", ~F.col("before").eqNullSafe(content))
+        numbered.withColumn("opens", ~F.col("before").eqNullSafe(F.col("content")))
         .where(F.col("opens") | F.col("next_seq").isNull())
         .drop("before", "next_seq")
     )
@@ -96,7 +96,7 @@ def versions(sightings: DataFrame) -> DataFrame:
     return linked.where("opens").select(
         "id",
         (F.col("earlier_versions") + 1).alias("version"),
-        *VERSIONED_FIELDS,
+        "content.*",
         F.col("seq").alias("from_seq"),
         F.when(F.col("after.opens"), F.col("after.seq")).alias("to_seq"),
         F.col("polled_at").alias("opened_at"),

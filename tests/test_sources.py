@@ -64,14 +64,15 @@ class TestKeyedTable:
         versions = spark.read.parquet(*table.read().inputFiles())
         assert stars(reader) == [(1, 1)]
         assert stars(table.read()) == stars(versions) == [(1, 2)]
-        assert len(list(tmp_path.glob("table/*"))) == 2
+        assert len(list(tmp_path.glob("table/generation-*"))) == 2
 
     def test_a_grown_table_gets_more_buckets(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr("starledger.sources.keyed_table.BUCKET_BYTES", 200)
         table = working_table(spark, tmp_path).create(writes(spark, (1, 1, 10), (2, 1, 20)))
         table.compact()
         table.upsert(writes(spark, (2, 2, 21)))
-        before, after = (int(path.name.split("-")[3]) for path in sorted(tmp_path.glob("table/*")))
+        generations = sorted(tmp_path.glob("table/generation-*"))
+        before, after = (int(path.name.split("-")[3]) for path in generations)
         assert before < after
         assert stars(table.read()) == [(1, 10), (2, 21)]
 
