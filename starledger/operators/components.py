@@ -46,6 +46,17 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     return components
 
 
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes 0 to `nodes` - 1, the least one that the links `ends` (2 x n) lead to."""
+    # Union-find on arrays: hang each link's greater root under its lesser, then flatten.
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _without_loops(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("other")).distinct()
 
@@ -85,12 +96,7 @@ def _shorten_chains(links: DataFrame, pass_number: int) -> DataFrame:
             # Number the nodes by priority, so that a component's least number is its first node.
             by_priority = np.argsort(np.concatenate(priorities)[seen_at])
             nodes, ends = ids[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-            # Union-find on arrays: hang each link's greater root under its lesser, then flatten.
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = least_connected(ends, len(nodes))
             is_leaf = nodes != nodes[root]
             yield pa.record_batch({"node": nodes[is_leaf], "other": nodes[root][is_leaf]})
 

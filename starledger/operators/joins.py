@@ -18,7 +18,7 @@ def lookup(
     how: str = "inner",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` with `table`, which has one row per key; `how` is "inner" or "left".
+    """Join `rows` with `table`, which has few rows per key; `how` is "inner" or "left".
 
     A table within the broadcast threshold is broadcast. Otherwise each side is shuffled once: the
     rows of a hot key are salted with a hash of their `spread_by` column, and only that key's table

@@ -38,9 +38,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the master is `local` or `local[n]`, so that all tasks see the same disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def write_width(spark: SparkSession) -> int:
     """The number of tasks for a write of unknown size. One machine needs no more than its cores."""
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if runs_in_one_process(spark):
         return min(shuffle_width(spark), context.defaultParallelism)
     return max(shuffle_width(spark), context.defaultParallelism)

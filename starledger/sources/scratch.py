@@ -1,5 +1,6 @@
 """Scratch space in the cluster's shared checkpoint folder, and intermediate results kept there."""
 
+import functools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.session import runs_in_one_process
 from starledger.sources.files import OwnFolders, unique_suffix
 from starledger.sources.outputs import write_table
 
@@ -15,14 +17,17 @@ _scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@functools.cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='starledger-')}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -45,6 +50,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, folder)
 
 
+def materialize_and_release(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, and let executors delete the shuffle files that led to the table.
+
+    Spark keeps those until the JVM next collects its garbage, which can take half an hour. A job
+    with several large shuffles in a row would need disk for all of them at once.
+    """
+    table = materialize(rows, label)
+    rows.sparkSession._jvm.System.gc()
+    return table
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Compute `rows` into a scratch table that is removed when the block ends."""
+    folders = OwnFolders(rows.sparkSession, _application_folder(rows.sparkSession))
+    try:
+        yield write_table(rows, folders.new(label))
+    finally:
+        folders.remove_all_but(set())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that `materialize` makes within a block when the block ends."""

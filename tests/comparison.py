@@ -7,21 +7,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starledger.jobs import Job
 from starledger.expected_sql import expected_sql
-from starledger.sources.tables import CATALOG, MESSAGES, SAVED_SEARCHES, SIGHTINGS, STORED_REPOS
-
-INPUT_TABLES = (CATALOG, SIGHTINGS, MESSAGES, STORED_REPOS, SAVED_SEARCHES)
+from starledger.jobs import Job
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the input tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            path = Path(table.path(data_dir))
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(table.name)
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
