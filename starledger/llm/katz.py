@@ -35,7 +35,7 @@ from starledger.llm.count_tables import (
 )
 from starledger.llm.parcels import PARCELS, pack, shard_count
 from starledger.llm.texts import ids_and_texts
-from starledger.llm.words import Words, text_blocks
+from starledger.llm.words import Words, text_blocks, word_hashes
 from starledger.sources.scratch import materialize_and_release, temporary_table
 
 # Counts over this are reliable and are not discounted.
@@ -141,9 +141,10 @@ def _word_blocks(docs: DataFrame, learns: Column) -> DataFrame:
         for block in text_blocks(batches, _BLOCK_BYTES):
             words = Words.of(block["text"])
             lengths, learning = np.diff(words.bounds), np.asarray(block["learns"])
+            columns = [lengths, learning, words.codes, word_hashes(words.vocabulary)]
             yield pa.record_batch(
                 {
-                    "payload": [pack([lengths, learning, words.codes, words.vocabulary_hashes()])],
+                    "payload": [pack(columns)],
                     "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
                     "tokens": [(lengths + 1).sum()],
                     "train_tokens": [(lengths + 1)[learning].sum()],

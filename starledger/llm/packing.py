@@ -174,7 +174,7 @@ def _cut(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, ENCODING_BLOCK_BYTES):
-            encoded = zip(block["doc_id"].to_pylist(), encoder.encode(block["text"].to_pylist()))
+            encoded = zip(block["doc_id"].to_pylist(), encoder.encode(block["text"]))
             rows = [piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids)]
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 

@@ -134,7 +134,7 @@ def _write_shard(
     doc_ids, lengths = [], []
     with store.open_output_stream(f"{path}/{name}.ids") as file:
         for block in blocks:
-            encoded = encoder.encode(block["text"].to_pylist())
+            encoded = encoder.encode(block["text"])
             file.write(b"".join(encoded))
             doc_ids += block["doc_id"].to_pylist()
             lengths += [len(ids) // encoder.id_bytes for ids in encoded]

@@ -7,29 +7,36 @@ Python worker remembers the ids of the words that it has seen.
 
 import itertools
 import os
-import re
 import string
 import zlib
-from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starledger.llm.arrays import bounds_of
+from starledger.llm.words import word_hashes
 
-# A worker forgets its words when it holds this many, which take about 250 MB.
-MAX_REMEMBERED_WORDS = 1_500_000
+# A worker forgets its words when they and their ids take this much.
+MAX_REMEMBERED_BYTES = 64 << 20
 # Texts should be handed to `Encoder.encode` in blocks of about this size.
-ENCODING_BLOCK_BYTES = 1 << 18
+ENCODING_BLOCK_BYTES = 3 << 20
 
 _WORDS_PER_CALL = 200
-_WORD_START = re.compile(r" (?=\S)")
-# Letters that stay single letters under any normalisation or change of case.
-_PLAIN_LETTERS = frozenset(string.ascii_letters)
-_PROBE = [" It's  3.14,\n\n  naïve\t \u0301x (日本語) ΟΔΟΣ! we'll stop... 😀 \x1c end ", "", "a b."]
+_SPACE = ord(" ")
+_BYTES = np.arange(256)
+# The UTF-8 of all white space beyond ASCII begins with one of these four bytes.
+_STARTS_VISIBLE = (_BYTES > _SPACE) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(_BYTES, list(b".,;:!?#$%&*)"))
+_PROBE = [
+    " It's  3.14,\n\n  naïve\t \u0301x (日本語) ΟΔΟΣ! we'll stop... 😀 \x1c end ",
+    "",
+    "a b. One of the, i.e. www.a.com; f(x) C# R&D: a*b a% a$ why?",
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,65 +56,102 @@ class Encoder:
     """Turns texts into little-endian unsigned ids of `id_bytes` bytes, followed by `end_id`.
 
     The file is read where the job starts, and tasks get it as a broadcast. No special tokens are
-    added, and the spelling of one inside a text is ordinary text.
+    added, and the spelling of one inside a text is ordinary text. A tokenizer that encodes some
+    awkward probe texts differently word by word is given whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         tokenizer = load_tokenizer(path)
         self.id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
         self._end = end_id.to_bytes(self.id_bytes, "little")
-        self.by_word = self._word_by_word(tokenizer, {}, _PROBE) == self._whole(tokenizer, _PROBE)
+        memory = _WordMemory(tokenizer, self.id_bytes)
+        self.by_word = memory.by_word(pa.array(_PROBE)) == memory.whole(_PROBE)
         # A worker keeps a broadcast between tasks, and with it the words that it has remembered.
-        self._state = spark.sparkContext.broadcast((tokenizer, {}))
+        self._state = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        tokenizer, known = self._state.value
+        state = self._state.value
+        if "memory" not in state:
+            state["memory"] = _WordMemory(state["tokenizer"], self.id_bytes)
+        memory = state["memory"]
+        encoded = memory.by_word(texts) if self.by_word else memory.whole(texts.to_pylist())
+        return [ids + self._end for ids in encoded]
+
+
+class _WordMemory:
+    """The words seen so far with their ids, found by sorted hashes and then compared in full."""
+
+    def __init__(self, tokenizer: Tokenizer, id_bytes: int):
         tokenizer.encode_special_tokens = True
-        if not self.by_word:
-            return [ids + self._end for ids in self._whole(tokenizer, texts)]
-        if len(known) > MAX_REMEMBERED_WORDS:
-            known.clear()
-        return [ids + self._end for ids in self._word_by_word(tokenizer, known, texts)]
-
-    def _as_bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.id_bytes}").tobytes()
-
-    def _whole(self, tokenizer: Tokenizer, texts: Collection[str]) -> list[bytes]:
-        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [self._as_bytes(encoding.ids) for encoding in encodings]
-
-    def _word_by_word(
-        self, tokenizer: Tokenizer, known: dict[str, bytes], texts: list[str]
-    ) -> list[bytes]:
-        """`known` holds the ids that a word has after a space."""
-        split = [_WORD_START.split(text) for text in texts]
-        openings = self._whole(tokenizer, [words.pop(0) for words in split])
-        self._learn(tokenizer, known, set().union(*split).difference(known))
-        return [
-            opening + b"".join(map(known.__getitem__, words))
-            for opening, words in zip(openings, split)
-        ]
-
-    def _learn(self, tokenizer: Tokenizer, known: dict[str, bytes], words: set[str]) -> None:
-        """Add `words` to `known`. Punctuation after a letter is encoded apart from its word."""
-        stems = {
-            word: stem
-            for word in words
-            if (stem := word.rstrip(string.punctuation)) != word and stem[-1:] in _PLAIN_LETTERS
-        }
-        plain = words.difference(stems).union(stems.values()).difference(known)
-        for batch in itertools.batched(plain, _WORDS_PER_CALL):
-            encoding = tokenizer.encode(" ".join(("", *batch)), add_special_tokens=False)
+        self._tokenizer = tokenizer
+        self._id_type = np.dtype(f"<u{id_bytes}")
+        self._forget()
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return [np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings]
+
+    def by_word(self, texts: pa.Array) -> list[bytes]:
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        words, bounds = _cut_into_words(texts)
+        coded = words.dictionary_encode()
+        places = self._places(coded.dictionary)
+        ids = self._ids.take(places).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"").to_pylist()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._by_hash = word_hashes(self._words), np.zeros(1, np.int32)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is remembered, once the new ones have been added."""
+        hashes = word_hashes(words)
+        order = np.argsort(hashes)
+        ranks = np.searchsorted(self._hashes, hashes[order])
+        places = np.empty(len(words), np.int32)
+        places[order] = self._by_hash.take(ranks, mode="clip")
+        is_new = np.asarray(pc.not_equal(self._words.take(places), words))[order]
+        new = order[is_new]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, ranks[is_new], hashes[new])
+        self._by_hash = np.insert(self._by_hash, ranks[is_new], places[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new).to_pylist())])
+        return places
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Words that follow a space are strung together, which saves a call for each."""
+        spaced = (word for word in words if word[0] == " " and word[1:2].strip())
+        found = {}
+        for batch in itertools.batched(spaced, _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode("".join(batch), add_special_tokens=False)
             token_ends = [end for _, end in encoding.offsets]
-            word_bounds = bounds_of([len(word) + 1 for word in batch])
-            cuts = (np.searchsorted(token_ends, word_bounds, "right") * self.id_bytes).tolist()
-            ids = self._as_bytes(encoding.ids)
-            known.update(zip(batch, [ids[start:end] for start, end in itertools.pairwise(cuts)]))
-        marks = {word[len(stem) :] for word, stem in stems.items()}
-        mark_ids = dict(zip(marks, self._whole(tokenizer, marks)))
-        for word, stem in stems.items():
-            known[word] = known[stem] + mark_ids[word[len(stem) :]]
+            cuts = np.searchsorted(token_ends, bounds_of(list(map(len, batch))), "right")
+            spans = itertools.pairwise((cuts * self._id_type.itemsize).tolist())
+            ids = np.array(encoding.ids, self._id_type).tobytes()
+            found.update(zip(batch, [ids[start:end] for start, end in spans]))
+        rest = [word for word in words if word not in found]
+        found.update(zip(rest, self.whole(rest)))
+        return pa.array([found[word] for word in words], pa.binary())
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space that leads a word, and before punctuation after an ASCII letter."""
+    contents = texts.cast(pa.large_binary()).to_pylist()
+    starts = bounds_of(list(map(len, contents)))
+    data = np.frombuffer(b"".join([*contents, b"\0"]), np.uint8)
+    is_cut = np.zeros(len(data), bool)
+    spaces, marks = np.flatnonzero(data == _SPACE), np.flatnonzero(_IS_MARK[data])
+    is_cut[spaces] = _STARTS_VISIBLE[data[spaces + 1]]
+    is_cut[marks] = _IS_LETTER[data[marks - 1]]
+    # A space at the end of a text does not lead the first word of the next.
+    is_cut[starts - 1] = False
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, starts).astype(np.int32)
 
 
 def ids_crc32(ids: Column | str, id_bytes: int) -> Column:

@@ -43,14 +43,15 @@ class Words:
         bounds = offsets - np.searchsorted(np.flatnonzero(codes < 0), offsets)
         return cls(words.dictionary, codes[codes >= 0], bounds)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word of each text."""
-        return self.vocabulary_hashes()[self.codes]
+        return word_hashes(self.vocabulary)[self.codes]
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def ngram_hashes(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

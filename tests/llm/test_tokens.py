@@ -6,12 +6,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
+from starledger.llm import tokenizing
 from starledger.llm.packing import assemble_sequences, pack_documents, plan_slots
 from starledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, packed_pieces, token_file_index
 from starledger.llm.token_files import open_shard, read_token_files, write_token_files
@@ -34,21 +36,25 @@ def unpacked(ids: bytes) -> list[int]:
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
-def test_remembered_words_give_the_ids_of_the_whole_text(spark, name):
+def test_remembered_words_give_the_ids_of_the_whole_text(spark, monkeypatch, name):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 100_000)
     encoder = Encoder(spark, tokenizer_file(name), end_id=2)
     assert encoder.by_word
     texts = []
     settings(max_examples=500)(given(TEXTS)(lambda text: texts.append(text)))()
     rng = random.Random(0)
     texts += ["".join(rng.choices(AWKWARD, k=25)) for _ in range(5_000)]
-    assert list(map(unpacked, encoder.encode(texts))) == plain_ids(name, texts, 2)
+    blocks = (encoder.encode(pa.array(block)) for block in itertools.batched(texts, 300))
+    assert [unpacked(ids) for block in blocks for ids in block] == plain_ids(name, texts, 2)
+    assert encoder.encode(pa.array(["", ""])) == [b"\2\0"] * 2
 
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts_and_wide_ids(spark, tmp_path):
     vocabulary = {"a": 0, " ": 1, "b": 2, "a ": 3, "a b": 4}
     Tokenizer(models.BPE(vocabulary, [("a", " "), ("a ", "b")])).save(str(tmp_path / "t.json"))
     encoder = Encoder(spark, str(tmp_path / "t.json"), end_id=70_000)
-    assert np.frombuffer(encoder.encode(["a b b"])[0], "<u4").tolist() == [4, 1, 2, 70_000]
+    (ids,) = encoder.encode(pa.array(["a b b"]))
+    assert np.frombuffer(ids, "<u4").tolist() == [4, 1, 2, 70_000]
 
 
 def test_token_files_read_back_in_order_across_shards(spark, tmp_path):
