@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import as_lists, bounds_of, ranges
-from starledger.llm.texts import ids_and_texts, text_hash, text_or_empty, without_documents
+from starledger.llm.screening import screen, without_documents
+from starledger.llm.texts import ids_and_texts, text_hash, text_or_empty
 from starledger.llm.words import Words, ngram_hashes, text_blocks
 from starledger.operators.joins import lookup
 from starledger.sources.scratch import materialize
@@ -188,7 +189,7 @@ def _screened_ngrams(rows: DataFrame, seeds: DataFrame, seed_words: int) -> Data
     bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = _plain_words(block["text"])
             ngrams, bounds = ngram_hashes(words.hashes(), words.bounds, seed_words)
@@ -199,7 +200,7 @@ def _screened_ngrams(rows: DataFrame, seeds: DataFrame, seed_words: int) -> Data
             hits = hits.append_column("seed", pa.array(ngrams[found]))
             yield hits.append_column("position", pa.array(found - bounds[owners]))
 
-    return rows.mapInArrow(screen, "doc_id long, text_hash long, seed long, position long")
+    return rows.mapInArrow(find, "doc_id long, text_hash long, seed long, position long")
 
 
 def _seeded_places(hits: DataFrame) -> DataFrame:
@@ -233,7 +234,8 @@ def _cut_passages(rows: DataFrame, places: DataFrame) -> DataFrame:
             columns = [*keys, item, start, as_lists(hashes, bounds_of(lengths))]
             yield pa.record_batch(columns, [*_DOCUMENT, "item", "start", "passage"])
 
-    seeded = rows.withColumn("document", F.struct(*_DOCUMENT)).join(places, "document")
+    likely, _ = screen(rows, places.select("document.doc_id"), ["doc_id"])
+    seeded = likely.withColumn("document", F.struct(*_DOCUMENT)).join(places, "document")
     schema = "doc_id long, text_hash long, item long, start long, passage array<long>"
     return seeded.drop("document").mapInArrow(cut, schema)
 

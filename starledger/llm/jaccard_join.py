@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from starledger.llm.arrays import as_lists, row_hashes, starts_run
 from starledger.llm.parcels import PARCELS, deal, gather, shard_count
 from starledger.llm.partenum import Similarity
+from starledger.llm.screening import screen
 from starledger.llm.texts import ids_and_texts
 from starledger.llm.tiles import compare_cells
 from starledger.llm.words import text_blocks
@@ -79,9 +80,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         "doc_id", (F.col("doc_id") == F.col("component_id")).alias("is_repeated_winner")
     )
     affected = materialize(affected, "near-copies")
-    same_id = docs["doc_id"] == affected["doc_id"]
-    repeated = docs.join(affected, same_id & affected["is_repeated_winner"], "semi")
-    return docs.join(affected, same_id, "anti").union(repeated.dropDuplicates(["doc_id"]))
+    likely, clear = screen(docs, affected, ["doc_id"])
+    listed = affected.select(F.struct("*").alias("entry"))
+    same_id = likely["doc_id"] == listed["entry"].doc_id
+    repeated = likely.join(listed, same_id & listed["entry"].is_repeated_winner, "semi")
+    unaffected = clear.union(likely.join(listed, same_id, "anti"))
+    return unaffected.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -98,7 +102,9 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     buckets = materialize(lookup(signed, sizes, ["signature"], spread_by="doc_id"), "buckets")
 
     pivots = _pivots(buckets).join(classes.withColumnRenamed("digest", "chosen"), "doc_id")
-    sets = _with_sets(rows.join(materialize(pivots, "pivots"), "doc_id"), similarity)
+    pivots = materialize_and_release(pivots, "pivots")
+    likely, _ = screen(rows, pivots, ["doc_id"])
+    sets = _with_sets(likely.join(pivots, "doc_id"), similarity)
     chosen = sets.where("digest = chosen").select("doc_id", "pivot", "shingles")
     return members, buckets, materialize_and_release(chosen.dropDuplicates(["doc_id"]), "sets")
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from starledger.llm.arrays import bounds_of
 from starledger.llm.hosts import last_labels, totals_by_level, url_host
 from starledger.llm.markup import declared_language, main_text
-from starledger.llm.texts import let, text_hash, text_or_empty, without_documents
+from starledger.llm.screening import without_documents
+from starledger.llm.texts import let, text_hash, text_or_empty
 from starledger.llm.words import text_blocks
 from starledger.operators.joins import lookup
 from starledger.sources.scratch import materialize

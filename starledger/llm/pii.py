@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.llm.screening import screen
 from starledger.llm.spans import find_spans, no_spans, replace_spans
 from starledger.llm.texts import ids_and_texts, let
 from starledger.operators.joins import lookup
@@ -40,8 +41,6 @@ REMOVED = "[REDACTED]"
 
 _IN_TERM = r"\p{L}\p{M}\p{N}"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-# Terms are screened against a broadcast of hash slots, which holds at most this many integers.
-_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -79,9 +78,10 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
         spans = F.concat(entities, _term_spans(F.col("text"), F.col("replacements"), entities))
         return F.array_sort(spans)
 
-    marked = rows.join(materialize(per_row, "risky-rows"), "key", "left").withColumn(
-        "marks", let(_entity_spans(F.col("text"), protection), with_terms)
-    )
+    per_row = materialize(per_row, "risky-rows")
+    likely, clear = screen(rows, per_row, ["key"])
+    joined = likely.join(per_row, "key", "left").unionByName(clear, allowMissingColumns=True)
+    marked = joined.withColumn("marks", let(_entity_spans(F.col("text"), protection), with_terms))
     places = F.transform(
         "marks", lambda span: F.struct(*(span[key].alias(key) for key in ("kind", "start", "end")))
     )
@@ -211,11 +211,9 @@ def _mentions(rows: DataFrame, protection: Protection) -> DataFrame:
 
 def _occurrences(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The distinct pairs of `key` and `term` for the terms in `wanted`, and for a few others."""
-    slot = F.pmod(F.hash("term"), F.lit(_SLOTS)).alias("slot")
     terms = rows.select("key", F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    slots = F.broadcast(wanted.select(slot).distinct())
-    screened = terms.select("*", slot).join(slots, "slot", "semi")
-    return materialize(screened.select("key", "term").distinct(), "occurrences")
+    likely, _ = screen(terms, wanted, ["term"])
+    return materialize(likely.distinct(), "occurrences")
 
 
 def _with_replacements(risky: DataFrame, protection: Protection) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column expressions on texts, and the removal of documents that an operator has rejected."""
+"""Column expressions on texts."""
 
 import string
 from collections.abc import Callable
@@ -36,10 +36,3 @@ def ascii_lower(text: Column) -> Column:
 def text_hash(text: Column | str = "text") -> Column:
     """A hash that tells apart rows whose `doc_id` is equal or null."""
     return F.xxhash64(text_or_empty(text))
-
-
-def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """All columns of the rows whose `doc_id` and `text_hash` are not listed in `rejected`."""
-    listed = rejected.select(F.struct("doc_id", "text_hash").alias("key"))
-    same_id = docs["doc_id"].eqNullSafe(listed["key"].doc_id)
-    return docs.join(listed, same_id & (text_hash(docs["text"]) == listed["key"].text_hash), "anti")
