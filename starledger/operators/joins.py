@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced under a hot key, and that leave unaffected rows where they are."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starledger.operators.skew import balance_sample, hot_keys
 from starledger.session import fits_broadcast
 
+# The bitmap that `screen` broadcasts has at most this many rows of 64 bits.
+_CELLS = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -37,3 +40,20 @@ def lookup(
     salts = F.explode(F.sequence(F.lit(0), pieces - 1))
     copied = table.join(hot, keys, "left").withColumn("_salt", salts)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_pieces")
+
+
+def screen(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose `keys` may be in `listed`, and those whose keys are not.
+
+    A bitmap of hashes decides, so nothing is shuffled. The longer the list, the more rows pass by
+    chance, which costs work in the exact join that has to follow but changes no result.
+    """
+    hashes = listed.select(F.xxhash64(*keys).alias("hash"))
+    bitmap = hashes.groupBy(F.pmod(F.shiftright("hash", 6), F.lit(_CELLS)).alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits")
+    )
+    own = F.xxhash64(*(rows[key].cast(listed.schema[key].dataType) for key in keys))
+    in_cell = F.pmod(F.shiftright(own, 6), F.lit(_CELLS)) == bitmap["cell"]
+    is_set = in_cell & (F.getbit(bitmap["bits"], own.bitwiseAND(63).cast("int")) == 1)
+    small = F.broadcast(bitmap)
+    return rows.join(small, is_set, "semi"), rows.join(small, is_set, "anti")
