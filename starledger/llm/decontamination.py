@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import as_lists, bounds_of, ranges
-from starledger.llm.screening import screen, without_documents
+from starledger.llm.screening import without_documents
 from starledger.llm.texts import ids_and_texts, text_hash, text_or_empty
 from starledger.llm.words import Words, ngram_hashes, text_blocks
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, screen
 from starledger.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1

@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from starledger.llm.arrays import as_lists, row_hashes, starts_run
 from starledger.llm.parcels import PARCELS, deal, gather, shard_count
 from starledger.llm.partenum import Similarity
-from starledger.llm.screening import screen
 from starledger.llm.texts import ids_and_texts
 from starledger.llm.tiles import compare_cells
 from starledger.llm.words import text_blocks
 from starledger.operators.components import connected_components
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, screen
 from starledger.sources.scratch import materialize, materialize_and_release
 
 

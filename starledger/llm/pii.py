@@ -19,10 +19,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.screening import screen
 from starledger.llm.spans import find_spans, no_spans, replace_spans
 from starledger.llm.texts import ids_and_texts, let
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, screen
 from starledger.sources.scratch import materialize
 
 # The identifiers. Quantifiers are possessive and starts are anchored where that changes no match,

@@ -1,31 +1,9 @@
-"""Joining documents with a list of a few of them, without shuffling the texts of all the others."""
-
-from collections.abc import Sequence
+"""Removing rejected documents without shuffling the texts of all the others."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starledger.llm.texts import text_hash
-
-# The broadcast bitmap has at most this many rows of 64 bits, however long the list is.
-_CELLS = 1 << 20
-
-
-def screen(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split `rows` into those whose `keys` may be in `listed`, and those whose keys are not.
-
-    A bitmap of hashes decides, so nothing is shuffled. The longer the list, the more rows pass by
-    chance, which costs work in the exact join that has to follow but changes no result.
-    """
-    hashes = listed.select(F.xxhash64(*keys).alias("hash"))
-    bitmap = hashes.groupBy(F.pmod(F.shiftright("hash", 6), F.lit(_CELLS)).alias("cell")).agg(
-        F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits")
-    )
-    own = F.xxhash64(*(rows[key].cast(listed.schema[key].dataType) for key in keys))
-    in_cell = F.pmod(F.shiftright(own, 6), F.lit(_CELLS)) == bitmap["cell"]
-    is_set = in_cell & (F.getbit(bitmap["bits"], own.bitwiseAND(63).cast("int")) == 1)
-    small = F.broadcast(bitmap)
-    return rows.join(small, is_set, "semi"), rows.join(small, is_set, "anti")
+from starledger.operators.joins import screen
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
