@@ -1,6 +1,6 @@
 """Scoring repositories whose stars seem bought.
 
-There are no labels, so the model learns what is normal. It finds each repository's sharpest burst
+The model needs no labels: it learns what is normal. It finds each repository's sharpest burst
 of stars, and measures it against the bursts of repositories of similar age and size. Honest fame
 also comes in bursts, so an outlier is `suspicious` only with a second sign of purchase: the host
 took the stars back, or nobody forked.
@@ -19,8 +19,10 @@ from starledger.operators.search import search_catalog
 from starledger.sources.scratch import materialize
 from starledger.sources.tables import CATALOG, SIGHTINGS
 
-# It takes this many steps between readings to know a repository's usual pace.
-MIN_STEPS = 4
+# A class of peers needs this many members to count as much as what is known without it.
+PEERS_TO_TRUST = 20
+# A repository's own rate of forks starts from one fork for this many stars.
+STARS_PER_FORK = 20
 # Added to both sides of a ratio, so that a handful of stars or forks proves nothing.
 NOISE = 5.0
 # The least spread assumed among peers, as the logarithm of a ratio of paces.
@@ -36,6 +38,7 @@ def sharpest_bursts(readings: DataFrame) -> DataFrame:
     """Per repository, the step between two readings with the highest pace of new stars.
 
     Gains are measured from the highest count so far, so the rebound from a stale reading is none.
+    `usual_pace` is the median pace of the `other_steps`, and null without any.
     """
     earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
     steps = (
@@ -53,56 +56,52 @@ def sharpest_bursts(readings: DataFrame) -> DataFrame:
         .withColumn("pace", F.col("gain") / F.col("days"))
     )
     step = F.struct("pace", "poll_date", "gain", "stars_before", "forks", "forks_before")
-    return (
-        steps.groupBy("id")
-        .agg(
-            F.count("*").alias("steps"),
-            F.max(step).alias("burst"),
-            F.median("pace").alias("usual_pace"),
-            F.max_by("settled", "poll_date").alias("last_stars"),
-        )
-        .where(F.col("steps") >= MIN_STEPS)
-        .select("id", "burst.*", "usual_pace", "last_stars")
+    summed_up = steps.groupBy("id").agg(
+        F.max(step).alias("burst"),
+        (F.count("*") - 1).cast("int").alias("other_steps"),
+        F.sort_array(F.collect_list("pace")).alias("paces"),
+        F.max_by("settled", "poll_date").alias("last_stars"),
     )
+    middle = F.when(F.col("other_steps") > 0, F.shiftright(F.col("other_steps") - 1, 1))
+    usual_pace = F.get("paces", middle).alias("usual_pace")
+    return summed_up.select("id", "burst.*", "other_steps", usual_pace, "last_stars")
 
 
 def score_inflation(sightings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per repository with enough readings: its sharpest burst, the signs, and a `score`.
+    """One row per sighted repository: its sharpest burst, the signs of purchase, and a `score`.
 
     `burst_deviations` says how unusual the burst is among peers. `lost_share` is the part of it
     that has vanished again, and `fork_shortfall` the part of the forks due for it that never came.
     `score`, from 0 to 1, rises with the first and with the stronger of the two signs.
+
+    The catalogue counts as a reading on the day after the last poll. A repository that still has
+    fewer than two readings is not `assessed`: its score is 0, and its measures are null.
     """
-    known = catalog.select("id", utc_date("created_at").alias("created"), "stargazers_count")
-    bursts = sharpest_bursts(daily_readings(sightings, "forks")).join(known, "id", "left")
-    stars_now = F.coalesce("stargazers_count", "last_stars")
-    lost = F.col("stars_before") + F.col("gain") - stars_now
-    forks_due = F.col("forks_before") / (F.col("stars_before") + 1.0) * F.col("gain")
-    new_forks = F.when(F.col("forks") >= 0, F.col("forks") - F.col("forks_before"))
-    signs = materialize(
-        bursts.select(
-            "id",
-            F.col("poll_date").alias("burst_date"),
-            F.col("gain").alias("burst_stars"),
-            F.log((F.col("pace") + NOISE) / (F.col("usual_pace") + NOISE)).alias("sharpness"),
-            _share(lost, F.col("gain")).alias("lost_share"),
-            _share(forks_due - new_forks, forks_due).alias("fork_shortfall"),
-            _magnitude(F.datediff("poll_date", "created")).alias("age_class"),
-            _magnitude(F.col("stars_before")).alias("size_class"),
-        ),
-        "bursts",
+    last_polls = sightings.groupBy("id").agg(utc_date(F.max("polled_at")).alias("day"))
+    sighted = materialize(last_polls, "sighted")
+    closing = catalog.join(sighted, "id", "semi").select(
+        "id",
+        F.date_add(sighted.agg(F.max("day")).scalar(), 1).alias("poll_date"),
+        F.col("stargazers_count").alias("stars"),
+        F.col("forks_count").alias("forks"),
     )
+    readings = daily_readings(sightings, "forks").unionByName(closing.where(F.col("stars") >= 0))
+    signs = materialize(_signs(sharpest_bursts(readings), catalog), "bursts")
+
     unusualness = 1 / (1 + F.exp(OUTLIER - F.col("burst_deviations")))
     sign = F.greatest("lost_share", "fork_shortfall")
-    return _with_deviations(signs).select(
+    is_assessed = F.col("burst_deviations").isNotNull()
+    is_outlier = F.col("burst_deviations") >= OUTLIER
+    return sighted.join(_with_deviations(signs), "id", "left").select(
         "id",
         "burst_date",
         "burst_stars",
         "burst_deviations",
         "lost_share",
         "fork_shortfall",
-        (unusualness * (1 + 3 * sign) / 4).alias("score"),
-        ((F.col("burst_deviations") >= OUTLIER) & (sign >= CLEAR_SIGN)).alias("suspicious"),
+        F.zeroifnull(unusualness * (1 + 3 * sign) / 4).alias("score"),
+        (is_assessed & is_outlier & (sign >= CLEAR_SIGN)).alias("suspicious"),
+        is_assessed.alias("assessed"),
     )
 
 
@@ -111,17 +110,54 @@ def without_suspects(repos: DataFrame, scores: DataFrame) -> DataFrame:
     return repos.join(scores.where("suspicious"), "id", "anti")
 
 
-def _with_deviations(signs: DataFrame, min_peers: int = 20) -> DataFrame:
-    """Compare each burst's sharpness with its class, or with all bursts if the class is small."""
-    quartiles = F.percentile_approx("sharpness", [0.25, 0.5, 0.75], 1_000)
-    classes = ["age_class", "size_class"]
+def _signs(bursts: DataFrame, catalog: DataFrame) -> DataFrame:
+    known = catalog.select("id", utc_date("created_at").alias("created"), "stargazers_count")
+    lost = F.col("stars_before") + F.col("gain") - F.coalesce("stargazers_count", "last_stars")
+    fork_rate = (F.col("forks_before") + 1.0) / (F.col("stars_before") + float(STARS_PER_FORK))
+    forks_due = fork_rate * F.col("gain")
+    new_forks = F.when(F.col("forks") >= 0, F.col("forks") - F.col("forks_before"))
+    return bursts.join(known, "id", "left").select(
+        *("id", "pace", "usual_pace", "other_steps"),
+        F.col("poll_date").alias("burst_date"),
+        F.col("gain").alias("burst_stars"),
+        _share(lost, F.col("gain")).alias("lost_share"),
+        _share(forks_due - new_forks, forks_due).alias("fork_shortfall"),
+        _magnitude(F.datediff("poll_date", "created")).alias("age_class"),
+        _magnitude(F.col("stars_before")).alias("size_class"),
+    )
+
+
+def _with_deviations(signs: DataFrame) -> DataFrame:
+    """Compare each burst with the repository's usual pace, and that ratio with those of peers."""
+    # The peers' pace counts as one more step, and so matters only where the history is short.
+    steps = F.col("other_steps")
+    usual = (steps * F.zeroifnull("usual_pace") + F.col("middle")) / (steps + 1)
+    sharpness = F.log((F.col("pace") + NOISE) / (usual + NOISE))
+    sharp = _with_peer_quartiles(signs, "usual_pace").withColumn("sharpness", sharpness)
+    compared = _with_peer_quartiles(materialize(sharp, "sharpness"), "sharpness")
+    spread = (F.col("high") - F.col("low")) / _QUARTILE_RANGE_IN_DEVIATIONS
+    deviations = (F.col("sharpness") - F.col("middle")) / F.greatest(spread, F.lit(MIN_SPREAD))
+    return compared.withColumn("burst_deviations", deviations)
+
+
+def _with_peer_quartiles(rows: DataFrame, measure: str) -> DataFrame:
+    """Set `low`, `middle` and `high`: a class leans on all rows, and those on 0, by their sizes."""
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 1_000).alias("quartiles")
+    trust = (F.count(measure) / (F.count(measure) + PEERS_TO_TRUST)).alias("trust")
+    norm, classes = F.struct(quartiles, trust), ["age_class", "size_class"]
     # Classes are orders of magnitude, so there are a few hundred at the very most.
-    norms = signs.groupBy(*classes).agg(F.when(F.count("*") >= min_peers, quartiles).alias("norm"))
-    norm = F.coalesce("norm", signs.agg(quartiles).scalar())
-    low, middle, high = (F.col("norm")[index] for index in range(3))
-    spread = F.greatest((high - low) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(MIN_SPREAD))
-    compared = signs.join(F.broadcast(norms), classes).withColumn("norm", norm)
-    return compared.withColumn("burst_deviations", (F.col("sharpness") - middle) / spread)
+    norms = F.broadcast(rows.groupBy(*classes).agg(norm.alias("peers")))
+    compared = rows.join(norms, classes).withColumn("everyone", rows.agg(norm).scalar())
+
+    def blend(index: int) -> Column:
+        value = F.lit(0.0)
+        for level in (F.col("everyone"), F.col("peers")):
+            own = F.zeroifnull(level["quartiles"][index])
+            value = level["trust"] * own + (1 - level["trust"]) * value
+        return value
+
+    blended = {name: blend(index) for index, name in enumerate(("low", "middle", "high"))}
+    return compared.withColumns(blended).drop("everyone", "peers")
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -144,7 +180,12 @@ def detect_inflated_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 def vetted_trending_repos(
     spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY
 ) -> DataFrame:
-    """List the ten most-starred new repositories, leaving out those whose stars seem bought."""
+    """List the ten most-starred new repositories, leaving out those whose stars seem bought.
+
+    `assessed` is false for a listed repository that has too few readings to tell.
+    """
     catalog = CATALOG.read(spark, data_dir)
-    scores = score_inflation(SIGHTINGS.read(spark, data_dir), catalog)
-    return search_catalog(without_suspects(catalog, scores), as_of)
+    scores = materialize(score_inflation(SIGHTINGS.read(spark, data_dir), catalog), "scores")
+    listed = search_catalog(without_suspects(catalog, scores), as_of)
+    marked = listed.join(scores.select("id", "assessed"), "id", "left")
+    return marked.fillna({"assessed": False}).orderBy("place")

@@ -1,26 +1,23 @@
-"""Guessing a repository's language from its name, description and topics, with naive Bayes."""
+"""Guessing a repository's language from its name, description and topics, with naive Bayes.
+
+The model is a table with a row for every term of the training rows, and is applied by a join.
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.records import has_usable_language, owner, short_name
 from starledger.jobs import job
 from starledger.models.evaluation import report_quality
+from starledger.operators.joins import lookup
 from starledger.sources.outputs import write_table
 from starledger.sources.scratch import materialize, scratch_folder, scratch_scope
-from starledger.sources.tables import CATALOG, dealt_out, empty_table
+from starledger.sources.tables import CATALOG
 
-# The model has one weight per language and term and travels to every task. The vocabulary is
-# sized to keep it at 32 MB, however large the catalogue is.
-MAX_WEIGHTS = 4_000_000
+# Added to the count of every term in every language.
+SMOOTHING = 0.3
 HOLD_OUT_EVERY = 5
 
-_GUESS = "id BIGINT, held_out BOOLEAN, predicted_language STRING, confidence DOUBLE"
-
 
 def terms() -> Column:
     """The distinct words of an entry, its owner, and its name's ending, as in `-rs` or `4j`."""
@@ -30,41 +27,59 @@ def terms() -> Column:
         F.concat(F.lit("ending:"), F.right("full_name", F.lit(2))),
     )
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_union(words, marks).alias("terms")
-
-
-def train_guesser(labelled: DataFrame) -> PipelineModel:
-    """Fit a model that turns `terms` into `predicted_language` and `probability`."""
-    with scratch_scope(labelled.sparkSession):
-        examples = materialize(labelled.select("language", terms()), "terms")
-        labels = StringIndexer(inputCol="language", outputCol="label").fit(examples)
-        languages = labels.labelsArray[0]
-        vocabulary = CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            vocabSize=max(1, MAX_WEIGHTS // len(languages)),
-            # A term that occurs once says nothing, unless there is hardly anything else.
-            minDF=2 if examples.count() > 1_000 else 1,
-        ).fit(examples)
-        bayes = NaiveBayes(smoothing=0.7).fit(vocabulary.transform(labels.transform(examples)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_language", labels=languages)
-    return PipelineModel([vocabulary, bayes, names])
+    return F.array_union(words, marks)
+
+
+def train_guesser(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row per term and a row per language, which hold logarithms of probabilities.
+
+    A language has its `prior`, and the `floor` for a term that it has never had. A term has
+    `lifts`: its `weight` above the floor in each language that has had it.
+    """
+    occurrences = labelled.select("language", F.explode(terms()).alias("term"))
+    counts = materialize(occurrences.groupBy("term", "language").count(), "term-counts")
+    lift = F.struct("language", F.log1p(F.col("count") / SMOOTHING).alias("weight"))
+    by_term = materialize(counts.groupBy("term").agg(F.collect_list(lift).alias("lifts")), "lifts")
+
+    totals = counts.groupBy("language").agg(F.sum("count").alias("terms"))
+    floor = F.log(SMOOTHING / (F.col("terms") + SMOOTHING * by_term.count()))
+    sizes = labelled.groupBy("language").count().join(totals, "language")
+    return by_term, sizes.select("language", F.log("count").alias("prior"), floor.alias("floor"))
 
 
 def guess_languages(catalog: DataFrame) -> DataFrame:
     """Guesses for the entries without a usable language, and for a held-out part of the others.
 
-    Every entry is either learned from or guessed for; ids divisible by five are held out.
+    Every entry is either learned from or guessed for; ids divisible by five are held out. Terms
+    that no training row has are ignored, and ties go to the earlier language.
     """
     held_out = has_usable_language() & (F.col("id") % HOLD_OUT_EVERY == 0)
     is_training = has_usable_language() & ~held_out
-    training = catalog.where(is_training)
-    if training.isEmpty():
-        return empty_table(catalog.sparkSession, _GUESS)
-    unknown = catalog.where(~is_training).select("id", held_out.alias("held_out"), terms())
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    guesses = train_guesser(training).transform(unknown)
-    return guesses.select("id", "held_out", "predicted_language", confidence)
+    by_term, by_language = train_guesser(catalog.where(is_training))
+    unknown = catalog.where(~is_training).select(
+        "id", held_out.alias("held_out"), F.explode(terms()).alias("term")
+    )
+    weighed = lookup(unknown, by_term, ["term"], spread_by="id", how="left")
+    entries = weighed.groupBy("id", "held_out").agg(F.collect_list("lifts").alias("lifts"))
+
+    def without_lifts(language: Column) -> Column:
+        weight = language["prior"] + F.size("lifts") * language["floor"]
+        return F.struct(language["language"].alias("language"), weight.alias("weight"))
+
+    weights = F.concat(F.transform("languages", without_lifts), F.flatten("lifts"))
+    # Rounding keeps the order of a sum from deciding a tie.
+    cost = F.round(-F.sum("weight"), 9).alias("cost")
+    ranked = (
+        entries.withColumn("languages", by_language.agg(F.collect_list(F.struct("*"))).scalar())
+        .select("id", "held_out", F.inline(weights))
+        .groupBy("id", "held_out", "language")
+        .agg(cost)
+        .groupBy("id", "held_out")
+        .agg(F.min(F.struct("cost", "language")).alias("best"), F.collect_list("cost").alias("all"))
+    )
+    odds = F.aggregate("all", F.lit(0.0), lambda total, own: total + F.exp(ranked.best.cost - own))
+    guess = F.col("best.language").alias("predicted_language")
+    return ranked.select("id", "held_out", guess, (1 / odds).alias("confidence"))
 
 
 def guess_accuracy(guesses: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -81,6 +96,7 @@ def predict_missing_language(
     """Guess the language of repositories that lack one, and report the held-out accuracy."""
     folder = folder or scratch_folder(spark, "language-guesses")
     catalog = CATALOG.read(spark, data_dir)
-    guesses = write_table(guess_languages(dealt_out(catalog, "id")), f"{folder}/predictions")
+    with scratch_scope(spark):
+        guesses = write_table(guess_languages(catalog), f"{folder}/predictions")
     report_quality(guess_accuracy(guesses, catalog), folder)
     return guesses

@@ -77,6 +77,18 @@ class TestLanguageGuess:
         guesses = language_guess.guess_languages(frame(spark, entries, CATALOG_ENTRY))
         assert [tuple(row) for row in guesses.collect()] == [(2, False, "", 1.0)]
 
+    def test_a_term_seen_once_decides_among_many_terms_and_languages(self, foreign_spark):
+        def entry(id, language, description):
+            return catalog_entry(id, full_name="a/b", language=language, description=description)
+
+        entries = [
+            entry(5 * number + 1, f"L{number}", " ".join(f"w{number}x{word}" for word in range(20)))
+            for number in range(1_000)
+        ]
+        catalog = frame(foreign_spark, [*entries, entry(2, None, "w777x19 new")], CATALOG_ENTRY)
+        (guess,) = language_guess.guess_languages(catalog).collect()
+        assert guess.predicted_language == "L777"
+
 
 class TestWeekAhead:
     def test_the_forecast_beats_no_change(self, spark, large_sample_data, tmp_path):
@@ -181,9 +193,29 @@ class TestInflatedStars:
         scores = inflated_stars.score_inflation(sightings, catalog)
         rows = scores.orderBy(F.desc("score")).collect()
 
-        assert {row.id for row in rows} == (steady | odd).keys() - {brief}
+        assert {row.id for row in rows} == (steady | odd).keys()
         assert {row.id for row in rows if row.suspicious} == {taken_back, unforked}
-        assert rows[2].id == famous and rows[3].score < 0.1
+        assert {rows[2].id, rows[3].id} == {famous, brief} and rows[4].score < 0.1
+
+    def test_short_histories_are_vetted_too(self, spark, tmp_path):
+        bought, bought_after_the_polls, honest, unseen, no_reading = range(5)
+        curves = dict.fromkeys([bought, honest], [50, 51, 52, 50_000])
+        curves |= {bought_after_the_polls: [None] * 3 + [50], no_reading: [-1]}
+        rows = history(spark, curves, lambda id, stars: stars // 10 if id == honest else 0)
+        new = {"created_at": datetime(2024, 1, 1, tzinfo=UTC), "stargazers_count": 50_000}
+        catalog = [catalog_entry(id, forks_count=5_000 * (id == honest), **new) for id in range(5)]
+        sightings = rows.toArrow().to_pylist()
+        data_dir = write_tables(tmp_path, repo_catalog=catalog, repo_sightings=sightings)
+        listed = inflated_stars.vetted_trending_repos(spark, data_dir).select("id", "assessed")
+        assert dict(listed.collect()) == {honest: True, unseen: False, no_reading: False}
+
+    def test_scores_agree_with_the_moderators_verdicts(self, spark, large_sample_data):
+        reviews = spark.read.parquet(f"{large_sample_data}/star_reviews.parquet").dropna()
+        scores = inflated_stars.detect_inflated_stars(spark, large_sample_data)
+        rows = scores.join(reviews, "id").collect()
+        bought, honest = ([row.score for row in rows if row.bought is it] for it in (True, False))
+        ranked_right = np.greater.outer(bought, honest).mean()
+        assert ranked_right > 0.85
 
     def test_a_suspect_gives_its_place_to_the_next(self, spark, tmp_path):
         created_at = datetime(2024, 1, 1, tzinfo=UTC)
