@@ -1,64 +1,49 @@
 """The long-run share of time that a random walker spends at each node of a weighted graph."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import lookup
 from starledger.sources.scratch import materialize
 
-# A graph with at most this many edges takes a few megabytes. Its fixed point is then found with
-# NumPy, which spares the cluster some two hundred tiny jobs.
-SMALL_GRAPH_EDGES = 100_000
+# This many steps make one job, after which the lineage is cut and convergence is tested.
+STEPS_PER_PASS = 6
 
 
-def walk_scores(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    small_graph_edges: int = SMALL_GRAPH_EDGES,
-) -> DataFrame:
+def walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """`node` and `score` for `edges` of `source`, `target` and a positive `weight`.
 
     With probability `damping` the walker follows an edge, chosen by weight. Otherwise, and always
-    at a dead end, it jumps to any node. Since both kinds of jump reach all nodes alike, the scores
-    are the solution of `visits = 1 + damping * inflow(visits)`, scaled to sum to 1. `edges` is read
-    several times, so it should be a table scan or cached.
+    at a dead end, it jumps to any node. Passes of several steps go on until one moves no score by
+    more than `tolerance`. `edges` is read several times, so it should be a table scan.
     """
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    solve = _solve_in_memory if edges.count() <= small_graph_edges else _solve_with_joins
-    return solve(edges, damping, steps)
-
-
-def _solve_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    table = edges.toArrow()
-    ends = pa.concat_arrays([table[end].combine_chunks() for end in ("source", "target")])
-    coded = ends.dictionary_encode()
-    source, target = coded.indices.to_numpy().reshape(2, table.num_rows)
-    weight = table["weight"].to_numpy()
-    chance = damping * weight / np.bincount(source, weight)[source]
-    visits = np.ones(len(coded.dictionary))
-    for _ in range(steps):
-        visits = 1.0 + np.bincount(target, chance * visits[source], minlength=len(visits))
-    scores = pa.table({"node": coded.dictionary, "score": visits / visits.sum()})
-    return edges.sparkSession.createDataFrame(scores)
-
-
-def _solve_with_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")), "totals")
     chance = (damping * F.col("weight") / F.col("total")).alias("chance")
     moves = lookup(edges, totals, ["source"], spread_by="target")
     moves = materialize(moves.select(F.col("source").alias("node"), "target", chance), "moves")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    visits = starts = materialize(nodes.withColumn("visits", F.lit(1.0)), "visits")
-    for _ in range(steps):
-        inflow = lookup(moves, visits, ["node"], spread_by="target").select(
-            F.col("target").alias("node"), (F.col("chance") * F.col("visits")).alias("visits")
-        )
-        summed = inflow.unionByName(starts).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(summed, "visits")
-    total = visits.agg(F.sum("visits")).scalar()
-    return visits.select("node", (F.col("visits") / total).alias("score"))
+
+    ends = edges.unpivot([], ["source", "target"], "end", "node")
+    jump_chance = F.min(F.when(F.col("end") == "source", 1 - damping).otherwise(1.0))
+    nodes = ends.groupBy("node").agg(jump_chance.alias("jump_chance"))
+    state = nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
+    score = F.col("score")
+    while True:
+        state = materialize(state, "scores")
+        total, jumpers, change = state.agg(
+            F.sum(score), F.avg(score * F.col("jump_chance")), F.max(F.abs(score - F.col("before")))
+        ).first()
+        scores = state.select("node", "jump_chance", (score / total).alias("score"))
+        if not total or change <= tolerance:
+            return scores.drop("jump_chance")
+        walked = _walk(scores, moves, arrivals=jumpers / total)
+        state = scores.withColumnRenamed("score", "before").join(walked, "node")
+
+
+def _walk(scores: DataFrame, moves: DataFrame, arrivals: float) -> DataFrame:
+    """Take the steps of one pass, in each of which jumps bring `arrivals` to every node."""
+    jumps = scores.select("node", F.lit(arrivals).alias("score"))
+    for _ in range(STEPS_PER_PASS):
+        # All steps of a pass share one shuffle of the moves.
+        followed = moves.join(scores, "node").select("target", F.col("chance") * F.col("score"))
+        scores = jumps.union(followed).groupBy("node").agg(F.sum("score").alias("score"))
+    return scores

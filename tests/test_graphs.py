@@ -40,13 +40,12 @@ def test_components_of_a_long_chain_a_hub_and_pairs_across_partitions(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 100])
-def test_both_walk_solvers_find_the_stationary_shares(spark, small_graph_edges):
+def test_the_walk_finds_the_stationary_shares_without_broadcasts(foreign_spark):
     weights = Counter({("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 2, ("d", "c"): 5})
     rows = [{"source": s, "target": t, "weight": weight} for (s, t), weight in weights.items()]
-    edges = frame(spark, rows, "source STRING, target STRING, weight BIGINT")
-    scores = dict(walk_scores(edges, 0.2, 1e-6, small_graph_edges).collect())
-    assert scores == pytest.approx(stationary_shares(weights, 0.2), abs=1e-6)
+    edges = frame(foreign_spark, rows, "source STRING, target STRING, weight BIGINT")
+    scores = dict(walk_scores(edges).collect())
+    assert scores == pytest.approx(stationary_shares(weights, 0.85), abs=1e-11)
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
