@@ -1,15 +1,14 @@
 """How repositories change from one sighting to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.records import has_owner, has_usable_language, owner, short_name
 from starledger.jobs import job
 from starledger.operators.latest import latest_per_key
-from starledger.operators.sequences import following, previous, scan, sum_before, with_previous
-from starledger.operators.skew import balance_sample
+from starledger.operators.sequences import with_previous
+from starledger.operators.skew import Stretches, balance_sample
 from starledger.schemas import RECORD_FIELDS
-from starledger.session import fits_broadcast
 from starledger.sources.outputs import write_table
 from starledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from starledger.sources.tables import SIGHTINGS
@@ -31,16 +30,10 @@ def last_sightings(sightings: DataFrame) -> DataFrame:
 def field_changes(sightings: DataFrame, field: str) -> DataFrame:
     """The sightings at which a non-null `field` goes from `old` to `new`, in order of polling.
 
-    Few repositories ever show a second value. While their ids fit a broadcast, only their sightings
-    are shuffled and put in order.
+    Four columns are shuffled once. The copies of a sighting follow it, and so change nothing.
     """
-    variety = sightings.groupBy("id").agg(F.count_distinct(field).alias("values"))
-    changing = materialize(variety.where(F.col("values") > 1).select("id"), "changing")
     values = sightings.select("seq", "id", "polled_at", F.col(field).alias("new"))
-    if fits_broadcast(changing):
-        values = values.join(F.broadcast(changing), "id", "semi")
-    order = ["polled_at", "seq"]
-    steps = with_previous(values.distinct(), ["id"], order, "new", balance_sample(values))
+    steps = with_previous(values, ["id"], ["polled_at", "seq"], "new")
     return steps.withColumnRenamed("previous", "old").where(F.col("old") != F.col("new"))
 
 
@@ -64,43 +57,74 @@ def name_changes(sightings: DataFrame) -> DataFrame:
 def versions(sightings: DataFrame) -> DataFrame:
     """One row per run of a repository's usable sightings with the same `VERSIONED_FIELDS`.
 
-    The first pass numbers the sightings and keeps those that open a version or end the history.
-    The second numbers the openings and reads each version's end from the row after it.
+    The sightings are shuffled once, by id and stretch, and are reduced to runs there. Summaries of
+    the few stretches then tell which runs go on across a cut.
     """
     usable = sightings.where(has_usable_language())
-    usable = usable.select("id", "seq", "polled_at", *VERSIONED_FIELDS).distinct()
-    packed = usable.select("id", "seq", "polled_at", F.struct(*VERSIONED_FIELDS).alias("content"))
-    numbered = scan(
-        materialize(packed, "sightings"),
-        ["id"],
-        ["seq"],
-        before=previous("content"),
-        number=sum_before(F.lit(1)),
-        next_seq=following("seq"),
+    rows = usable.select("id", "seq", "polled_at", F.struct(*VERSIONED_FIELDS).alias("content"))
+    runs = materialize(_runs(Stretches(balance_sample(rows), ["id"], ["seq"]).place(rows)), "runs")
+    borders = _borders(runs)
+    sequels = borders.groupBy("id", F.col("versions_before").alias("version")).agg(
+        F.sum("carried").alias("later_sightings"), F.min("first_opening").alias("later_seq")
     )
-    edges = (
-        numbered.withColumn("opens", ~F.col("before").eqNullSafe(F.col("content")))
-        .where(F.col("opens") | F.col("next_seq").isNull())
-        .drop("before", "next_seq")
+    starts = borders.select("_stretch", "goes_on", "versions_before")
+    opening = F.col("run") - F.zeroifnull("goes_on")
+    return (
+        runs.join(F.broadcast(starts), "_stretch", "left")
+        .where(opening > 0)
+        .withColumn("version", F.zeroifnull("versions_before") + opening)
+        .join(F.broadcast(sequels), ["id", "version"], "left")
+        .select(
+            *("id", "version", "content.*", "from_seq"),
+            F.coalesce("to_seq", "later_seq").alias("to_seq"),
+            "opened_at",
+            (F.col("sightings") + F.zeroifnull("later_sightings")).alias("sightings"),
+        )
     )
-    linked = scan(
-        materialize(edges, "openings"),
-        ["id"],
-        ["seq"],
-        earlier_versions=sum_before(F.lit(1)),
-        after=following(F.struct("seq", "number", "opens")),
-    )
-    last_number = F.when(F.col("after.opens"), F.col("after.number") - 1).otherwise(
-        F.coalesce("after.number", "number")
-    )
-    return linked.where("opens").select(
-        "id",
-        (F.col("earlier_versions") + 1).alias("version"),
-        "content.*",
+
+
+def _runs(placed: DataFrame) -> DataFrame:
+    """The runs of equal `content` within each stretch, numbered from 1."""
+    stretch = Window.partitionBy("id", "_stretch")
+    in_order = stretch.orderBy("seq")
+    differs = {
+        flag: ~F.col(column).eqNullSafe(F.lag(column).over(in_order))
+        for flag, column in (("is_no_copy", "seq"), ("opens", "content"))
+    }
+    # A row for each sighting gives way to one for each opening, which reads its end from the next.
+    seen = F.count_if("is_no_copy")
+    numbers = {"number": seen.over(in_order), "last": seen.over(stretch)}
+    openings = placed.withColumns(differs).withColumns(numbers).where("opens")
+    next_number = F.coalesce(F.lead("number").over(in_order), F.col("last") + 1)
+    return openings.select(
+        *("id", "_stretch", "content"),
+        F.row_number().over(in_order).cast("long").alias("run"),
         F.col("seq").alias("from_seq"),
-        F.when(F.col("after.opens"), F.col("after.seq")).alias("to_seq"),
+        F.lead("seq").over(in_order).alias("to_seq"),
         F.col("polled_at").alias("opened_at"),
-        (last_number - F.col("number") + 1).alias("sightings"),
+        (next_number - F.col("number")).alias("sightings"),
+    )
+
+
+def _borders(runs: DataFrame) -> DataFrame:
+    """For each stretch of a hot id, whether its first run `goes_on` from before (1) or not (0)."""
+    summaries = (
+        runs.where(F.col("_stretch").isNotNull())
+        .groupBy("id", "_stretch")
+        .agg(
+            F.min_by(F.struct("content", "from_seq", "to_seq", "sightings"), "run").alias("first"),
+            F.max_by("content", "run").alias("last_content"),
+            F.max("run").alias("runs"),
+        )
+    )
+    in_order = Window.partitionBy("id").orderBy("_stretch")
+    goes_on = F.col("first.content").eqNullSafe(F.lag("last_content").over(in_order))
+    opened = F.col("runs") - F.col("goes_on")
+    return summaries.withColumn("goes_on", goes_on.cast("int")).select(
+        *("id", "_stretch", "goes_on"),
+        (F.sum(opened).over(in_order) - opened).alias("versions_before"),
+        (F.col("goes_on") * F.col("first.sightings")).alias("carried"),
+        F.expr("if(goes_on = 1, first.to_seq, first.from_seq)").alias("first_opening"),
     )
 
 
