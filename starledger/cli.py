@@ -1,10 +1,8 @@
 """Publish trending repositories, ingest them into a keyed table, and report on it."""
 
 import argparse
-import csv
 import inspect
 import logging
-import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -15,10 +13,16 @@ from starledger.jobs import Job, all_jobs
 from starledger.operators.search import Search
 from starledger.plans.producer.publish import publish_search
 from starledger.plans.reports.languages import report_on_table
-from starledger.schemas import CATALOG_ENTRY
+from starledger.schemas import CATALOG_ENTRY, KEYED_ROW, PARTITIONED_ROW
 from starledger.session import build_session
-from starledger.sources.keyed_table import CassandraKeyedTable, KeyedTable, ParquetKeyedTable
+from starledger.sources.keyed_table import (
+    CassandraKeyedTable,
+    KeyedTable,
+    ParquetKeyedTable,
+    stored_schema,
+)
 from starledger.sources.message_log import FileLog, KafkaLog, MessageLog
+from starledger.sources.outputs import print_rows
 from starledger.sources.scratch import scratch_scope
 from starledger.streaming.feeds import CleanFeed
 from starledger.streaming.ingest import COMPACT_EVERY, Ingest
@@ -46,14 +50,14 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream a message log into the keyed table, continuing from saved progress."""
     job = Ingest(_open_table(spark, options), options.progress, options.compact_every)
-    job.start(_open_log(spark, options).stream(), options.every).awaitTermination()
+    job.start(_open_stream(spark, options), options.every).awaitTermination()
 
 
 def feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the usable records of a message log to the console or to files."""
     sink_options = {"path": options.out} if options.out else {}
     job = CleanFeed(spark, options.progress, options.format, **sink_options)
-    job.start(_open_log(spark, options).stream(), options.every).awaitTermination()
+    job.start(_open_stream(spark, options), options.every).awaitTermination()
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,8 +67,10 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a Parquet keyed table without its superseded versions, while no ingest runs."""
-    ParquetKeyedTable(spark, options.table, options.location).create().compact()
+    """Rewrite a Parquet keyed table while no ingest runs, and list the folders left to expire."""
+    table = _open_table(spark, options).create()
+    table.compact()
+    print(*table.superseded_folders(), sep="\n")
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,6 +83,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="starledger", description=__doc__)
+    parser.set_defaults(kafka=None, cassandra=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *option_groups: Callable) -> argparse.ArgumentParser:
@@ -105,11 +112,14 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         job_parser.add_argument("--data", required=True, help="folder with the input tables")
         _output_options(job_parser)
         for setting in _settings(job):
+            # The functions' default dates are those of the sample, which live data must not get.
+            is_time = setting.annotation in (date, datetime)
             job_parser.add_argument(
                 f"--{setting.name.replace('_', '-')}",
                 type=_OPTION_PARSERS.get(setting.annotation, str),
+                required=is_time,
                 default=setting.default,
-                help="default: %(default)s",
+                help="in ISO format" if is_time else "default: %(default)s",
             )
 
 
@@ -145,7 +155,7 @@ def _table_options(parser: argparse.ArgumentParser) -> None:
     _table_name_option(parser)
     store = parser.add_mutually_exclusive_group(required=True)
     store.add_argument("--location", help="folder of a Parquet keyed table")
-    store.add_argument("--cassandra", action="store_true", help="the table is in Cassandra")
+    store.add_argument("--cassandra", metavar="HOST", help="the table is in Cassandra there")
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
@@ -166,18 +176,25 @@ def _open_log(spark: SparkSession, options: argparse.Namespace) -> MessageLog:
     return KafkaLog(spark, *options.kafka) if options.kafka else FileLog(spark, options.log)
 
 
+def _open_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    log = _open_log(spark, options)
+    return log.partition_stream() if options.kafka else log.stream()
+
+
 def _open_table(spark: SparkSession, options: argparse.Namespace) -> KeyedTable:
     if options.cassandra:
-        return CassandraKeyedTable(spark, options.table)
-    return ParquetKeyedTable(spark, options.table, options.location)
+        return CassandraKeyedTable(spark, f"cassandra.{options.table}", options.cassandra)
+    schema = stored_schema(spark, options.location)
+    if options.command is ingest:
+        wanted = PARTITIONED_ROW if options.kafka else KEYED_ROW
+        if schema not in (None, wanted):
+            raise ValueError(f"The table at {options.location} was filled from another kind of log")
+        schema = wanted
+    return ParquetKeyedTable(spark, options.table, options.location, schema=schema or KEYED_ROW)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
-    """Write a result to a new folder, or print all of it in order, one partition at a time."""
     if options.out:
         result.write.save(options.out, options.format)
-        return
-    printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
-    printer.writerow(result.columns)
-    texts = result.select(*(result[name].cast("string") for name in result.columns))
-    printer.writerows(texts.fillna("NULL").toLocalIterator())
+    else:
+        print_rows(result)

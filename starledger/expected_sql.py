@@ -16,8 +16,13 @@ def has_expected_sql(job: Job) -> bool:
 
 def expected_sql(job: Job) -> str:
     """One statement over views that are named like the input tables."""
+    return over_shared_relations(_sql_file(job).read_text("utf-8"))
+
+
+def over_shared_relations(query: str) -> str:
+    """A whole statement from a `query` that may use the shared relations."""
     shared = resources.files("starledger").joinpath("shared_relations.sql").read_text("utf-8")
-    return f"{shared}SELECT * FROM (\n{_sql_file(job).read_text('utf-8')})"
+    return f"{shared}SELECT * FROM (\n{query})"
 
 
 def _sql_file(job: Job) -> Traversable:

@@ -63,3 +63,28 @@ def json_type(tagged_value: Column) -> Column:
         .when(tagged_value.rlike(r"^-?\d+\z"), "integer")
         .otherwise("decimal")
     )
+
+
+def lenient_fields(payload: Column) -> Column:
+    """Like `tagged_fields` for a whole JSON text; an array of just one object stands for it."""
+    text = payload.cast("string")
+    inner = F.regexp_extract(text, r"(?s)^\s*\[(.*)]\s*$", 1)
+    unwrapped = F.when(F.json_array_length(text) == 1, inner).otherwise(text)
+    return F.when(F.try_parse_json(text).isNotNull(), tagged_fields(unwrapped))
+
+
+def lenient_value(fields: Column, name: str) -> Column:
+    """A record field from `lenient_fields`.
+
+    An absent field is taken from one whose name differs only in ASCII case, and a number may be
+    a string of digits.
+    """
+    key = _STRING_TAG + name
+    alike = F.map_filter(fields, lambda other, _: other.rlike(rf"(?i)^{key}\z"))
+    value = F.when(F.map_contains_key(fields, key), fields[key]).otherwise(
+        F.get(F.map_values(alike), 0)
+    )
+    text = F.regexp_replace(value, f"^{_STRING_TAG}", "")
+    if RECORD[name].dataType == StringType():
+        return text
+    return F.when(value.rlike(rf"^[-{_STRING_TAG}]?[0-9]+\z"), text.try_cast("long"))

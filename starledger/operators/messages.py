@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starledger.functions.payloads import is_whole_object, parse_payload, record_payload
 from starledger.functions.records import has_usable_language, is_accepted
 from starledger.functions.times import iso_text
-from starledger.schemas import RECORD_FIELDS
+from starledger.schemas import KEYED_ROW, PARTITIONED_ROW, RECORD_FIELDS, position_fields
 
 
 def catalog_records(catalog: DataFrame) -> DataFrame:
@@ -49,8 +49,12 @@ def decode(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFr
 
 
 def clean_records(messages: DataFrame) -> DataFrame:
-    """`seq` and the record of every message with a usable language, with or without an id."""
-    return decode(messages).where(has_usable_language()).select("seq", *RECORD_FIELDS)
+    """The position and record of every message with a usable language, with or without an id.
+
+    The position is `seq`, or for a log of several partitions the time, partition and offset.
+    """
+    position = position_fields(KEYED_ROW if "seq" in messages.columns else PARTITIONED_ROW)
+    return decode(messages).where(has_usable_language()).select(*position, *RECORD_FIELDS)
 
 
 def accepted_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:

@@ -12,9 +12,10 @@ from starledger.operators.messages import decode, encode
 from starledger.operators.search import TRENDING, Search, daily_lists, search_catalog
 from starledger.schemas import MESSAGE, RECORD_FIELDS
 from starledger.session import estimated_bytes
+from starledger.sources import files
 from starledger.sources.message_log import FileLog, MessageLog
 from starledger.sources.scratch import materialize, scratch_folder
-from starledger.sources.tables import CATALOG, SIGHTINGS, dealt_out
+from starledger.sources.tables import CATALOG, SIGHTINGS
 
 # Lists grow with the days and not with the repositories. This much holds centuries of top tens.
 MAX_BROADCAST_LIST_BYTES = 16 << 20
@@ -35,9 +36,20 @@ def publish_search(
     log.append(encode(found))
 
 
-def publish_daily_lists(sightings: DataFrame, log: MessageLog, search: Search = TRENDING) -> None:
-    """Append each poll day's list; positions rise with the day, and within it with the place."""
-    lists = materialize(daily_lists(sightings, search).select("seq", "poll_date", "place"), "lists")
+def publish_daily_lists(
+    sightings: DataFrame,
+    log: MessageLog,
+    search: Search = TRENDING,
+    published: DataFrame | None = None,
+) -> None:
+    """Append each poll day's list; positions rise with the day, and within it with the place.
+
+    Entries whose `poll_date` and `place` are in `published` are left out, which makes a retry safe.
+    """
+    lists = daily_lists(sightings, search).select("seq", "poll_date", "place")
+    if published is not None:
+        lists = lists.join(published, ["poll_date", "place"], "anti")
+    lists = materialize(lists, "lists")
     days_in = F.datediff("poll_date", lists.agg(F.min("poll_date")).scalar()).cast("long")
     position = days_in * search.top_k + F.col("place") + log.last_position()
     if estimated_bytes(lists) <= MAX_BROADCAST_LIST_BYTES:
@@ -48,8 +60,15 @@ def publish_daily_lists(sightings: DataFrame, log: MessageLog, search: Search =
 
 
 def publish_sightings(sightings: DataFrame, log: MessageLog) -> None:
-    """Append every sighting under its own `seq`, as sent when it was polled."""
-    log.append(encode(sightings.withColumnRenamed("polled_at", "sent_at")))
+    """Append every sighting as sent when it was polled.
+
+    Into an empty log each goes under its own `seq`; else all move up to follow the last message.
+    """
+    messages = sightings.withColumnRenamed("polled_at", "sent_at")
+    if last := log.last_position():
+        shift = last + 1 - sightings.agg(F.min("seq")).scalar()
+        messages = messages.withColumn("seq", F.col("seq") + shift)
+    log.append(encode(messages))
 
 
 def _read_back(log: MessageLog) -> DataFrame:
@@ -72,7 +91,8 @@ def publish_daily_trending(
 ) -> DataFrame:
     """Publish the top ten of every day in the poll history, and read the log back."""
     log = FileLog(spark, folder or scratch_folder(spark, "daily-log"), LISTED_MESSAGE)
-    publish_daily_lists(SIGHTINGS.read(spark, data_dir), log)
+    published = log.read() if files.exists(spark, log.path) else None
+    publish_daily_lists(SIGHTINGS.read(spark, data_dir), log, published=published)
     return _read_back(log).select("poll_date", "place", *RECORD_FIELDS)
 
 
@@ -82,5 +102,5 @@ def publish_all_sightings(
 ) -> DataFrame:
     """Refill a log from the whole poll history, and read it back."""
     log = FileLog(spark, folder or scratch_folder(spark, "refilled-log"))
-    publish_sightings(dealt_out(SIGHTINGS.read(spark, data_dir), "seq"), log)
+    publish_sightings(SIGHTINGS.read(spark, data_dir), log)
     return _read_back(log).select("seq", "payload", *RECORD_FIELDS)

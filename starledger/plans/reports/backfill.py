@@ -12,6 +12,7 @@ from starledger.jobs import job
 from starledger.operators.latest import latest_per_key
 from starledger.operators.ranking import place_languages
 from starledger.sources.daily_table import DailyTable
+from starledger.sources.files import short_digest
 from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import SIGHTINGS, STORED_REPOS
 
@@ -95,11 +96,17 @@ def backfill_language_reports(
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
     folder: str | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
-    """Compute and store both language reports for every day of a past period."""
+    """Compute and store both language reports for every day of a past period.
+
+    Any Spark reader finds each stored day once in the table `table_name`, by default one that is
+    named after the folder.
+    """
     stored, sightings = STORED_REPOS.read(spark, data_dir), SIGHTINGS.read(spark, data_dir)
     reports = daily_language_reports(stored, sightings, first_day, last_day)
     folder = folder or scratch_folder(spark, "daily-reports")
     table = DailyTable(spark, folder, reports.schema, "report_date")
     table.replace_days(reports, first_day, last_day)
-    return table.read().where(F.col("report_date").between(first_day, last_day))
+    current = table.register(table_name or f"daily_reports_{short_digest(spark, str(folder))}")
+    return current.where(F.col("report_date").between(first_day, last_day))

@@ -7,6 +7,7 @@ from starledger.functions.records import has_usable_language, is_accepted
 from starledger.jobs import job
 from starledger.operators.messages import decode
 from starledger.schemas import MESSAGE, RECORD_FIELDS
+from starledger.sources import files
 from starledger.sources.outputs import append_files, read_back, write_table
 from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import MESSAGES, SIGHTINGS
@@ -33,10 +34,16 @@ def compact(messages: DataFrame) -> DataFrame:
 
 
 def pool_feeds(sightings: DataFrame, messages: DataFrame, folder: str) -> DataFrame:
-    """Append all records of both feeds to the archive in `folder`, and read the archive back."""
-    polled = sightings.select(*RECORD_FIELDS, F.lit("sightings").alias("feed"))
-    logged = decode(messages).select(*RECORD_FIELDS, F.lit("messages").alias("feed"))
-    append_files(polled.unionByName(logged), folder)
+    """Append the records that the archive in `folder` lacks, and read the archive back.
+
+    Records are known by feed and `seq`, and copies by their number, so a retry adds nothing twice.
+    """
+    polled = sightings.select(*RECORD_FIELDS, F.lit("sightings").alias("feed"), "seq")
+    logged = decode(messages).select(*RECORD_FIELDS, F.lit("messages").alias("feed"), "seq")
+    records = polled.unionByName(logged)
+    if files.exists(records.sparkSession, folder):
+        records = records.exceptAll(read_back(polled, folder))
+    append_files(records, folder)
     return read_back(polled, folder)
 
 

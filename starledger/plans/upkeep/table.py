@@ -15,7 +15,7 @@ from starledger.schemas import KEYED_ROW, RECORD_FIELDS
 from starledger.sources.files import unique_suffix
 from starledger.sources.keyed_table import ParquetKeyedTable, working_table
 from starledger.sources.outputs import write_table
-from starledger.sources.scratch import scratch_folder
+from starledger.sources.scratch import scratch_folder, temporary_table
 from starledger.sources.tables import CATALOG, MESSAGES, SIGHTINGS, STORED_REPOS
 
 
@@ -37,7 +37,8 @@ def merge_sightings(table: ParquetKeyedTable, sightings: DataFrame, receipt: str
         F.coalesce(new, old).alias("row"), action.alias("action"), "seq"
     )
     outcome = write_table(merged.select("row.*", "action", "seq"), receipt)
-    table.replace(outcome)
+    changed = outcome.where(F.col("action").isin("inserted", "updated"))
+    table.revise(changed.withColumn("deletes", F.lit(False)))
     return outcome.drop("seq")
 
 
@@ -46,8 +47,12 @@ def merge_freshest(table: ParquetKeyedTable, messages: DataFrame) -> None:
 
     The winner is a maximum, so the log can be merged in any pieces, in any order, and repeatedly.
     """
-    candidates = table.read().unionByName(accepted_records(messages).drop("sent_at"))
-    table.replace(latest_per_key(candidates, order=[instant("updated_at"), "seq"]))
+    freshness = F.struct(instant("updated_at").alias("updated"), "seq")
+    winners = latest_per_key(accepted_records(messages).drop("sent_at"), order=[freshness])
+    held = table.read().select("id", freshness.alias("held"))
+    fresher = winners.join(held, "id", "left").where(F.isnull("held") | (freshness > F.col("held")))
+    with temporary_table(fresher.drop("held"), "fresher") as changes:
+        table.revise(changes.withColumn("deletes", F.lit(False)))
 
 
 def sync_from_catalog(table: ParquetKeyedTable, catalog: DataFrame, receipt: str) -> DataFrame:
@@ -72,8 +77,7 @@ def sync_from_catalog(table: ParquetKeyedTable, catalog: DataFrame, receipt: str
         .select("row.*", "action", differences.alias("changed_fields"), "seq"),
         receipt,
     )
-    written = changes.where(F.col("action") != "delete").select(*KEYED_ROW.names)
-    table.replace(current.join(changes, "id", "anti").unionByName(written))
+    table.revise(changes.withColumn("deletes", F.col("action") == "delete"))
     return changes.drop("seq")
 
 

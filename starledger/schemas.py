@@ -41,6 +41,12 @@ RECORD_FIELDS = tuple(RECORD.names)
 # A record with the log position that wrote it; null for rows that did not come from the log.
 KEYED_ROW = StructType(RECORD.fields + _fields(seq=LongType()))
 
+# A record from a log of several partitions, in which only these three together order messages.
+PARTITIONED_ROW = StructType(
+    RECORD.fields
+    + _fields(sent_at=TimestampType(), log_partition=IntegerType(), log_offset=LongType())
+)
+
 # A record as a poller saw it. `seq` is the order of arrival; rows with equal `seq` are copies.
 SIGHTING = StructType(_fields(seq=LongType(), polled_at=TimestampType()) + RECORD.fields)
 
@@ -73,3 +79,8 @@ SAVED_SEARCH = StructType(
         language=StringType(),
     )
 )
+
+
+def position_fields(keyed_row: StructType) -> list[str]:
+    """The columns beside the record, which say which of two rows for an id is the later."""
+    return [name for name in keyed_row.names if name not in RECORD_FIELDS]

@@ -1,7 +1,7 @@
 """A table split by day, in which a rerun replaces just the days that it covers."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,12 @@ class DailyTable:
 
     Unlike overwriting partitions, this switches all days of a run at once, also empties a day that
     the rerun has no rows for, and destroys nothing if the rerun fails or turns out to be wrong.
+    The folder therefore holds all runs. Other readers use the table that `register` maintains.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, day_column: str):
         self._spark = spark
-        self._folder = folder
+        self._folder = str(folder)
         self._schema = schema
         self._day_column = day_column
 
@@ -51,5 +52,29 @@ class DailyTable:
         rows = reader.parquet(*(f"{self._folder}/{run.string}" for run in runs))
         return rows.where(F.col("run") == newest_run).select(*self._schema.names)
 
+    def register(self, name: str) -> DataFrame:
+        """Create or update an ordinary table whose partitions point at each day's newest run."""
+        folder = files.absolute(self._spark, self._folder)
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({as_ddl(self._schema)}) USING parquet "
+            f"PARTITIONED BY ({self._day_column}) COMMENT :folder LOCATION :folder",
+            {"folder": folder},
+        )
+        if self._spark.catalog.getTable(name).description != folder:
+            raise ValueError(f"{name} already exists and is not the table at {folder}")
+        partitions, locations = {}, {}
+        for run in self._runs():
+            first, last = map(date.fromisoformat, run.group("first", "last"))
+            for day in (first + timedelta(days) for days in range((last - first).days + 1)):
+                key = f"day{day:%Y%m%d}"
+                partitions[key] = f"PARTITION ({self._day_column} = '{day}')"
+                locations[key] = f"{folder}/{run.string}/{self._day_column}={day}"
+        if partitions:
+            added = " ".join(f"{partitions[key]} LOCATION :{key}" for key in partitions)
+            # The table is external, so dropping a partition leaves its files alone.
+            self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(partitions.values())}")
+            self._spark.sql(f"ALTER TABLE {name} ADD {added}", locations)
+        return self._spark.table(name).select(*self._schema.names)
+
     def _runs(self) -> list[re.Match]:
         return files.finished_folders(self._spark, self._folder, _RUN)

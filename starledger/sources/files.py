@@ -3,6 +3,7 @@
 They go through Hadoop, so they work on every store that the session can read.
 """
 
+import hashlib
 import re
 import uuid
 
@@ -25,6 +26,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def short_digest(spark: SparkSession, path: str) -> str:
+    """Text that stands for `path` in the name of a table."""
+    return hashlib.sha256(absolute(spark, path).encode()).hexdigest()[:16]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)

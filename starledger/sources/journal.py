@@ -63,6 +63,10 @@ class Journal:
         """Whether any batch, or any before the given one, has been written."""
         return bool(_covering(self._entries(), before))
 
+    def last_batch(self) -> int | None:
+        """The number of the newest batch that has been written."""
+        return max((entry.last for entry in self._entries()), default=None)
+
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add the rows of a batch, and return them as written."""
         written = self._write(batch_id, batch_id, rows)

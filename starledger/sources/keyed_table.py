@@ -1,21 +1,33 @@
-"""The keyed table: one row per repository id, in which the greatest `seq` wins."""
+"""The keyed table: one row per repository id, in which the greatest position wins."""
 
-import hashlib
 import re
 from dataclasses import dataclass
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starledger.operators.latest import latest_per_key
-from starledger.schemas import KEYED_ROW, RECORD, as_ddl
-from starledger.session import estimated_bytes, write_width
+from starledger.schemas import (
+    KEYED_ROW,
+    PARTITIONED_ROW,
+    RECORD,
+    RECORD_FIELDS,
+    as_ddl,
+    position_fields,
+)
+from starledger.session import scanned_bytes, write_width
 from starledger.sources import files
 
 BUCKET_BYTES = 512 << 20
 # Spark's own limit on the buckets of a table.
 MAX_BUCKETS = 100_000
 
+CASSANDRA_CATALOG = "com.datastax.spark.connector.datasource.CassandraCatalog"
+# Added to `seq`, this gives a write time after that of any row which was stamped by a clock.
+_LOG_WRITE_TIME = 1 << 60
+
 _GENERATION = re.compile(r"generation-(?P<number>\d+)-buckets-(?P<buckets>\d+)-(?P<suffix>\w+)")
 
 
@@ -31,7 +43,7 @@ class KeyedTable(Protocol):
         """The current row of every id."""
 
     def upsert(self, records: DataFrame) -> None:
-        """Let each id's record with the greatest `seq` replace or add its whole row."""
+        """Let each id's record with the greatest position replace or add its whole row."""
 
     def compact(self) -> None:
         """Shed what earlier upserts have superseded. The current rows do not change."""
@@ -48,15 +60,32 @@ class ParquetKeyedTable:
     copies of it collapse in the view. Compacting moves the current rows to a new generation, a
     folder of its own under `location`. The generation before stays for readers that still use it.
     Unless `buckets` is given, each generation gets as many as its size and the cluster call for.
+    The columns of `schema` beside the record are a row's position.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        buckets: int | None = None,
+        schema: StructType = KEYED_ROW,
+    ):
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"Expected a table name like namespace.table, got {name!r}")
         self.spark = spark
         self.name = name
         self.location = files.absolute(spark, location)
         self._buckets = buckets
+        self._schema = schema
+        self._position = position_fields(schema)
+        # A revision takes the rank of the versions that it overrules, and beats them by its number.
+        self._rank = f"greatest(struct({', '.join(self._position)}), revision.overrules)"
+        position_type = StructType([schema[name] for name in self._position]).simpleString()
+        self._columns = (
+            f"{as_ddl(schema)}, "
+            f"revision STRUCT<overrules: {position_type}, number: INT, deletes: BOOLEAN>"
+        )
         self._generation: str | None = None
         self._own_folders = files.OwnFolders(spark, self.location)
 
@@ -77,7 +106,7 @@ class ParquetKeyedTable:
         elif initial_rows is not None:
             self.replace(initial_rows)
         elif not self._generation:
-            self._switch_to(self._next_generation())
+            self._switch_to(self._next_generation(size=0))
         return self
 
     def read(self) -> DataFrame:
@@ -90,21 +119,44 @@ class ParquetKeyedTable:
         return rows
 
     def upsert(self, records: DataFrame) -> None:
-        """Let each id's record with the greatest `seq` replace or add its whole row."""
-        self._append(latest_per_key(records.select(*KEYED_ROW.names)), self._generation)
+        """Let each id's record with the greatest position replace or add its whole row."""
+        newest = latest_per_key(records.select(*self._schema.names), order=self._position)
+        self._append(newest, self._generation)
+
+    def revise(self, changes: DataFrame) -> None:
+        """Make `changes`, one per id, current whatever their positions, or delete where `deletes`.
+
+        Only the changes are written, and no file at all if there are none. A later message with a
+        greater position than any before still replaces a revised row. `changes` should be a scan.
+        """
+        if changes.isEmpty():
+            return
+        versions = self._versions(self._generation)
+        self.spark.catalog.refreshTable(versions)
+        held = self.spark.table(versions).groupBy("id").agg(
+            F.max(F.expr(self._rank)).alias("overrules"), F.max("revision.number").alias("last")
+        )
+        revision = F.struct("overrules", (F.zeroifnull("last") + 1).alias("number"), "deletes")
+        revised = changes.join(held, "id", "left").withColumn("revision", revision)
+        self._append(revised, self._generation)
 
     def replace(self, rows: DataFrame) -> None:
         """Switch the table to `rows`, one per id, in one step. They may derive from the table."""
         self._own_folders.remove_all_but({self._generation})
-        generation = self._next_generation()
+        generation = self._next_generation(scanned_bytes(rows))
         self._register(generation)
-        self._append(rows.to(KEYED_ROW), generation)
+        self._append(rows.to(self._schema), generation)
         self._switch_to(generation)
 
     def compact(self) -> None:
         """Leave superseded versions behind. The current rows do not change."""
         self.replace(self.read())
 
+    def superseded_folders(self) -> list[str]:
+        """Earlier generations, which may be deleted once no reader from before still runs."""
+        written = files.finished_folders(self.spark, self.location, _GENERATION)
+        return [f"{self.location}/{generation.string}" for generation in written[:-1]]
+
     def _versions(self, generation: str) -> str:
         return f"{self.name}_versions_{_GENERATION.fullmatch(generation)['suffix']}"
 
@@ -117,11 +169,10 @@ class ParquetKeyedTable:
             raise ValueError(f"{self.name} already exists and is not the table at {self.location}")
         return generation
 
-    def _next_generation(self) -> str:
-        number, size = 0, 0
+    def _next_generation(self, size: int) -> str:
+        number = 0
         if self._generation:
             number = int(_GENERATION.fullmatch(self._generation)["number"]) + 1
-            size = estimated_bytes(self.spark.table(self._versions(self._generation)))
         buckets = self._buckets or max(write_width(self.spark), size // BUCKET_BYTES)
         prefix = f"generation-{number:08d}-buckets-{min(buckets, MAX_BUCKETS)}"
         return self._own_folders.new(prefix).rpartition("/")[2]
@@ -129,7 +180,7 @@ class ParquetKeyedTable:
     def _register(self, generation: str) -> None:
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self._versions(generation)} ({as_ddl(KEYED_ROW)})
+            CREATE TABLE IF NOT EXISTS {self._versions(generation)} ({self._columns})
             USING parquet
             CLUSTERED BY (id) INTO {_bucket_count(generation)} BUCKETS
             LOCATION :folder
@@ -138,8 +189,9 @@ class ParquetKeyedTable:
         )
 
     def _append(self, rows: DataFrame, generation: str) -> None:
+        versions = rows.to(self.spark.table(self._versions(generation)).schema)
         # One task per bucket, or every task would write a small file into each bucket.
-        by_bucket = rows.repartition(_bucket_count(generation), "id")
+        by_bucket = versions.repartition(_bucket_count(generation), "id")
         by_bucket.write.insertInto(self._versions(generation))
         files.mark_finished(self.spark, f"{self.location}/{generation}")
 
@@ -150,12 +202,14 @@ class ParquetKeyedTable:
         self.spark.sql(
             f"""
             CREATE OR REPLACE VIEW {self.name} COMMENT :folder AS
-            SELECT {", ".join(KEYED_ROW.names)}
+            SELECT {", ".join(self._schema.names)}
             FROM (
-                SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) AS age
+                SELECT *, row_number() OVER (
+                    PARTITION BY id ORDER BY {self._rank} DESC, revision.number DESC NULLS LAST
+                ) AS age
                 FROM {self._versions(generation)}
             )
-            WHERE age = 1
+            WHERE age = 1 AND revision.deletes IS NOT TRUE
             """,
             {"folder": f"{self.location}/{generation}"},
         )
@@ -165,6 +219,15 @@ class ParquetKeyedTable:
         self._generation = generation
 
 
+def stored_schema(spark: SparkSession, location: str) -> StructType | None:
+    """Which kind of position the Parquet table at `location` holds; None if it is unwritten."""
+    written = files.finished_folders(spark, location, _GENERATION)
+    if not written:
+        return None
+    columns = spark.read.parquet(f"{location}/{written[-1].string}").columns
+    return KEYED_ROW if "seq" in columns else PARTITIONED_ROW
+
+
 def _bucket_count(generation: str) -> int:
     return int(_GENERATION.fullmatch(generation)["buckets"])
 
@@ -173,15 +236,22 @@ def _bucket_count(generation: str) -> int:
 class CassandraKeyedTable:
     """A keyed table in Cassandra, whose primary key does the upsert.
 
-    `name` is `catalog.keyspace.table`, where the catalog is one of the Spark Cassandra connector.
-    The store keeps the last write rather than the greatest `seq`, so batches must come in order.
+    `name` is `catalog.keyspace.table`. Given a `host`, the catalog is set up as one of the Spark
+    Cassandra connector; without, it must be configured. The store keeps the write with the latest
+    write time, which is therefore set from `seq`, or for a log of several partitions from
+    `sent_at`. Batches may thus come in any order. The store itself breaks ties in `sent_at`.
     """
 
     spark: SparkSession
     name: str
+    host: str | None = None
     replication_factor: int = 1
+    format: str = "org.apache.spark.sql.cassandra"
 
     def create(self) -> Self:
+        if self.host:
+            self.spark.conf.set(f"spark.sql.catalog.{self.name.split('.')[0]}", CASSANDRA_CATALOG)
+            self.spark.conf.set("spark.cassandra.connection.host", self.host)
         keyspace = self.name.rpartition(".")[0]
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {keyspace} WITH DBPROPERTIES "
@@ -193,17 +263,30 @@ class CassandraKeyedTable:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.spark.read.load(format=self.format, **self._options())
 
     def upsert(self, records: DataFrame) -> None:
-        latest_per_key(records).select(*self.read().columns).write.insertInto(self.name)
+        if "seq" in records.columns:
+            position, write_time = ["seq"], F.col("seq") + _LOG_WRITE_TIME
+        else:
+            position, write_time = position_fields(PARTITIONED_ROW), F.unix_micros("sent_at")
+        newest = latest_per_key(records, order=position)
+        writer = newest.select(*RECORD_FIELDS, write_time.alias("write_time")).write
+        writer.save(format=self.format, mode="append", writetime="write_time", **self._options())
 
     def compact(self) -> None:
         """Nothing to do: the store compacts itself."""
 
+    def _options(self) -> dict[str, str]:
+        _, keyspace, table = self.name.split(".")
+        host = {"spark.cassandra.connection.host": self.host} if self.host else {}
+        return {"keyspace": keyspace, "table": table, **host}
+
 
-def working_table(spark: SparkSession, folder: str) -> ParquetKeyedTable:
+def working_table(
+    spark: SparkSession, folder: str, schema: StructType = KEYED_ROW
+) -> ParquetKeyedTable:
     """The keyed table in a job's folder. Its name follows from the folder, so reruns share it."""
-    location = files.absolute(spark, f"{folder}/table")
-    digest = hashlib.sha256(location.encode()).hexdigest()
-    return ParquetKeyedTable(spark, f"starledger_work.repos_{digest[:16]}", location)
+    location = f"{folder}/table"
+    name = f"starledger_work.repos_{files.short_digest(spark, location)}"
+    return ParquetKeyedTable(spark, name, location, schema=schema)

@@ -13,8 +13,7 @@ from starledger.sources import files
 from starledger.sources.outputs import append_files
 from starledger.sources.tables import stream_parquet
 
-# Low bits of `seq` that hold the number of a topic's partition.
-_PARTITION_BITS = 16
+SEVERAL_PARTITIONS = "A topic of several partitions has no seq; read it with partition_stream"
 
 
 class MessageLog(Protocol):
@@ -59,7 +58,11 @@ class FileLog:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A log in a Kafka topic. `format` names the connector, which must be on the class path."""
+    """A log in a Kafka topic. `format` names the connector, which must be on the class path.
+
+    Offsets order only one partition. So `read` and `stream`, whose `seq` is the offset, refuse a
+    topic with more, and `partition_stream` serves the ingest and the feed on any topic.
+    """
 
     spark: SparkSession
     servers: str
@@ -68,10 +71,15 @@ class KafkaLog:
     format: str = "kafka"
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        return from_kafka_rows(self._load(self.spark.read))
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return from_kafka_rows(self._load(self.spark.readStream))
+
+    def partition_stream(self) -> DataFrame:
+        """All partitions from their earliest offsets, with the broker's time as `sent_at`."""
+        rows = self._load(self.spark.readStream).select("partition", "offset", "timestamp", "value")
+        return rows.toDF("log_partition", "log_offset", "sent_at", "value")
 
     def last_position(self) -> int:
         """Always 0: the broker assigns positions, and `seq` only orders one append."""
@@ -88,12 +96,13 @@ class KafkaLog:
             "startingOffsets": "earliest",
             **self.options,
         }
-        return from_kafka_rows(reader.load(format=self.format, **options))
+        return reader.load(format=self.format, **options)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """The connector's rows as messages, with a unique `seq` that rises within each partition."""
-    seq = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
+    """The connector's rows as messages. A row of any partition but the first is an error."""
+    is_in_first = F.col("partition") == 0
+    seq = F.when(is_in_first, F.col("offset")).otherwise(F.raise_error(SEVERAL_PARTITIONS))
     return rows.select(seq.alias("seq"), F.col("timestamp").alias("sent_at"), "value")
 
 

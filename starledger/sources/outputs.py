@@ -1,6 +1,8 @@
-"""Writing Parquet folders. Nothing here overwrites a file."""
+"""Writing Parquet folders, and printing. Nothing here overwrites a file."""
 
+import csv
 import secrets
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,3 +24,12 @@ def append_files(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 def read_back(rows: DataFrame, folder: str) -> DataFrame:
     """Everything in a folder that `rows` were written to, with their schema."""
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print a header and all rows, uncut and in order, fetching one partition at a time."""
+    printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    printer.writerow(rows.columns)
+    texts = rows.select(*(rows[name].cast("string") for name in rows.columns))
+    printer.writerows(texts.fillna("NULL").toLocalIterator())
+    sys.stdout.flush()

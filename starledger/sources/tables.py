@@ -6,32 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starledger import schemas
-from starledger.session import estimated_bytes
 from starledger.sources import files
 
 # A micro-batch takes this much input per core: enough for several waves of tasks, and little
 # enough that a long backlog saves its progress on the way.
 BATCH_BYTES_PER_CORE = 1 << 30
 
-# Spark cuts files into splits of at least 4 MB. Under 1 MB, a shuffle costs more than it saves.
-_SMALLEST_SPLIT = 4 << 20
-_WORTH_DEALING_OUT = 1 << 20
-
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit lets the optimizer see that, and drop joins with it."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def dealt_out(rows: DataFrame, by: str, file_bytes: int | None = None) -> DataFrame:
-    """Deal the rows of a scan out to all cores if its files are too small to give each a split.
-
-    This pays before costly work per row, such as parsing. Larger inputs are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows) if file_bytes is None else file_bytes
-    leaves_cores_idle = size < cores * _SMALLEST_SPLIT // 2
-    return rows.repartition(cores, by) if leaves_cores_idle and size > _WORTH_DEALING_OUT else rows
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream job takes on before it saves its progress."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def stream_parquet(
@@ -45,15 +34,14 @@ def stream_parquet(
     """Stream the Parquet files at `path`, from the oldest on.
 
     Spark hands out files by modification time, which says nothing about the `seq` values of a
-    backlog. With `keep_seq_order`, each batch therefore takes all files that are waiting, and the
-    job orders the rows itself. Set `files_per_batch` for such a job only if files are in order.
+    backlog. With `keep_seq_order`, each batch therefore lists all files that are waiting, for
+    `InSeqSteps` to cut by `seq`. Set `files_per_batch` for such a job only if files are in order.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     elif not keep_seq_order:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if files.is_file(spark, path):
         # The file source takes only folders and patterns, so the file becomes a pattern.
         parent, slash, name = path.rpartition("/")
@@ -63,11 +51,10 @@ def stream_parquet(
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table that lies in a data folder as `<name>.parquet`; see `dealt_out` for `deal_by`."""
+    """A table that lies in a data folder as `<name>.parquet`."""
 
     name: str
     schema: StructType
-    deal_by: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in `data_dir`."""
@@ -75,25 +62,18 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table, with its declared schema."""
-        rows = self._scan(spark, data_dir)
-        return dealt_out(rows, self.deal_by) if self.deal_by else rows
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(
         self, spark: SparkSession, data_dir: str, *, keep_seq_order: bool = False
     ) -> DataFrame:
         """The table as a stream from its start; see `stream_parquet`."""
         path = self.path(data_dir)
-        rows = stream_parquet(spark, path, self.schema, keep_seq_order=keep_seq_order)
-        if self.deal_by:
-            return dealt_out(rows, self.deal_by, estimated_bytes(self._scan(spark, data_dir)))
-        return rows
-
-    def _scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return stream_parquet(spark, path, self.schema, keep_seq_order=keep_seq_order)
 
 
 CATALOG = InputTable("repo_catalog", schemas.CATALOG_ENTRY)
 SIGHTINGS = InputTable("repo_sightings", schemas.SIGHTING)
-MESSAGES = InputTable("repo_messages", schemas.MESSAGE, deal_by="seq")
+MESSAGES = InputTable("repo_messages", schemas.MESSAGE)
 STORED_REPOS = InputTable("stored_repos", schemas.RECORD)
 SAVED_SEARCHES = InputTable("saved_searches", schemas.SAVED_SEARCH)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starledger.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, time_slot, utc_date
 from starledger.jobs import job
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, screen
 from starledger.operators.messages import decode
 from starledger.operators.sequences import max_before, scan
+from starledger.schemas import SIGHTING
 from starledger.sources.scratch import materialize
 from starledger.sources.tables import MESSAGES, SIGHTINGS
 from starledger.streaming.base import BatchwiseJob
@@ -36,8 +37,7 @@ class UndeliveredSightings(BatchwiseJob):
     """Keeps the list of sightings that no message for their id was sent close to in time.
 
     Either side may arrive arbitrarily late, so a sighting is listed at once and withdrawn when its
-    message turns up. The input is a stream from `polls_and_messages`. A listed `seq` leads to the
-    whole record in the poll history, for republishing.
+    message turns up. The input is a stream from `polls_and_messages`.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, slack_seconds: int = 60):
@@ -52,6 +52,7 @@ class UndeliveredSightings(BatchwiseJob):
             f"{place}, seq BIGINT, moment TIMESTAMP, name STRING, sign INT",
             fold=lambda signed: clustered_by_day(net_revisions(signed)),
         )
+        self._exported = self.journal("to-republish", SIGHTING)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = time_slot("moment", self._slack_seconds)
@@ -96,6 +97,18 @@ class UndeliveredSightings(BatchwiseJob):
         listed = current_rows(self._listed.read())
         return listed.select("seq", "id", F.col("moment").alias("polled_at"), "name")
 
+    def export(self, history: DataFrame) -> DataFrame:
+        """Write the whole sightings that are listed now, once each, for `publish_sightings`.
+
+        They replace the export of any earlier batch in the job's folder `to-republish`.
+        """
+        batch_id = self._listed.last_batch()
+        if batch_id is None:
+            return self._exported.read()
+        listed = self.result().select("seq")
+        likely, _ = screen(history, listed, ["seq"])
+        return self._exported.replace(batch_id, likely.distinct().join(listed, "seq", "semi"))
+
 
 def not_covered(sightings: DataFrame, spans: DataFrame) -> DataFrame:
     """The distinct sightings whose `moment` lies in no span of their id, bounds included.
@@ -117,4 +130,7 @@ def stream_unpublished_sightings(
 ) -> DataFrame:
     """Find the sightings that the producer saw but never delivered, for republishing."""
     both = polls_and_messages(SIGHTINGS.stream(spark, data_dir), MESSAGES.stream(spark, data_dir))
-    return UndeliveredSightings(spark, folder).catch_up(both)
+    undelivered = UndeliveredSightings(spark, folder)
+    undelivered.catch_up(both)
+    exported = undelivered.export(SIGHTINGS.read(spark, data_dir))
+    return exported.select("seq", "id", "polled_at", "name")

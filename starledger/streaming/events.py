@@ -16,9 +16,10 @@ from starledger.operators.messages import accepted_records
 from starledger.operators.sequences import max_before, scan, with_previous
 from starledger.schemas import KEYED_ROW, RECORD_FIELDS
 from starledger.sources.scratch import materialize
-from starledger.sources.tables import MESSAGES, STORED_REPOS
+from starledger.sources.tables import STORED_REPOS
 from starledger.streaming.base import BatchwiseJob
-from starledger.streaming.state import earlier_rows
+from starledger.streaming.state import clustered_by_id, earlier_rows, latest_by_id
+from starledger.streaming.steps import catch_up_in_order
 
 STAR_MILESTONES = (500, 1_000, 5_000, 10_000)
 
@@ -32,7 +33,7 @@ class ChangeFeed(BatchwiseJob):
     def __init__(self, initial_rows: DataFrame, folder: str | None = None):
         super().__init__(initial_rows.sparkSession, folder)
         self._initial_rows = initial_rows.select(*RECORD_FIELDS).to(KEYED_ROW)
-        self._rows = self.journal("rows", KEYED_ROW, fold=latest_per_key)
+        self._rows = self.journal("rows", KEYED_ROW, fold=latest_by_id)
         self._events = self.journal(
             "events",
             "seq BIGINT, id BIGINT, action STRING, changed_fields STRING, old_stars BIGINT, "
@@ -49,7 +50,7 @@ class ChangeFeed(BatchwiseJob):
         held = materialize(latest_per_key(earlier_rows(table, records)), "held")
         self._events.append(batch_id, change_events(held, records))
         new_rows = records.unionByName(table) if is_first else records
-        self._rows.append(batch_id, latest_per_key(new_rows))
+        self._rows.append(batch_id, latest_by_id(new_rows))
 
     def result(self) -> DataFrame:
         return self._events.read()
@@ -122,7 +123,8 @@ def milestone_crossings(counts: DataFrame, milestones: Sequence[int]) -> DataFra
 
 
 def _highs(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("id").agg(F.max("seq").alias("seq"), F.max("stars").alias("stars"))
+    highs = counts.groupBy("id").agg(F.max("seq").alias("seq"), F.max("stars").alias("stars"))
+    return clustered_by_id(highs)
 
 
 @job
@@ -130,8 +132,7 @@ def stream_change_feed(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
     """Emit a change event whenever a message really alters the keyed table."""
-    feed = ChangeFeed(STORED_REPOS.read(spark, data_dir), folder)
-    return feed.catch_up(MESSAGES.stream(spark, data_dir, keep_seq_order=True))
+    return catch_up_in_order(ChangeFeed(STORED_REPOS.read(spark, data_dir), folder), data_dir)
 
 
 @job
@@ -139,5 +140,4 @@ def stream_star_milestones(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
     """Alert once when a repository is seen to pass 500, 1,000, 5,000 or 10,000 stars."""
-    alerts = MilestoneAlerts(spark, folder)
-    return alerts.catch_up(MESSAGES.stream(spark, data_dir, keep_seq_order=True))
+    return catch_up_in_order(MilestoneAlerts(spark, folder), data_dir)

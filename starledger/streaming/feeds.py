@@ -9,9 +9,11 @@ from starledger.jobs import job
 from starledger.operators.joins import lookup
 from starledger.operators.messages import clean_records, decode
 from starledger.schemas import MESSAGE, RECORD, RECORD_FIELDS, as_ddl
+from starledger.sources.outputs import print_rows
 from starledger.sources.scratch import materialize
 from starledger.sources.tables import CATALOG, MESSAGES
 from starledger.streaming.base import BatchwiseJob, StreamJob
+from starledger.streaming.state import split_by_ids
 
 _FEED_ROW = f"seq BIGINT, {as_ddl(RECORD)}"
 
@@ -19,7 +21,8 @@ _FEED_ROW = f"seq BIGINT, {as_ddl(RECORD)}"
 class CleanFeed(StreamJob):
     """Appends every record with a usable language to a sink of any streaming `format`.
 
-    File formats write to the job's folder unless `options` name a `path`; "console" prints.
+    File formats write to the job's folder unless `options` name a `path`. "console" prints every
+    record in full, where Spark's own sink would show the start of the first twenty.
     """
 
     def __init__(
@@ -30,7 +33,10 @@ class CleanFeed(StreamJob):
         self._options = {"path": f"{self.folder}/records", **options}
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return clean_records(stream).writeStream.format(self._format).options(**self._options)
+        sink = clean_records(stream).writeStream
+        if self._format == "console":
+            return sink.foreachBatch(lambda records, _: print_rows(records))
+        return sink.format(self._format).options(**self._options)
 
     def result(self) -> DataFrame:
         return self.spark.read.load(format=self._format, schema=_FEED_ROW, **self._options)
@@ -84,7 +90,7 @@ class Quarantine(StreamJob):
 class LanguageFill(BatchwiseJob):
     """Passes records on, taking the language from the catalogue where their own is not usable.
 
-    Only the records that need the lookup are shuffled, and the catalogue need not be small.
+    Only the records that need the lookup, and their own catalogue entries, are shuffled.
     """
 
     def __init__(self, catalog: DataFrame, folder: str | None = None):
@@ -98,7 +104,8 @@ class LanguageFill(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         marked = materialize(batch, "records").withColumn("from_catalog", ~has_usable_language())
         lacking = marked.where("from_catalog").drop("language")
-        filled = lookup(lacking, self._languages, ["id"], spread_by="seq")
+        languages, _ = split_by_ids(self._languages, lacking)
+        filled = lookup(lacking, languages, ["id"], spread_by="seq")
         self._records.append(batch_id, marked.where("NOT from_catalog").unionByName(filled))
 
     def result(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.jobs import job
 from starledger.operators.messages import clean_records
+from starledger.schemas import PARTITIONED_ROW
 from starledger.sources.keyed_table import KeyedTable, working_table
 from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import MESSAGES
@@ -61,6 +62,16 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
 
 
+def ingest_partitions(messages: DataFrame, folder: str) -> DataFrame:
+    """Ingest a stream of `log_partition`, `log_offset`, `sent_at` and `value`; return the table.
+
+    Without keys, a repository's messages are scattered over the partitions. The latest `sent_at`
+    wins, then the greater partition and offset, so a partition that lags changes nothing.
+    """
+    table = working_table(messages.sparkSession, folder, PARTITIONED_ROW)
+    return Ingest(table, folder).catch_up(messages)
+
+
 @job
 def stream_ingest_repos(
     spark: SparkSession, data_dir: str, *, folder: str | None = None

@@ -17,7 +17,7 @@ from starledger.operators.search import TRENDING, Search
 from starledger.sources.journal import Journal
 from starledger.sources.tables import MESSAGES
 from starledger.streaming.base import BatchwiseJob
-from starledger.streaming.state import revision
+from starledger.streaming.state import latest_by_id, revision, split_by_ids
 
 
 class LiveLanguageCounts(BatchwiseJob):
@@ -26,7 +26,7 @@ class LiveLanguageCounts(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._records = self.journal(
-            "records", "seq BIGINT, id BIGINT, language STRING, stars BIGINT", fold=latest_per_key
+            "records", "seq BIGINT, id BIGINT, language STRING, stars BIGINT", fold=latest_by_id
         )
         self._report = self.journal(
             "report", "language STRING, repo_count BIGINT, total_stars BIGINT, place INT"
@@ -67,7 +67,7 @@ class LiveTrendingList(BatchwiseJob):
         self._search = search
         details = "name STRING, stars BIGINT, language STRING"
         record = f"seq BIGINT, id BIGINT, {details}"
-        self._records = self.journal("records", record, fold=latest_per_key)
+        self._records = self.journal("records", record, fold=latest_by_id)
         self._matches = self.journal("matches", record)
         self._list = self.journal("list", f"id BIGINT, place INT, {details}")
 
@@ -83,7 +83,7 @@ class LiveTrendingList(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         old, new = _upsert(self._records, batch, batch_id)
-        untouched = self._matches.read(before=batch_id).join(old, "id", "anti")
+        _, untouched = split_by_ids(self._matches.read(before=batch_id), old)
         matches = untouched.unionByName(new.where(F.col("stars").isNotNull()))
         leaders = top_k(self._matches.replace(batch_id, matches), "stars", self._search.top_k)
         self._list.replace(batch_id, leaders.drop("seq"))
@@ -94,8 +94,8 @@ class LiveTrendingList(BatchwiseJob):
 
 def _upsert(records: Journal, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Note a batch in `records`; return the current records of its ids before and after it."""
-    arrived = records.append(batch_id, latest_per_key(batch))
-    held = records.read(before=batch_id).join(arrived, "id", "semi")
+    arrived = records.append(batch_id, latest_by_id(batch))
+    held, _ = split_by_ids(records.read(before=batch_id), arrived)
     return latest_per_key(held), latest_per_key(held.unionByName(arrived))
 
 

@@ -4,56 +4,50 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.jobs import job
+from starledger.sources import files
 from starledger.sources.keyed_table import working_table
-from starledger.sources.message_log import FileLog
 from starledger.sources.scratch import scratch_folder
 from starledger.sources.tables import MESSAGES, STORED_REPOS
 from starledger.streaming.ingest import Ingest
+from starledger.streaming.steps import InSeqSteps
 
-# One batch that is finished, one that is written but not recorded, and one that is unread.
-_BATCHES = 3
+# One batch that is finished, one that is written but not recorded, and at least one that is unread.
+_FEWEST_BATCHES = 3
 _INTERRUPTED_BATCH = 1
+_PLANNED_STOP = "Planned stop of the restart drill"
 
 
 class _InterruptedIngest(Ingest):
-    """Stops after a batch is in the table and before Spark has recorded it as done."""
-
-    interrupted = False
+    """Stops once in the life of its folder: when a batch is in the table but not yet recorded."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        if batch_id == _INTERRUPTED_BATCH:
-            self.interrupted = True
-            raise InterruptedError("Planned stop of the restart drill")
+        stopped = f"{self.folder}/stopped"
+        if batch_id == _INTERRUPTED_BATCH and not files.exists(self.spark, stopped):
+            files.mark_finished(self.spark, stopped)
+            raise InterruptedError(_PLANNED_STOP)
 
 
-def rehearse_restart(log: FileLog, initial_rows: DataFrame, folder: str) -> DataFrame:
-    """Ingest `log` with a stop in the middle and two restarts, and return the final table.
+def rehearse_restart(log: DataFrame, initial_rows: DataFrame, folder: str) -> DataFrame:
+    """Ingest a stream of log files with a stop in the middle and two restarts; return the table.
 
     The first restart replays the interrupted batch and reads the rest; the second finds nothing
-    new. Each repeats the table's setup, as a new process would.
+    new. Each repeats the table's setup, as a new process would. Batches are ranges of `seq` of
+    bounded size, so the stop can fall inside a file. A later call takes only what is new.
     """
-    log = _in_several_batches(log, f"{folder}/log")
-    table = working_table(log.spark, folder)
-    first_run = _InterruptedIngest(table.create(initial_rows), folder)
-    try:
-        first_run.catch_up(log.stream())
-    except StreamingQueryException:
-        if not first_run.interrupted:
-            raise
-    Ingest(table.create(initial_rows), folder).catch_up(log.stream())
-    return Ingest(table.create(initial_rows), folder).catch_up(log.stream())
 
+    def start_anew() -> DataFrame:
+        table = working_table(log.sparkSession, folder).create(initial_rows)
+        ingest = _InterruptedIngest(table, folder)
+        return InSeqSteps(ingest, min_steps=_FEWEST_BATCHES).catch_up(log)
 
-def _in_several_batches(log: FileLog, spare_path: str) -> FileLog:
-    """A stream can stop only between files, so a log with too few is copied into smaller ones."""
-    file_count = len(log.read().inputFiles())
-    if file_count < _BATCHES:
-        file_count = _BATCHES * log.spark.sparkContext.defaultParallelism
-        log.read().repartitionByRange(file_count, "seq").write.parquet(spare_path)
-        log = FileLog(log.spark, spare_path)
-        file_count = len(log.read().inputFiles())
-    return FileLog(log.spark, log.path, files_per_batch=max(1, file_count // _BATCHES))
+    try:
+        start_anew()
+    except StreamingQueryException as error:
+        if _PLANNED_STOP not in str(error):
+            raise
+        start_anew()
+    return start_anew()
 
 
 @job
@@ -61,6 +55,6 @@ def stream_ingest_resume(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
     """Stop the ingest into a copy of the stored table halfway, restart it, and return the table."""
-    log = FileLog(spark, MESSAGES.path(data_dir))
+    log = MESSAGES.stream(spark, data_dir, keep_seq_order=True)
     folder = folder or scratch_folder(spark, "restart-drill")
     return rehearse_restart(log, STORED_REPOS.read(spark, data_dir), folder)

@@ -11,9 +11,9 @@ from starledger.operators.messages import decode
 from starledger.operators.sequences import max_before, scan
 from starledger.schemas import MESSAGE, as_ddl
 from starledger.sources.scratch import materialize
-from starledger.sources.tables import MESSAGES
 from starledger.streaming.base import BatchwiseJob
-from starledger.streaming.state import OUT_OF_ORDER, clustered_by_day, unseen
+from starledger.streaming.state import clustered_by_day, last_in_order, unseen
+from starledger.streaming.steps import catch_up_in_order
 
 
 class RepeatFilter(BatchwiseJob):
@@ -25,14 +25,20 @@ class RepeatFilter(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
+        self._front = self.journal("front", "seq BIGINT")
         self._seen = self.journal("seen", "day DATE, digest BINARY", fold=clustered_by_day)
         self._passed = self.journal("passed", MESSAGE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy(_day(), "value").agg(
-            F.min("seq").alias("seq"), F.min_by("sent_at", "seq").alias("sent_at")
+            F.min("seq").alias("seq"),
+            F.min_by("sent_at", "seq").alias("sent_at"),
+            F.max("seq").alias("last_seq"),
         )
-        new = unseen(firsts.select("*", _digest()), ["digest"], self._seen, batch_id)
+        firsts = materialize(firsts.select("*", _digest()), "firsts")
+        (last_seq,) = self._front.read(before=batch_id).first() or (None,)
+        self._front.replace(batch_id, firsts.agg(last_in_order(last_seq, last="last_seq")))
+        new = unseen(firsts, ["digest"], self._seen, batch_id)
         passed = self._passed.append(batch_id, new.select(*MESSAGE.names))
         self._seen.append(batch_id, clustered_by_day(passed.select(_day(), _digest())))
 
@@ -74,14 +80,9 @@ class LatenessRouter(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last_seq, newest_micros = self._front.read(before=batch_id).first() or (None, None)
         newest = F.timestamp_micros(F.lit(newest_micros).cast("long"))
-        messages = materialize(batch, "messages")
-        seq = F.when(F.min("seq") <= last_seq, F.raise_error(OUT_OF_ORDER))
-        front = messages.agg(
-            seq.otherwise(F.greatest(F.max("seq"), F.lit(last_seq))).alias("seq"),
-            F.unix_micros(F.greatest(F.max("sent_at"), newest)).alias("newest_micros"),
-        )
-        self._front.replace(batch_id, front)
-        self._routed.append(batch_id, self._route(messages, newest))
+        newest_after = F.unix_micros(F.greatest(F.max("sent_at"), newest)).alias("newest_micros")
+        self._front.replace(batch_id, batch.agg(last_in_order(last_seq), newest_after))
+        self._routed.append(batch_id, self._route(batch, newest))
 
     def _route(self, batch: DataFrame, newest_before_batch: Column) -> DataFrame:
         is_late = micros_between("sent_at", "newest_before") > self._tolerance_micros
@@ -105,8 +106,7 @@ def stream_drop_repeats(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
     """Thin out the log by passing each distinct payload once a day, and list what passed."""
-    stream = MESSAGES.stream(spark, data_dir, keep_seq_order=True)
-    passed = RepeatFilter(spark, folder).catch_up(stream)
+    passed = catch_up_in_order(RepeatFilter(spark, folder), data_dir)
     return decode(passed, ["id"]).select("seq", "sent_at", "id")
 
 
@@ -115,5 +115,4 @@ def stream_late_messages(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
     """Route messages that arrive long after newer ones to a side output, with how late they are."""
-    stream = MESSAGES.stream(spark, data_dir, keep_seq_order=True)
-    return LatenessRouter(spark, folder).catch_up(stream).drop("value")
+    return catch_up_in_order(LatenessRouter(spark, folder), data_dir).drop("value")

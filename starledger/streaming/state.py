@@ -6,9 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.joins import screen
+from starledger.operators.latest import latest_per_key
 from starledger.sources.journal import Journal
 
 OUT_OF_ORDER = "The log is not in seq order: a batch holds messages from before an earlier batch"
+# Up to this many ids of a batch are fetched, so that a filter on them can reach the scan.
+MAX_FETCHED_IDS = 1_000
 
 
 def on_days_of(rows: DataFrame, margin: int = 0) -> Column:
@@ -26,6 +30,39 @@ def clustered_by_day(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("day")
 
 
+def clustered_by_id(rows: DataFrame) -> DataFrame:
+    """Order each file by `id`, so that Parquet's statistics let readers skip the other ids."""
+    return rows.sortWithinPartitions("id")
+
+
+def latest_by_id(rows: DataFrame) -> DataFrame:
+    """Each id's row with the greatest `seq`, laid out to be kept as state."""
+    return clustered_by_id(latest_per_key(rows))
+
+
+def split_by_ids(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `state` whose id is in `batch`, and the others, which are never shuffled.
+
+    For a small batch, only the pages that may hold its ids are read. A larger one touches most
+    pages anyway, and a bitmap of its ids sorts the rows out where they lie.
+    """
+    if not state.inputFiles():
+        return state.join(batch, "id", "semi"), state.join(batch, "id", "anti")
+    ids = batch.select("id").distinct()
+    fetched = [row.id for row in ids.take(MAX_FETCHED_IDS + 1)]
+    if len(fetched) <= MAX_FETCHED_IDS:
+        is_touched = F.col("id").isin(fetched)
+        return state.where(is_touched), state.where(~is_touched)
+    likely, clear = screen(state, ids, ["id"])
+    return likely.join(ids, "id", "semi"), clear.unionByName(likely.join(ids, "id", "anti"))
+
+
+def last_in_order(last_seq: int | None, first: str = "seq", last: str = "seq") -> Column:
+    """An aggregate for a log's last position after a batch, which must follow `last_seq`."""
+    checked = F.when(F.min(first) <= last_seq, F.raise_error(OUT_OF_ORDER))
+    return checked.otherwise(F.greatest(F.max(last), F.lit(last_seq))).alias("seq")
+
+
 def earlier_rows(state: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of `state` for the ids in `batch`, for jobs that need the log in `seq` order.
 
@@ -33,7 +70,7 @@ def earlier_rows(state: DataFrame, batch: DataFrame) -> DataFrame:
     """
     starts = batch.groupBy("id").agg(F.min("seq").alias("_first_seq"))
     seq = F.when(F.col("seq") >= F.col("_first_seq"), F.raise_error(OUT_OF_ORDER))
-    touched = state.join(starts, "id")
+    touched = split_by_ids(state, batch)[0].join(starts, "id")
     return touched.withColumn("seq", seq.otherwise(F.col("seq"))).drop("_first_seq")
 
 

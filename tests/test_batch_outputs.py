@@ -17,14 +17,14 @@ from starledger.plans.reports.backfill import backfill_language_reports
 from starledger.plans.reports.repos import export_repos_by_stars
 from starledger.plans.upkeep import table as upkeep
 from starledger.plans.upkeep.archive import LogArchive
-from starledger.plans.upkeep.log import compact
+from starledger.plans.upkeep.log import compact, union_record_feeds
+from starledger.plans.upkeep.purge import purge_deleted_repos
 from starledger.schemas import CATALOG_ENTRY, MESSAGE, RECORD
-from starledger.sources.daily_table import DailyTable
 from starledger.sources.keyed_table import working_table
 from starledger.sources.message_log import FileLog
 from starledger.sources.tables import MESSAGES, SIGHTINGS, STORED_REPOS
 from tests.comparison import assert_matches_sql, assert_same_table
-from tests.made_up_data import catalog_entry, frame, message, record, write_file
+from tests.made_up_data import catalog_entry, frame, message, record, write_file, write_tables
 
 
 def data_files(folder) -> set:
@@ -71,14 +71,46 @@ def test_the_export_is_in_place_order_across_its_files(spark, tmp_path, sample_d
 
 
 def test_a_backfill_replaces_only_its_own_days(spark, tmp_path, awkward_data):
-    everything = backfill_language_reports(spark, awkward_data, folder=str(tmp_path))
+    settings = {"folder": str(tmp_path), "table_name": "backfilled"}
+    columns = backfill_language_reports(spark, awkward_data, **settings).columns
     before, day = data_files(tmp_path), date(2024, 1, 9)
-    backfill_language_reports(spark, awkward_data, first_day=day, last_day=day, folder=tmp_path)
+    backfill_language_reports(spark, awkward_data, first_day=day, last_day=day, **settings)
     assert {path.parent.name for path in before ^ data_files(tmp_path)} == {f"report_date={day}"}
-    stored = DailyTable(spark, str(tmp_path), everything.schema, "report_date").read()
+    stored = spark.newSession().table("backfilled").select(*columns)
     assert_matches_sql(stored, backfill_language_reports, awkward_data)
 
 
+@pytest.mark.parametrize("job", [publish.publish_daily_trending, union_record_feeds])
+def test_a_retry_appends_nothing_twice(spark, tmp_path, awkward_data, job):
+    job(spark, awkward_data, folder=str(tmp_path / "out"))
+    assert_matches_sql(job(spark, awkward_data, folder=str(tmp_path / "out")), job, awkward_data)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [upkeep.merge_sightings_into_table, upkeep.merge_freshest_wins, upkeep.sync_table_from_catalog],
+)
+def test_a_merge_rewrites_nothing_and_a_second_adds_no_file(spark, tmp_path, awkward_data, job):
+    job(spark, awkward_data, folder=str(tmp_path))
+    (generation,) = tmp_path.glob("table/generation-*")
+    written = data_files(generation)
+    job(spark, awkward_data, folder=str(tmp_path))
+    assert data_files(tmp_path / "table") == written
+
+
+def test_a_purge_keeps_other_messages_as_they_are_and_is_done_once(spark, tmp_path):
+    staying = [message(1, 1), message(2, None), message(3) | {"value": b"\xff"}]
+    tables = {"repo_messages": [*staying, message(4, 2, language=None)]}
+    data_dir = write_tables(tmp_path / "data", repo_catalog=[catalog_entry(1)], **tables)
+    purge_deleted_repos(spark, data_dir, folder=str(tmp_path / "out"))
+    written = data_files(tmp_path)
+    again = purge_deleted_repos(spark, data_dir, folder=str(tmp_path / "out")).collect()
+    assert set(map(tuple, again)) == {("log", 1, 1, 1), ("log", None, 2, 2)}
+    assert data_files(tmp_path) == written
+    (log,) = tmp_path.glob("out/log/*")
+    assert_same_table(spark.read.parquet(str(log)), frame(spark, staying, MESSAGE))
+
+
 def test_merging_the_same_sightings_again_changes_nothing(spark, tmp_path, awkward_data):
     first, second = (
         upkeep.merge_sightings_into_table(spark, awkward_data, folder=str(tmp_path))

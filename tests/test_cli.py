@@ -19,6 +19,8 @@ def test_publish_ingest_compact_and_report(tmp_path, capsys):
     main(["publish", "--catalog", str(catalog), "--catalog-format", "json", *as_of, *log])
     main(["ingest", *log, *table, "--progress", str(tmp_path / "progress")])
     main(["compact", *table])
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert "/table/generation-00000000-" in superseded
     main(["report", *table, *as_of, "--top-k", "1"])
 
     assert [line.split("\t") for line in capsys.readouterr().out.splitlines()] == [
@@ -43,6 +45,12 @@ def test_run_passes_a_jobs_settings(spark, tmp_path):
     assert [row.stars for row in spark.read.parquet(out).collect()] == [10]
 
 
+def test_run_assumes_no_date(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["run", "recent_language_trends", "--data", "anywhere"])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["run", "--help"])

@@ -1,6 +1,7 @@
 """The Kafka log and the Cassandra table against stand-ins. No service is started or reached."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql.datasource import (
 from starledger.defaults import FIRST_DAY
 from starledger.plans.producer.publish import publish_search
 from starledger.plans.reports.languages import report_on_table
-from starledger.schemas import CATALOG_ENTRY
+from starledger.schemas import CATALOG_ENTRY, KEYED_ROW, PARTITIONED_ROW, RECORD
 from starledger.sources.keyed_table import CassandraKeyedTable
 from starledger.sources.message_log import KafkaLog
 from starledger.streaming.ingest import Ingest
@@ -73,14 +74,65 @@ def kafka_format(spark) -> str:
     return Kafka.name()
 
 
-def test_publish_ingest_and_report_through_the_connectors(spark, kafka_format, tmp_path):
+@pytest.fixture
+def cassandra_table(spark, tmp_path) -> CassandraKeyedTable:
+    """A table in a format that, like Cassandra, shows each key's row with the latest write time."""
+    folder = tmp_path / "cassandra"
+    folder.mkdir()
+    fields, record_type = RECORD.names, RECORD
+
+    class Table(DataSourceWriter, DataSourceReader):
+        def __init__(self, options):
+            assert (options["keyspace"], options["table"]) == ("keyspace", "repos")
+            self.write_time = options.get("writetime")
+
+        def write(self, rows):
+            for row in rows:
+                values = json.dumps([row[name] for name in fields])
+                (folder / f"{row[self.write_time]:020d}-{row.id}").write_text(values)
+            return WriterCommitMessage()
+
+        def read(self, partition):
+            writes = (json.loads(path.read_text()) for path in sorted(folder.iterdir()))
+            yield from {values[0]: tuple(values) for values in writes}.values()
+
+    class Cassandra(DataSource):
+        @classmethod
+        def name(cls):
+            return "cassandra_stand_in"
+
+        def schema(self):
+            return record_type
+
+        def writer(self, schema, overwrite):
+            return Table(self.options)
+
+        def reader(self, schema):
+            return Table(self.options)
+
+    spark.dataSource.register(Cassandra)
+    return CassandraKeyedTable(spark, "spark_catalog.keyspace.repos", format=Cassandra.name())
+
+
+def test_the_newest_record_wins_in_cassandra_though_its_batch_came_first(spark, cassandra_table):
+    for seq in (9, -4):
+        cassandra_table.upsert(frame(spark, [record(1, seq=seq, stars=seq)], KEYED_ROW))
+    for day, offset in ((1, 3), (0, 100)):
+        place = {"sent_at": START + timedelta(day), "log_partition": day, "log_offset": offset}
+        cassandra_table.upsert(frame(spark, [record(2, stars=offset, **place)], PARTITIONED_ROW))
+    assert dict(cassandra_table.read().select("id", "stars").collect()) == {1: 9, 2: 3}
+
+
+def test_publish_ingest_and_report_through_the_connectors(
+    spark, kafka_format, cassandra_table, tmp_path
+):
     log = KafkaLog(spark, str(tmp_path), "repos", format=kafka_format)
     entries = [catalog_entry(1), catalog_entry(2, language=None)]
     publish_search(frame(spark, entries, CATALOG_ENTRY), log, FIRST_DAY)
     assert json.loads((tmp_path / "repos" / "1").read_bytes()) == record(1)
     assert log.read().count() == 2
 
-    table = CassandraKeyedTable(spark, "spark_catalog.keyspace.repos")
-    rows = Ingest(table, str(tmp_path)).catch_up(log.stream()).collect()
-    assert [row.asDict() for row in rows] == [record(1)]
-    assert report_on_table(table, FIRST_DAY).count() == 2
+    for name, stream in (("by-offset", log.stream()), ("by-time", log.partition_stream())):
+        rows = Ingest(cassandra_table, str(tmp_path / name)).catch_up(stream).collect()
+        assert [row.asDict() for row in rows] == [record(1)]
+    assert report_on_table(cassandra_table, FIRST_DAY).count() == 2

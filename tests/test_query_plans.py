@@ -4,11 +4,13 @@ import pytest
 
 from starledger.defaults import FIRST_DAY
 from starledger.jobs import all_jobs
+from starledger.operators.joins import screen
 from starledger.operators.messages import accepted_records
 from starledger.sources.journal import Journal
 from starledger.sources.keyed_table import working_table
-from starledger.sources.tables import MESSAGES, STORED_REPOS, dealt_out
-from starledger.streaming.state import unseen
+from starledger.sources.scratch import materialize
+from starledger.sources.tables import MESSAGES, STORED_REPOS
+from starledger.streaming.state import split_by_ids, unseen
 from tests.made_up_data import frame
 
 JOBS = all_jobs()
@@ -26,7 +28,7 @@ def test_reading_the_keyed_table_shuffles_nothing_and_prunes_columns(spark, samp
     table = working_table(spark, tmp_path).create(STORED_REPOS.read(spark, sample_data))
     plan = plan_of(table.read().select("language"))
     assert "Exchange" not in plan
-    assert "ReadSchema: struct<id:bigint,language:string,seq:bigint>" in plan
+    assert "ReadSchema: struct<id:bigint,language:string,seq:bigint,revision:" in plan
 
 
 def test_stream_state_is_read_only_for_the_days_of_the_batch(spark, tmp_path):
@@ -68,6 +70,23 @@ def test_jobs_that_compare_ranges_or_pairs_need_no_cross_join(spark, sample_data
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
-@pytest.mark.parametrize(("size", "shuffled"), [(10**3, False), (1_500_000, True), (10**14, False)])
-def test_only_inputs_that_leave_cores_idle_are_dealt_out(spark, size, shuffled):
-    assert ("Exchange" in plan_of(dealt_out(spark.range(9), "id", size))) == shuffled
+def test_a_small_batch_reads_only_its_own_state_and_shuffles_none(foreign_spark):
+    state = materialize(foreign_spark.range(50_000), "state")
+    touched, others = split_by_ids(state, foreign_spark.range(7, 9))
+    assert "In(id, [7,8])" in plan_of(touched)
+    assert "Exchange" not in plan_of(touched) + plan_of(others)
+    assert (touched.count(), others.count()) == (2, 49_998)
+
+
+def test_a_large_batch_shuffles_hardly_more_state_than_its_own(foreign_spark):
+    state, batch = materialize(foreign_spark.range(200_000), "state"), foreign_spark.range(5_000)
+    touched, others = split_by_ids(state, batch)
+    assert (touched.count(), others.count()) == (5_000, 195_000)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(touched)
+    assert 5_000 <= screen(state, batch, ["id"])[0].count() < 5_100
+
+
+@pytest.mark.parametrize("name", ["decode_messages", "repo_renames"])
+def test_no_input_is_shuffled_more_often_than_its_job_needs(foreign_spark, large_sample_data, name):
+    shuffles = plan_of(JOBS[name](foreign_spark, large_sample_data)).count(") Exchange")
+    assert shuffles == (name == "repo_renames")

@@ -67,8 +67,8 @@ class TestKeyedTable:
         assert len(list(tmp_path.glob("table/generation-*"))) == 2
 
     def test_a_grown_table_gets_more_buckets(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr("starledger.sources.keyed_table.BUCKET_BYTES", 200)
         table = working_table(spark, tmp_path).create(writes(spark, (1, 1, 10), (2, 1, 20)))
+        monkeypatch.setattr("starledger.sources.keyed_table.BUCKET_BYTES", 200)
         table.compact()
         table.upsert(writes(spark, (2, 2, 21)))
         generations = sorted(tmp_path.glob("table/generation-*"))
@@ -76,6 +76,24 @@ class TestKeyedTable:
         assert before < after
         assert stars(table.read()) == [(1, 10), (2, 21)]
 
+    def test_large_initial_rows_get_more_buckets(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("starledger.sources.keyed_table.BUCKET_BYTES", 200)
+        working_table(spark, tmp_path).create(materialize(writes(spark, (1, 1, 10)), "initial"))
+        (generation,) = tmp_path.glob("table/generation-*")
+        assert int(generation.name.split("-")[3]) > 8
+
+    def test_revisions_overrule_held_rows_and_yield_to_later_messages(self, spark, tmp_path):
+        held = writes(spark, (1, 5, 10), (2, 5, 20), (3, None, 30))
+        table = working_table(spark, tmp_path).create(held)
+        for count in (11, 12):
+            changes = writes(spark, (1, 2, count), (2, 5, 0), (3, None, count), (4, None, count))
+            table.revise(changes.withColumn("deletes", F.col("id") == 2))
+            table.upsert(held)
+            assert stars(table.read()) == [(1, count), (3, count), (4, count)]
+        table.upsert(writes(spark, (1, 6, 60), (2, 6, 60)))
+        table.compact()
+        assert stars(table.read()) == [(1, 60), (2, 60), (3, 12), (4, 12)]
+
     def test_folders_of_earlier_runs_are_never_removed(self, spark, tmp_path):
         working_table(spark, tmp_path).create().upsert(writes(spark, (1, 1, 10)))
         (original,) = (tmp_path / "table").iterdir()
@@ -148,10 +166,11 @@ class TestDailyTable:
         table = DailyTable(spark, str(tmp_path), rows.schema, "day")
         assert ids(table.read()) == []
         table.replace_days(rows, days[0], days[2])
+        assert ids(table.register("three_days")) == [1, 2, 3]
         table.replace_days(frame(spark, [{"day": days[1], "id": 20}], rows.schema), *days[1:])
         with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
             table.replace_days(failing(rows, "id"), days[0], days[2])
-        assert ids(table.read()) == [1, 20]
+        assert ids(table.read()) == ids(table.register("three_days")) == [1, 20]
 
 
 class TestScratch:
@@ -173,12 +192,13 @@ class TestScratch:
 
 
 class TestKafkaRows:
-    def test_positions_are_unique_and_rise_within_a_partition(self, spark):
+    def test_offsets_are_positions_only_in_a_topic_of_one_partition(self, spark):
         places = [{"partition": p, "offset": o, "timestamp": START} for o in (0, 1) for p in (0, 9)]
         schema = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
         rows = frame(spark, places, schema)
-        positions = [row.seq for row in from_kafka_rows(rows).collect()]
-        assert positions == sorted(set(positions))
+        assert [row.seq for row in from_kafka_rows(rows.where("partition = 0")).collect()] == [0, 1]
+        with pytest.raises(Exception, match="several partitions"):
+            from_kafka_rows(rows).collect()
 
     def test_a_repository_is_sent_under_one_key_and_in_order(self, spark):
         messages = encode(writes(spark, (7, 3, 30), (7, 1, 10), (7, 2, 20)))

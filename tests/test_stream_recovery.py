@@ -5,6 +5,7 @@ twice: its commit is taken back, along with one of the job's writes for it, whic
 between two writes leaves behind. A last start finds nothing new.
 """
 
+import os
 import shutil
 from pathlib import Path
 
@@ -92,10 +93,28 @@ def test_cuts_restarts_and_a_replay_change_nothing(outcome, awkward_data, name):
     assert_matches_sql(outcome, JOBS[name], awkward_data)
 
 
-@pytest.mark.parametrize("name", sorted(NEED_SEQ_ORDER - {"stream_drop_repeats"}))
+@pytest.mark.parametrize("name", sorted(NEED_SEQ_ORDER))
 def test_a_log_out_of_order_is_refused(spark, tmp_path, name):
     data_dir = write_tables(tmp_path / "data", repo_messages=[message(5)])
     JOBS[name](spark, data_dir, folder=str(tmp_path / "job"))
     write_file(Path(MESSAGES.path(data_dir)) / "older.parquet", [message(4)], MESSAGES.schema)
     with pytest.raises(Exception, match="not in seq order"):
         JOBS[name](spark, data_dir, folder=str(tmp_path / "job"))
+
+
+@pytest.mark.parametrize("name", [*sorted(NEED_SEQ_ORDER), "stream_ingest_resume"])
+def test_a_backlog_runs_in_bounded_steps_whatever_its_file_times_say(
+    spark, tmp_path, monkeypatch, awkward_data, name
+):
+    tables = awkward_tables()
+    parts = thirds(tables.pop(MESSAGES.name))
+    data_dir = write_tables(tmp_path / "the data", **tables)
+    log = Path(MESSAGES.path(data_dir))
+    for age, rows in enumerate(parts):
+        write_file(log / f"arrival-{age}.parquet", rows, MESSAGES.schema)
+        os.utime(log / f"arrival-{age}.parquet", (0, log.stat().st_mtime - 60 * age))
+    waiting = sum(path.stat().st_size for path in log.glob("arrival-*"))
+    monkeypatch.setattr("starledger.streaming.steps.batch_bytes", lambda _: waiting // 4 + 1)
+    result = JOBS[name](spark, data_dir, folder=str(tmp_path / "job"))
+    assert_matches_sql(result, JOBS[name], awkward_data)
+    assert sorted(path.name for path in tmp_path.glob("job/steps-done/*")) == ["0", "1", "2"]

@@ -1,22 +1,29 @@
 """What the stream jobs put out between batches, and in their side outputs."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from starledger.defaults import FIRST_DAY
 from starledger.operators.messages import accepted_records
-from starledger.schemas import MESSAGE, RECORD, SIGHTING
+from starledger.plans.producer.publish import publish_sightings
+from starledger.schemas import MESSAGE, PARTITIONED_ROW, RECORD, SIGHTING
 from starledger.sources.keyed_table import ParquetKeyedTable, working_table
 from starledger.sources.message_log import FileLog
 from starledger.sources.tables import MESSAGES, stream_parquet
-from starledger.streaming.deliveries import UndeliveredSightings, polls_and_messages
+from starledger.streaming.deliveries import (
+    UndeliveredSightings,
+    polls_and_messages,
+    stream_unpublished_sightings,
+)
 from starledger.streaming.feeds import CleanFeed, Quarantine
-from starledger.streaming.ingest import Ingest
+from starledger.streaming.ingest import Ingest, ingest_partitions
 from starledger.streaming.live_reports import LiveLanguageCounts, LiveTrendingList
+from starledger.streaming.replay import QuarantiningIngest
 from starledger.streaming.restart_drill import rehearse_restart
 from starledger.streaming.routing import LatenessRouter, RepeatFilter
 from starledger.streaming.sessions import PollSessions
 from tests.comparison import assert_same_table
-from tests.made_up_data import frame, message, record, sighting, write_file
+from tests.made_up_data import frame, message, record, sighting, write_file, write_tables
 
 
 class Inbox:
@@ -79,24 +86,73 @@ def test_ingest_can_keep_running(spark, tmp_path, log):
         query.stop()
 
 
-def test_the_restart_drill_replays_only_the_interrupted_batch(spark, tmp_path, log, monkeypatch):
+def test_the_restart_drill_replays_one_batch_and_survives_real_restarts(
+    spark, tmp_path, log, monkeypatch
+):
     batches = []
     upsert = ParquetKeyedTable.upsert
 
     def noting_upsert(table, records):
         upsert(table, records)
-        batches.extend(column(records, "seq"))
+        batches.append(column(records, "seq"))
 
     monkeypatch.setattr(ParquetKeyedTable, "upsert", noting_upsert)
-    for seq in range(3):
-        log.receive(message(seq, seq))
-    stored = frame(spark, [record(9)], RECORD)
-    table = rehearse_restart(FileLog(spark, str(log.folder)), stored, str(tmp_path / "drill"))
-    finished, interrupted, replayed, unread = batches
-    assert interrupted == replayed and {finished, interrupted, unread} == {0, 1, 2}
-    assert column(table, "id") == [0, 1, 2, 9]
-    ingest = Ingest(working_table(spark, tmp_path / "drill"), str(tmp_path / "drill"))
-    assert ingest.counts()["accepted"] == 3
+    stored, folder = frame(spark, [record(9)], RECORD), str(tmp_path / "drill")
+    one_file = log.receive(*(message(seq, seq) for seq in range(3)))
+    for _ in range(2):
+        assert column(rehearse_restart(one_file, stored, folder), "id") == [0, 1, 2, 9]
+        assert batches == [[0], [1], [1], [2]]
+    table = rehearse_restart(log.receive(message(3, 3)), stored, folder)
+    assert column(table, "id") == [0, 1, 2, 3, 9] and batches[4:] == [[3]]
+    assert Ingest(working_table(spark, folder), folder).counts()["accepted"] == 4
+
+
+def test_a_lagging_partition_overwrites_nothing_newer(spark, tmp_path):
+    schema = StructType([*PARTITIONED_ROW.fields[-3:], MESSAGE["value"]])
+    log = Inbox(spark, tmp_path / "log", schema)
+
+    def sent(partition, offset, id, day, stars):
+        return message(0, id, day, stars=stars) | {"log_partition": partition, "log_offset": offset}
+
+    first = [sent(1, 3, 1, 1, 999), sent(1, 4, 2, 0, 20), sent(1, 6, 3, 0, 30), sent(1, 5, 3, 0, 1)]
+    ingest_partitions(log.receive(*first), str(tmp_path))
+    lagging = log.receive(sent(0, 100, 1, 0, 1), sent(0, 101, 2, 0, 1), sent(0, 102, 4, 0, 40))
+    table = ingest_partitions(lagging, str(tmp_path))
+    assert dict(table.select("id", "stars").collect()) == {1: 999, 2: 20, 3: 30, 4: 40}
+
+
+def test_a_replay_recovers_misshapen_messages_and_leaves_the_others(spark, tmp_path, log):
+    # Deliberately misshapen payloads.
+    payloads = {
+        1: b'[{"ID": "1", "Language": "Go", "stars": "007", "forks": "-1"}]',
+        3: b'{"id": "2", "language": "Go", "stars": null, "STARS": 5, "forks": -1}',
+        4: b'[{"id": 3, "language": "Go"}, {"id": 4, "language": "Go"}]',
+        5: b'{"id": " 5", "language": "Go"}',
+        6: b"\xff",
+    }
+    rows = [message(seq) | {"value": payload} for seq, payload in payloads.items()]
+    ingest = QuarantiningIngest(working_table(spark, tmp_path), str(tmp_path))
+    ingest.catch_up(log.receive(*rows, message(2, 1, stars=50)))
+    ingest.replay()
+    written = set(tmp_path.rglob("*.parquet"))
+    ingest.replay()
+    assert set(tmp_path.rglob("*.parquet")) == written
+    recovered = ingest.result().select("seq", "id", "stars", "forks", "in_table").collect()
+    assert sorted(map(tuple, recovered)) == [(1, 1, 7, None, False), (3, 2, None, -1, True)]
+    assert column(ingest.table.read(), "seq") == [2, 3]
+    assert_same_table(ingest.quarantine.read(), frame(spark, rows[2:], MESSAGE))
+
+
+def test_republishing_the_export_leaves_nothing_undelivered(spark, tmp_path):
+    seen = [sighting(1, 1), *[sighting(2, 2, stars=7)] * 2, sighting(3, 1, day=1)]
+    data_dir = write_tables(tmp_path / "data", repo_sightings=seen, repo_messages=[message(3, 1)])
+    folder, log = str(tmp_path / "job"), FileLog(spark, MESSAGES.path(data_dir))
+    assert column(stream_unpublished_sightings(spark, data_dir, folder=folder), "seq") == [2, 3]
+    (export,) = tmp_path.glob("job/to-republish/*")
+    publish_sightings(spark.read.parquet(str(export)), log)
+    republished = accepted_records(log.read()).select("seq", "stars").collect()
+    assert dict(republished) == {3: 600, 4: 7, 5: 600}
+    assert stream_unpublished_sightings(spark, data_dir, folder=folder).isEmpty()
 
 
 @pytest.mark.parametrize("format", ["json", "orc"])
@@ -106,11 +162,12 @@ def test_clean_feed_writes_the_chosen_format(spark, tmp_path, log, format):
     assert list(tmp_path.glob(f"out/*.{format}"))
 
 
-def test_clean_feed_prints_to_the_console(spark, log):
-    query = CleanFeed(spark, format="console").start(log.receive(message(1), message(2, None)))
-    query.awaitTermination()
-    assert "Console" in query.lastProgress.sink.description
-    assert query.lastProgress.sink.numOutputRows == 2
+def test_clean_feed_prints_every_record_in_full(spark, log, capsys):
+    messages = log.receive(*(message(id, id) for id in range(30)))
+    CleanFeed(spark, format="console").start(messages).awaitTermination()
+    header, *lines = capsys.readouterr().out.splitlines()
+    assert header.split("\t") == ["seq", *RECORD.names]
+    assert lines == ["\t".join(map(str, [id, *record(id).values()])) for id in range(30)]
 
 
 def test_quarantine_and_clean_output_share_out_the_log(spark, awkward_data):
