@@ -57,7 +57,8 @@ def test_a_tokenizer_that_merges_across_words_gets_whole_texts_and_wide_ids(spar
     assert np.frombuffer(ids, "<u4").tolist() == [4, 1, 2, 70_000]
 
 
-def test_token_files_read_back_in_order_across_shards(spark, tmp_path):
+def test_token_files_read_back_in_order_across_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starledger.llm.token_files.ENCODING_BLOCK_BYTES", 100_000)
     rng = random.Random(1)
     rows = [(rng.getrandbits(62), " ".join(invented_words(rng, 9)) * 900) for _ in range(50)]
     rows += odd_rows(0)
