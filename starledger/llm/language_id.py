@@ -34,6 +34,8 @@ _BUCKET_BITS = 16
 _UNSEEN_SHARE = 0.01
 # Every byte is in three trigrams, which would count its evidence three times.
 _OVERLAP = 3
+# Trigrams take some 30 bytes for each byte of text, so blocks are small.
+_BLOCK_BYTES = 1 << 20
 
 # Country suffixes under which most pages are in one language.
 SUFFIXES_BY_LANGUAGE = {
@@ -90,7 +92,7 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(cells, np.int64)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             buckets, bounds = _trigram_buckets(block["text"])
             row = pc.index_in(block["lang"], pa.array(languages)).to_numpy() << _BUCKET_BITS
             np.add.at(seen, np.repeat(row, np.diff(bounds)) + buckets, 1)
@@ -196,7 +198,7 @@ def _with_text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(model.weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             buckets, bounds = _trigram_buckets(block["text"])
             has_letters = np.diff(bounds) > 0
             evidence = np.zeros((len(block), 1 + len(shared.value)))

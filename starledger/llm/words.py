@@ -21,6 +21,13 @@ def text_blocks(
         starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for first, end in runs(starts // block_bytes):
             yield batch.slice(first, end - first)
+            _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """Allocators keep what was freed, so a worker would stay as large as its worst block."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
