@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import as_lists, bounds_of, ranges
+from starledger.llm.batches import in_small_batches
 from starledger.llm.screening import without_documents
 from starledger.llm.texts import ids_and_texts, text_hash, text_or_empty
 from starledger.llm.words import Words, ngram_hashes, text_blocks
@@ -58,6 +59,7 @@ class Sensitivity:
         return MATCH * F.least(F.greatest(words, F.lit(self.min_words)), item_words)
 
 
+@in_small_batches
 def find_leaks(
     docs: DataFrame, items: DataFrame, sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:

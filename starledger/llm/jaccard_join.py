@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import as_lists, row_hashes, starts_run
+from starledger.llm.batches import in_small_batches
 from starledger.llm.parcels import PARCELS, deal, gather, shard_count
 from starledger.llm.partenum import Similarity
 from starledger.llm.texts import ids_and_texts
@@ -87,6 +88,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unaffected.union(repeated.dropDuplicates(["doc_id"]))
 
 
+@in_small_batches
 def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's class, the buckets of several classes, and the set and pivot of those in them."""
     rows = ids_and_texts(docs)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import bounds_of, ranges
+from starledger.llm.batches import in_small_batches
 from starledger.llm.count_tables import (
     Columns,
     CountTable,
@@ -82,6 +83,7 @@ class KatzModel:
             return _score(self, _encode(blocks, self.vocabulary))
 
 
+@in_small_batches
 def train_and_score(
     docs: DataFrame, learn_from: Column | None = None, order: int = 2
 ) -> tuple[KatzModel, DataFrame]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import bounds_of
+from starledger.llm.batches import in_small_batches
 from starledger.llm.hosts import last_labels, totals_by_level, url_host
 from starledger.llm.markup import declared_language, main_text
 from starledger.llm.screening import without_documents
@@ -80,6 +81,7 @@ class TextModel:
     weights: np.ndarray
 
 
+@in_small_batches
 def fit_text_model(labelled: DataFrame) -> TextModel:
     """Count the trigrams of all rows (`text`, `lang`) whose language is not null or `und`."""
     rows = labelled.where(F.col("lang") != UNDETERMINED)
@@ -136,6 +138,7 @@ def drop_unidentified(docs: DataFrame, model: TextModel, fusion: Fusion = Fusion
     return without_documents(docs, materialize(rejected.select("doc_id", "text_hash"), "rejected"))
 
 
+@in_small_batches
 def identify_languages(
     rows: DataFrame, keys: Sequence[str], model: TextModel, fusion: Fusion = Fusion()
 ) -> DataFrame:

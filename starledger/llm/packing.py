@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starledger.llm.batches import in_small_batches
 from starledger.llm.texts import ids_and_texts
 from starledger.llm.tokenizing import ENCODING_BLOCK_BYTES, Encoder
 from starledger.llm.words import text_blocks
@@ -53,6 +54,7 @@ class _Run(NamedTuple):
     sequences: int
 
 
+@in_small_batches
 def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode, cut and place each row of `docs` (`doc_id`, `text`), repeated or without id too.
 

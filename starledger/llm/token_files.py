@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import bounds_of, runs
+from starledger.llm.batches import in_small_batches
 from starledger.llm.texts import ids_and_texts, text_hash
 from starledger.llm.tokenizing import ENCODING_BLOCK_BYTES, Encoder
 from starledger.llm.words import BLOCK_BYTES, text_blocks
@@ -46,6 +47,7 @@ class Shard(NamedTuple):
     ids: np.ndarray
 
 
+@in_small_batches
 def write_token_files(
     docs: DataFrame, folder: str, encoder: Encoder, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
