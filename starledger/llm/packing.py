@@ -9,6 +9,7 @@ loss at partition borders, and each piece finds its place from its rank among th
 """
 
 import bisect
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -18,15 +19,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starledger.llm.arrays import bounds_of
 from starledger.llm.batches import in_small_batches
 from starledger.llm.texts import ids_and_texts
 from starledger.llm.tokenizing import ENCODING_BLOCK_BYTES, Encoder
 from starledger.llm.words import text_blocks
+from starledger.operators.skew import MAX_PARTITIONS
 from starledger.session import shuffle_width
 from starledger.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 
+# Lots are hashed to partitions, and several to each even out the luck of that.
+_LOTS_PER_PARTITION = 4
+_SHARES = pa.schema({"length": "int64", "lots": "int64"})
 _PIECES = pa.schema(
     {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
 )
@@ -64,21 +70,12 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_T
     """
     spark = docs.sparkSession
     pieces = materialize(_cut(docs, encoder, capacity), "pieces")
-    # A length can hold most of the pieces, so it is ranked in lots whose sizes are summed up.
-    lots = 4 * shuffle_width(spark)
-    pieces = pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)))
-    sizes = materialize(pieces.groupBy("length", "lot").count(), "lots")
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lot"))
-    bases = sizes.select("length", "lot", (so_far - F.col("count")).alias("base"))
-    within = Window.partitionBy("length", "lot").orderBy("doc_id", "piece", "ids")
-    rank = F.col("base") + F.row_number().over(within) - 1
-    ranked = pieces.join(bases, ["length", "lot"]).withColumn("rank", rank)
-
-    histogram = dict(sizes.groupBy("length").sum("count").collect())
+    histogram = dict(pieces.groupBy("length").count().collect())
     planned = [slots._asdict() for slots in plan_slots(histogram, capacity)]
     plan = pa.Table.from_pylist(planned, pa.schema(dict.fromkeys(Slots._fields, "int64")))
     placed = (
-        ranked.join(F.broadcast(spark.createDataFrame(plan)), "length")
+        _ranked(pieces, histogram)
+        .join(F.broadcast(spark.createDataFrame(plan)), "length")
         .withColumn("slot", F.col("rank") - F.col("first_rank"))
         .where("slot >= 0 and slot < pieces")
     )
@@ -165,6 +162,30 @@ class _Plan:
         return run._replace(gap=run.gap - each * length)
 
 
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add each piece's `rank` among those of its length, from 0.
+
+    A length can hold most of the pieces, so it is ranked in lots whose sizes are summed up. Lots
+    go to the lengths by their share of the pieces. That makes at most one for each length and a
+    few for each shuffle partition, which bounds what is fetched and broadcast here.
+    """
+    spark = pieces.sparkSession
+    all_lots = _LOTS_PER_PARTITION * min(shuffle_width(spark), MAX_PARTITIONS)
+    total = sum(histogram.values())
+    lots = [math.ceil(all_lots * count / total) for count in histogram.values()]
+    shares = pa.table([list(histogram), lots], schema=_SHARES)
+    lot = F.pmod(F.xxhash64("doc_id", "piece"), F.col("lots"))
+    dealt = pieces.join(F.broadcast(spark.createDataFrame(shares)), "length").withColumn("lot", lot)
+
+    sizes = dealt.groupBy("length", "lot").count().toArrow()
+    sizes = sizes.sort_by([("length", "ascending"), ("lot", "ascending")])
+    before, lengths = bounds_of(sizes["count"].to_numpy())[:-1], sizes["length"].to_numpy()
+    bases = sizes.append_column("base", pa.array(before - before[lengths.searchsorted(lengths)]))
+    within = Window.partitionBy("length", "lot").orderBy("doc_id", "piece", "ids")
+    based = dealt.join(F.broadcast(spark.createDataFrame(bases)), ["length", "lot"])
+    return based.withColumn("rank", F.col("base") + F.row_number().over(within) - 1)
+
+
 def _cut(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     width = encoder.id_bytes
 
