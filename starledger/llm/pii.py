@@ -66,9 +66,9 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     kind) and `sanitised_text`. An entity is generalised to its kind, such as `[EMAIL]`. Spans of
     different kinds may overlap, and then the first one's replacement stands for all of them.
     """
-    rows = _keyed(docs)
+    rows = ids_and_texts(docs).withColumn("key", F.xxhash64("doc_id", "text"))
     risky = materialize(_with_replacements(revealing_terms(docs, protection), protection), "risky")
-    occurrences = _occurrences(rows, risky)
+    occurrences = materialize(_occurrences(rows, risky), "occurrences")
     found = lookup(occurrences, risky, ["term"], spread_by="key")
     pairs = F.collect_set(F.struct("term", "replacement"))
     per_row = found.groupBy("key").agg(F.map_from_entries(pairs).alias("replacements"))
@@ -89,8 +89,11 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
 
 
 def revealing_terms(docs: DataFrame, protection: Protection = Protection()) -> DataFrame:
-    """Each lower-case `term` that discloses some entity too much, with its worst `disclosure`."""
-    rows = _keyed(docs)
+    """Each lower-case `term` that discloses some entity too much, with its worst `disclosure`.
+
+    Every row counts as a document, a repeated one as often as it occurs.
+    """
+    rows = ids_and_texts(docs, F.monotonically_increasing_id().alias("key"))
     mentions = materialize(_mentions(rows, protection), "mentions")
     nearby = mentions.withColumn("term", F.explode(_distinct_terms(F.col("context"))))
     pairs = nearby.groupBy("entity", "term").agg(
@@ -101,6 +104,7 @@ def revealing_terms(docs: DataFrame, protection: Protection = Protection()) -> D
 
     entities = mentions.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
     terms = _occurrences(rows, pairs).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = materialize(terms, "term-counts")
     counted = lookup(pairs, entities, ["entity"], spread_by="term")
     counted = lookup(counted, terms, ["term"], spread_by="entity", skewed_like=pairs)
 
@@ -111,10 +115,6 @@ def revealing_terms(docs: DataFrame, protection: Protection = Protection()) -> D
     return scored.where(F.col("disclosure") >= protection.max_disclosure)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return ids_and_texts(docs).withColumn("key", F.xxhash64("doc_id", "text"))
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -209,10 +209,10 @@ def _mentions(rows: DataFrame, protection: Protection) -> DataFrame:
 
 
 def _occurrences(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct pairs of `key` and `term` for the terms in `wanted`, and for a few others."""
+    """A row's `key` once with each `term` of it that is in `wanted`, and with a few others."""
     terms = rows.select("key", F.explode(_distinct_terms(F.col("text"))).alias("term"))
     likely, _ = screen(terms, wanted, ["term"])
-    return materialize(likely.distinct(), "occurrences")
+    return likely
 
 
 def _with_replacements(risky: DataFrame, protection: Protection) -> DataFrame:

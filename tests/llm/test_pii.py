@@ -1,11 +1,13 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from starledger.llm.pii import Protection, revealing_terms, sanitise
 from starledger.llm.queries import personal_data_spans
@@ -87,6 +89,15 @@ def test_terms_that_give_an_entity_away_go_wherever_they_stand(foreign_spark):
     assert all(cleaned[number] == texts[number] for number in range(22, 322))
 
 
+def test_repeated_rows_count_like_copies_under_other_ids(spark):
+    texts = [f"zorblat {word} ann@example.org" for word in ("one", "two", "six")] * 4
+    texts += ["zorblat alone"] + ["nothing here"] * 107
+    expected = 1 + math.log(12 / 13) / math.log(120 / 12)
+    for rows in (list(enumerate(texts)), [(None, text) for text in texts]):
+        found = dict(revealing_terms(documents(spark, rows)).collect())
+        assert found == {"zorblat": pytest.approx(expected)}
+
+
 def test_the_query_digests_the_identifiers_of_the_sample(spark, sample_data):
     texts = pq.read_table(f"{sample_data}/documents.parquet").to_pydict()
     found = {row.doc_id: row for row in personal_data_spans(spark, sample_data).collect()}
