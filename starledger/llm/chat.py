@@ -1,20 +1,20 @@
 r"""Formatting conversations for training, with a loss mask that is aligned by offsets.
 
 A conversation is rendered whole, each turn as `<|im_start|>role<|im_sep|>text<|im_end|>`, and is
-encoded once. Binary search then finds the tokens that lie in the spans of the assistant's texts.
+encoded once, with offsets. Binary search finds the tokens in the spans of the assistant's texts.
 Roles and texts stand between control tokens, so no token straddles the edge of a span.
 
 Inside roles and texts, `\` becomes `\\` and `<|` becomes `<\|`. Nothing that a user types can
 therefore pass for a control token, and `unescape` restores it exactly.
 """
 
-import bisect
 import hashlib
 import itertools
 import operator
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from starledger.llm.arrays import bounds_of, ranges
 from starledger.llm.texts import text_or_empty
-from starledger.llm.tokenizing import load_tokenizer
+from starledger.llm.tokenizing import OffsetEncoder, load_tokenizer
 from starledger.operators.joins import lookup
 from starledger.sources.scratch import materialize
 
@@ -33,25 +34,17 @@ TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _TURN = re.compile("(.*?)".join(map(re.escape, (TURN_START, ROLE_END, TURN_END))), re.DOTALL)
 _ESCAPED = re.compile(r"\\([\\|])")
 _ROWS_PER_BATCH = 64
+_CHARS_PER_BLOCK = 2 << 20
 _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "formatted": pa.string(),
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
     }
 )
-_CONTENTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "part": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns": pa.string(),
-        "loss_text": pa.string(),
-        "formatted_chars": pa.int64(),
-    }
-)
 _AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -62,6 +55,19 @@ _AUDIT = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_CONTENTS = pa.schema(
+    [*_AUDIT, ("part", pa.int64()), ("turns", pa.binary()), ("loss_text", pa.binary())]
+)
+
+
+class _Part(NamedTuple):
+    """A rendered conversation or a part of one, with the `spans` of it that are trained on."""
+
+    conv_id: int | None
+    part: int
+    is_whole: bool
+    text: str
+    spans: list[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -105,23 +111,27 @@ def format_chats(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
     """Format the rows of `turns` (`conv_id`, `turn`, `role`, `text`).
 
     Returns a row per conversation, or per part of a very long one: `conv_id`, `part` (ascending,
-    with gaps), `formatted`, `input_ids` and `loss_mask`. Turns go by `turn` with nulls last, then
-    by role and text; repeated rows are repeated turns. A null role is empty, and the rows without
-    a `conv_id` are one conversation.
+    with gaps), `is_whole` (known to be the only part), `formatted`, `input_ids` and `loss_mask`.
+    Turns go by `turn` with nulls last, then by role and text; repeated rows are repeated turns. A
+    null role or text is empty, and the rows without a `conv_id` are one conversation.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(chat_format.tokenizer())
+    encoder = turns.sparkSession.sparkContext.broadcast(OffsetEncoder(chat_format.tokenizer()))
+
+    def parts(rows: Iterable[dict]) -> Iterator[_Part]:
+        stretch_of = operator.itemgetter("conv_id", "stretch", "is_short")
+        for (conv_id, stretch, is_short), own in itertools.groupby(rows, stretch_of):
+            for number, (text, spans, is_last) in enumerate(_render(own, chat_format)):
+                is_whole = is_short and number == 0 and is_last
+                yield _Part(conv_id, stretch << 32 | number, is_whole, text, spans)
 
-    def parts(rows: Iterable[dict]) -> Iterator[tuple]:
-        for (conv_id, stretch), own in itertools.groupby(
-            rows, operator.itemgetter("conv_id", "stretch")
-        ):
-            for number, (text, spans) in enumerate(_render(own, chat_format)):
-                yield conv_id, stretch << 32 | number, text, *_encode(shared.value, text, spans)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(parts(_rows(batches))):
+            yield _encode(encoder.value, block)
 
     stretched = _in_stretches(turns, chat_format.part_chars).repartition("conv_id", "stretch")
     order = ["conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text"]
     in_order = stretched.sortWithinPartitions(*order).drop("turn")
-    return _map_rows(in_order, parts, _FORMATTED)
+    return in_order.mapInArrow(encode, from_arrow_schema(_FORMATTED))
 
 
 def audit_chats(formatted: DataFrame, chat_format: ChatFormat) -> DataFrame:
@@ -129,39 +139,39 @@ def audit_chats(formatted: DataFrame, chat_format: ChatFormat) -> DataFrame:
 
     Returns per conversation `conv_id`, `n_turns`, `turns_sha256` (of role, newline, text, newline
     for each turn), `loss_chars` and `loss_sha256` (of what the masked ids decode to) and
-    `formatted_chars`. The tokenizer must decode without loss. SHA-256 cannot be computed in
-    pieces, so the decoded parts of a conversation stream through one task.
+    `formatted_chars`. The tokenizer must decode without loss. A whole conversation is digested
+    where it lies. SHA-256 cannot be computed in pieces, so the parts of others meet in one task.
     """
     shared = formatted.sparkSession.sparkContext.broadcast(chat_format.tokenizer())
 
-    def contents(rows: Iterable[dict]) -> Iterator[tuple]:
-        for row in rows:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in _rows(map(_with_loss_ids, batches)):
             turns = parse_turns(row["formatted"])
             listed = "".join(f"{role}\n{text}\n" for role, text in turns)
             loss_text = unescape(shared.value.decode(row["loss_ids"], skip_special_tokens=False))
-            yield row["conv_id"], row["part"], len(turns), listed, loss_text, len(row["formatted"])
-
-    def digests(rows: Iterable[dict]) -> Iterator[tuple]:
-        for conv_id, parts in itertools.groupby(rows, operator.itemgetter("conv_id")):
-            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = chars = 0
-            for part in parts:
-                of_turns.update(part["turns"].encode())
-                of_loss.update(part["loss_text"].encode())
-                n_turns += part["n_turns"]
-                loss_chars += len(part["loss_text"])
-                chars += part["formatted_chars"]
-            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars
-
-    loss_ids = F.filter("input_ids", lambda _, index: F.col("loss_mask")[index])
-    masked = formatted.select("conv_id", "part", "formatted", loss_ids.alias("loss_ids"))
-    decoded = _map_rows(masked, contents, _CONTENTS)
+            part = {
+                "conv_id": row["conv_id"],
+                "part": row["part"],
+                "n_turns": len(turns),
+                "loss_chars": len(loss_text),
+                "formatted_chars": len(row["formatted"]),
+                "turns": listed.encode(),
+                "loss_text": loss_text.encode(),
+            }
+            yield _digest(row["conv_id"], [part]) if row["is_whole"] else part
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        grouped = itertools.groupby(_rows(batches), operator.itemgetter("conv_id", "turns_sha256"))
+        for (conv_id, known_digest), parts in grouped:
+            yield from parts if known_digest else [_digest(conv_id, parts)]
+
+    decoded = _map_to_rows(formatted.select(_FORMATTED.names), contents, _CONTENTS)
     in_order = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_rows(in_order, digests, _AUDIT)
+    return _map_to_rows(in_order, digests, _AUDIT)
 
 
 def _in_stretches(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Add `stretch`: 0, or for a very long conversation one of several ranges of `turn`."""
+    """Add `stretch`: 0 if the conversation `is_short`, else one of several ranges of `turn`."""
     rows = turns.select(
         F.col("conv_id").cast("long"),
         "turn",
@@ -182,16 +192,17 @@ def _in_stretches(turns: DataFrame, part_chars: int) -> DataFrame:
     return lookup(rows, long_ones, ["conversation"], spread_by="turn", how="left").select(
         "conv_id",
         F.coalesce(stretch, "stretches", F.lit(0)).alias("stretch"),
+        F.isnull("stretches").alias("is_short"),
         *("turn", "role", "text"),
     )
 
 
-def _render(turns: Iterable[dict], chat_format: ChatFormat) -> Iterator[tuple[str, list]]:
-    """The text of each part, with the spans of it that are trained on."""
+def _render(turns: Iterable[dict], chat_format: ChatFormat) -> Iterator[tuple[str, list, bool]]:
+    """The text of each part, the spans of it that are trained on, and whether it is the last."""
     pieces, spans, size = [], [], 0
     for turn in turns:
         if size > chat_format.part_chars:
-            yield "".join(pieces), spans
+            yield "".join(pieces), spans, False
             pieces, spans, size = [], [], 0
         header, text = f"{TURN_START}{escape(turn['role'])}{ROLE_END}", escape(turn["text"])
         start = size + len(header)
@@ -199,31 +210,72 @@ def _render(turns: Iterable[dict], chat_format: ChatFormat) -> Iterator[tuple[st
         if turn["role"] in chat_format.trained_roles:
             spans.append((start, size if chat_format.train_on_turn_end else start + len(text)))
         pieces += [header, text, TURN_END]
-    yield "".join(pieces), spans
-
-
-def _encode(tokenizer: Tokenizer, text: str, spans: list) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of a text, and which of them overlap one of the `spans`."""
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    offsets = encoding.offsets
-    mask = np.zeros(len(offsets), bool)
-    for start, end in spans:
-        first = bisect.bisect_right(offsets, start, key=operator.itemgetter(1))
-        mask[first : bisect.bisect_left(offsets, end, key=operator.itemgetter(0))] = True
-    return np.array(encoding.ids, np.int32), mask
-
-
-def _map_rows(rows: DataFrame, transform: Callable, schema: pa.Schema) -> DataFrame:
-    """Stream each partition's rows, as dicts, through a generator of tuples."""
+    yield "".join(pieces), spans, True
+
+
+def _blocks(parts: Iterable[_Part]) -> Iterator[list[_Part]]:
+    """Gather parts until they have enough text to be encoded together."""
+    block, chars = [], 0
+    for part in parts:
+        block.append(part)
+        chars += len(part.text)
+        if chars >= _CHARS_PER_BLOCK:
+            yield block
+            block, chars = [], 0
+    if block:
+        yield block
+
+
+def _encode(encoder: OffsetEncoder, parts: list[_Part]) -> pa.RecordBatch:
+    """The parts with their ids, and a mask of the tokens that overlap one of their spans."""
+    conv_ids, numbers, is_whole, texts, spans = map(list, zip(*parts))
+    formatted = pa.array(texts)
+    tokens, bounds = encoder.encode(formatted)
+
+    origins = np.repeat(bounds_of(list(map(len, texts)))[:-1], list(map(len, spans)))
+    starts, ends = np.array(list(itertools.chain(*spans)), np.int64).reshape(-1, 2).T + origins
+    firsts = np.searchsorted(tokens["end"], starts, "right")
+    counts = np.searchsorted(tokens["start"], ends, "left") - firsts
+    mask = np.zeros(len(tokens), bool)
+    mask[ranges(firsts, np.maximum(counts, 0))] = True
+
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in (tokens["id"], mask)]
+    return pa.record_batch([conv_ids, numbers, is_whole, formatted, *lists], schema=_FORMATTED)
+
+
+def _with_loss_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace `input_ids` and `loss_mask` by `loss_ids`, the ids under the mask."""
+    mask = batch["loss_mask"].flatten()
+    bounds = bounds_of(batch["loss_mask"].value_lengths().to_numpy())
+    kept_bounds = np.searchsorted(np.flatnonzero(mask), bounds)
+    loss_ids = pa.ListArray.from_arrays(kept_bounds, batch["input_ids"].flatten().filter(mask))
+    return batch.drop_columns(["input_ids", "loss_mask"]).append_column("loss_ids", loss_ids)
+
+
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    """The audit of a conversation, from the contents of its parts in order."""
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    for part in parts:
+        of_turns.update(part["turns"])
+        of_loss.update(part["loss_text"])
+        for name in totals:
+            totals[name] += part[name]
+    digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+    return {"conv_id": conv_id, **totals, **digests}
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_BATCH):
+            yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+
+
+def _map_to_rows(rows: DataFrame, transform: Callable, schema: pa.Schema) -> DataFrame:
+    """Stream each partition's batches through a generator of dicts. Missing columns are null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dicts = (
-            row
-            for batch in batches
-            for start in range(0, len(batch), _ROWS_PER_BATCH)
-            for row in batch.slice(start, _ROWS_PER_BATCH).to_pylist()
-        )
-        for results in itertools.batched(transform(dicts), _ROWS_PER_BATCH):
-            yield pa.record_batch([list(column) for column in zip(*results)], schema=schema)
+        for results in itertools.batched(transform(batches), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(results, schema)
 
     return rows.mapInArrow(run, from_arrow_schema(schema))

@@ -2,7 +2,7 @@
 
 The library spends microseconds on every word that it meets, though a corpus is mostly repeats. A
 tokenizer that never merges across the start of a word gives the same ids word by word, so each
-Python worker remembers the ids of the words that it has seen.
+Python worker remembers the tokens of the words that it has seen.
 """
 
 import itertools
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from starledger.llm.arrays import bounds_of
 from starledger.llm.words import word_hashes
@@ -28,10 +28,11 @@ ENCODING_BLOCK_BYTES = 3 << 20
 _WORDS_PER_CALL = 200
 _SPACE = ord(" ")
 _BYTES = np.arange(256)
-# The UTF-8 of all white space beyond ASCII begins with one of these four bytes.
-_STARTS_VISIBLE = (_BYTES > _SPACE) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+# Control tokens begin with "<", and the UTF-8 of white space beyond ASCII with one of the others.
+_STARTS_VISIBLE = (_BYTES > _SPACE) & ~np.isin(_BYTES, [ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _IS_MARK = np.isin(_BYTES, list(b".,;:!?#$%&*)"))
+_TOKEN_WITH_SPAN = np.dtype([("id", "<i4"), ("start", "<i4"), ("end", "<i4")])
 _PROBE = [
     " It's  3.14,\n\n  naïve\t \u0301x (日本語) ΟΔΟΣ! we'll stop... 😀 \x1c end ",
     "",
@@ -64,7 +65,7 @@ class Encoder:
         tokenizer = load_tokenizer(path)
         self.id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
         self._end = end_id.to_bytes(self.id_bytes, "little")
-        memory = _WordMemory(tokenizer, self.id_bytes)
+        memory = self._new_memory(tokenizer)
         self.by_word = memory.by_word(pa.array(_PROBE)) == memory.whole(_PROBE)
         # A worker keeps a broadcast between tasks, and with it the words that it has remembered.
         self._state = spark.sparkContext.broadcast({"tokenizer": tokenizer})
@@ -73,36 +74,87 @@ class Encoder:
         """The ids of each text."""
         state = self._state.value
         if "memory" not in state:
-            state["memory"] = _WordMemory(state["tokenizer"], self.id_bytes)
+            state["memory"] = self._new_memory(state["tokenizer"])
         memory = state["memory"]
         encoded = memory.by_word(texts) if self.by_word else memory.whole(texts.to_pylist())
         return [ids + self._end for ids in encoded]
 
+    def _new_memory(self, tokenizer: Tokenizer) -> "_WordMemory":
+        tokenizer.encode_special_tokens = True
+        return _WordMemory(tokenizer, np.dtype([("id", f"<u{self.id_bytes}")]))
+
+
+class OffsetEncoder:
+    """Turns texts into tokens with the offsets that the library reports for them.
+
+    The spelling of a special token is that token here. Broadcast an encoder, so that a worker keeps
+    its words between tasks. A tokenizer that fails the probe texts is given whole texts.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._memory = _WordMemory(tokenizer, _TOKEN_WITH_SPAN)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([*_PROBE, *(f"a.{token}b \n  {token}  c" for token in added)])
+        self.by_word = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The `id`, `start` and `end` of the tokens of all texts, and each text's bounds in them.
+
+        Offsets count code points through the texts laid end to end, so they never descend.
+        """
+        return self._encode(texts, self.by_word)
+
+    def _encode(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
+        if by_word:
+            pieces, bounds = _cut_into_words(texts)
+            packed = self._memory.recall(pieces)
+        else:
+            pieces, bounds = texts, np.arange(len(texts) + 1)
+            packed = pa.array(self._memory.whole(texts.to_pylist()), pa.binary())
+        counts = pc.binary_length(packed).to_numpy() // _TOKEN_WITH_SPAN.itemsize
+        tokens = np.frombuffer(packed.buffers()[2], _TOKEN_WITH_SPAN, counts.sum()).copy()
+        origins = np.repeat(bounds_of(pc.utf8_length(pieces).to_numpy())[:-1], counts)
+        tokens["start"] += origins
+        tokens["end"] += origins
+        return tokens, bounds_of(counts)[bounds]
+
 
 class _WordMemory:
-    """The words seen so far with their ids, found by sorted hashes and then compared in full."""
+    """The words seen so far with their tokens, found by sorted hashes and then compared in full.
 
-    def __init__(self, tokenizer: Tokenizer, id_bytes: int):
-        tokenizer.encode_special_tokens = True
+    Tokens are packed records of `token_type`: an `id`, and perhaps a `start` and `end` in the word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, token_type: np.dtype):
         self._tokenizer = tokenizer
-        self._id_type = np.dtype(f"<u{id_bytes}")
+        self._token_type = token_type
         self._forget()
 
     def whole(self, texts: list[str]) -> list[bytes]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings]
+        return list(map(self._pack, encodings))
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
-        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
         words, bounds = _cut_into_words(texts)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, self.recall(words)), b"").to_pylist()
+
+    def recall(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._tokens.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
         coded = words.dictionary_encode()
         places = self._places(coded.dictionary)
-        ids = self._ids.take(places).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"").to_pylist()
+        return self._tokens.take(places).take(coded.indices)
+
+    def _pack(self, encoding: Encoding, origins: np.ndarray | int = 0) -> bytes:
+        tokens = np.empty(len(encoding), self._token_type)
+        tokens["id"] = encoding.ids
+        if "start" in self._token_type.names:
+            offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int32)
+            tokens["start"], tokens["end"] = offsets[::2] - origins, offsets[1::2] - origins
+        return tokens.tobytes()
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._words, self._tokens = pa.array([""]), pa.array([b""])
         self._hashes, self._by_hash = word_hashes(self._words), np.zeros(1, np.int32)
 
     def _places(self, words: pa.Array) -> np.ndarray:
@@ -118,7 +170,8 @@ class _WordMemory:
         self._hashes = np.insert(self._hashes, ranks[is_new], hashes[new])
         self._by_hash = np.insert(self._by_hash, ranks[is_new], places[new])
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new).to_pylist())])
+        encoded = self._encode_words(words.take(new).to_pylist())
+        self._tokens = pa.concat_arrays([self._tokens, encoded])
         return places
 
     def _encode_words(self, words: list[str]) -> pa.Array:
@@ -128,10 +181,11 @@ class _WordMemory:
         for batch in itertools.batched(spaced, _WORDS_PER_CALL):
             encoding = self._tokenizer.encode("".join(batch), add_special_tokens=False)
             token_ends = [end for _, end in encoding.offsets]
-            cuts = np.searchsorted(token_ends, bounds_of(list(map(len, batch))), "right")
-            spans = itertools.pairwise((cuts * self._id_type.itemsize).tolist())
-            ids = np.array(encoding.ids, self._id_type).tobytes()
-            found.update(zip(batch, [ids[start:end] for start, end in spans]))
+            starts = bounds_of(list(map(len, batch)))
+            cuts = np.searchsorted(token_ends, starts, "right")
+            spans = itertools.pairwise((cuts * self._token_type.itemsize).tolist())
+            tokens = self._pack(encoding, np.repeat(starts[:-1], np.diff(cuts)))
+            found.update(zip(batch, [tokens[start:end] for start, end in spans]))
         rest = [word for word in words if word not in found]
         found.update(zip(rest, self.whole(rest)))
         return pa.array([found[word] for word in words], pa.binary())

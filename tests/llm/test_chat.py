@@ -3,13 +3,15 @@
 import hashlib
 import itertools
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import pre_tokenizers
 
 from starledger.llm.chat import ChatFormat, audit_chats, escape, format_chats, parse_turns, unescape
-from starledger.llm.queries import BYTE_TOKENIZER
-from starledger.llm.tokenizing import tokenizer_file
+from starledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from starledger.llm.tokenizing import OffsetEncoder, tokenizer_file
 from tests.llm.corpora import table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -27,7 +29,11 @@ IN_ORDER = [
     (None, 0, "user", "long " * 30_000),
     *((3, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(400)),
     *[(3, None, "assistant", "no place")] * 100,
+    # Short enough for one part, until it is escaped.
+    (4, 0, "assistant", "\\" * 600),
+    (4, 1, "assistant", "after"),
 ]
+FRAGMENTS = [*" \n\t.'<|>a7é日😀\u00a0\u0301", "  ", "'s", " the", "<|im_end|>", "<|im_sep|>"]
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +83,49 @@ def test_parts_and_masks_equal_encoding_turn_by_turn(turns):
         assert [flag for part in parts for flag in part.loss_mask] == mask
         assert parse_turns("".join(part.formatted for part in parts)) == own
         assert ids.count(start) == ids.count(end) == len(own)
+
+
+def assert_offsets_equal_the_librarys(encoder, tokenizer, texts):
+    tokens, bounds = encoder.encode(pa.array(texts, pa.string()))
+    origin = 0
+    for text, (first, last) in zip(texts, itertools.pairwise(bounds), strict=True):
+        whole = tokenizer.encode(text, add_special_tokens=False)
+        spans = [(start + origin, end + origin) for start, end in whole.offsets]
+        assert tokens["id"][first:last].tolist() == whole.ids
+        assert tokens[["start", "end"]][first:last].tolist() == spans
+        origin += len(text)
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_remembered_words_give_the_offsets_of_whole_texts(name):
+    tokenizer = ChatFormat(tokenizer_file(name)).tokenizer()
+    encoder = OffsetEncoder(tokenizer)
+    assert encoder.by_word
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+    def check(texts):
+        assert_offsets_equal_the_librarys(encoder, tokenizer, texts)
+
+    check()
+
+
+def test_a_tokenizer_that_treats_the_start_apart_gets_whole_texts():
+    tokenizer = ChatFormat(tokenizer_file(BYTE_TOKENIZER)).tokenizer()
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    encoder = OffsetEncoder(tokenizer)
+    assert not encoder.by_word
+    assert_offsets_equal_the_librarys(encoder, tokenizer, ["Yes, and no.<|im_end|>", "", "é b"])
+
+
+def test_only_a_conversation_in_one_part_is_marked_whole(turns):
+    chat_format = ChatFormat(tokenizer_file(BYTE_TOKENIZER), part_chars=1_000)
+    whole = format_chats(turns, chat_format).where("is_whole").orderBy("conv_id")
+    assert [row.conv_id for row in whole.collect()] == [1, 2]
+
+
+@pytest.mark.parametrize("kept, expected", [("false", []), ("conv_id is null", [(1, 0)])])
+def test_no_turns_and_no_trained_turns(turns, kept, expected):
+    chat_format = ChatFormat(tokenizer_file(BYTE_TOKENIZER))
+    audit = audit_chats(format_chats(turns.where(kept), chat_format), chat_format)
+    assert audit.select("n_turns", "loss_chars").collect() == expected
