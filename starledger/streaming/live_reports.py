@@ -17,7 +17,7 @@ from starledger.operators.search import TRENDING, Search
 from starledger.sources.journal import Journal
 from starledger.sources.tables import MESSAGES
 from starledger.streaming.base import BatchwiseJob
-from starledger.streaming.state import latest_by_id, revision, split_by_ids
+from starledger.streaming.state import latest_by_id, net_revisions, revision, split_by_ids
 
 
 class LiveLanguageCounts(BatchwiseJob):
@@ -55,8 +55,9 @@ class LiveLanguageCounts(BatchwiseJob):
 class LiveTrendingList(BatchwiseJob):
     """Keeps the list of popular new repositories current.
 
-    It remembers all repositories that match the search and not just the listed ones, so that one
-    of them can move up without a new message when a leader loses stars.
+    While no leader loses stars, the new list comes from the old one and the batch alone. Changes
+    to all matches of the search are noted too. They are read only when a leader has fallen, so that
+    another repository can move up without a new message.
     """
 
     def __init__(
@@ -68,7 +69,8 @@ class LiveTrendingList(BatchwiseJob):
         details = "name STRING, stars BIGINT, language STRING"
         record = f"seq BIGINT, id BIGINT, {details}"
         self._records = self.journal("records", record, fold=latest_by_id)
-        self._matches = self.journal("matches", record)
+        change = f"id BIGINT, {details}, sign INT"
+        self._changes = self.journal("match-changes", change, fold=net_revisions)
         self._list = self.journal("list", f"id BIGINT, place INT, {details}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,15 +85,29 @@ class LiveTrendingList(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         old, new = _upsert(self._records, batch, batch_id)
-        _, untouched = split_by_ids(self._matches.read(before=batch_id), old)
-        matches = untouched.unionByName(new.where(F.col("stars").isNotNull()))
-        leaders = top_k(self._matches.replace(batch_id, matches), "stars", self._search.top_k)
-        self._list.replace(batch_id, leaders.drop("seq"))
+        changes = net_revisions(revision(old, new).where("stars is not null").drop("seq"))
+        listed = self._list.read(before=batch_id).drop("place").withColumn("sign", F.lit(1))
+        contenders = _standing(listed.unionByName(self._changes.append(batch_id, changes)))
+        if _has_fallen(listed, contenders):
+            contenders = _standing(self._changes.read(before=batch_id + 1))
+        self._list.replace(batch_id, top_k(contenders, "stars", self._search.top_k))
 
     def result(self) -> DataFrame:
         return self._list.read()
 
 
+def _standing(changes: DataFrame) -> DataFrame:
+    """The rows that these changes assert and do not withdraw."""
+    return net_revisions(changes).where("sign > 0").drop("sign")
+
+
+def _has_fallen(listed: DataFrame, contenders: DataFrame) -> bool:
+    """Whether a listed repository is no contender any more, or one with fewer stars."""
+    gains = revision(listed.select("id", "stars"), contenders.select("id", "stars")).groupBy("id")
+    net = gains.agg(F.sum("sign").alias("rows"), F.expr("sum(sign * stars)").alias("gain"))
+    return not net.where("rows < 0 or gain < 0").isEmpty()
+
+
 def _upsert(records: Journal, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Note a batch in `records`; return the current records of its ids before and after it."""
     arrived = records.append(batch_id, latest_by_id(batch))
