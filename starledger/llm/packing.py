@@ -31,7 +31,9 @@ from starledger.sources.scratch import materialize
 SEQUENCE_TOKENS = 2048
 
 # Lots are hashed to partitions, and several to each even out the luck of that.
-_LOTS_PER_PARTITION = 4
+_LOTS_PER_PARTITION = 16
+# Besides its ids, the row of a piece takes about as much room as this many tokens.
+_ROW_TOKENS = 32
 _SHARES = pa.schema({"length": "int64", "lots": "int64"})
 _PIECES = pa.schema(
     {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
@@ -112,6 +114,13 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan.slots
 
 
+def lots_by_length(histogram: Mapping[int, int], all_lots: int) -> dict[int, int]:
+    """Share out about `all_lots` lots by the room that each length's pieces take; none gets 0."""
+    room = {length: count * (length + _ROW_TOKENS) for length, count in histogram.items()}
+    total = sum(room.values())
+    return {length: math.ceil(all_lots * own / total) for length, own in room.items()}
+
+
 class _Plan:
     def __init__(self, histogram: Mapping[int, int], capacity: int):
         self.left = +Counter(histogram)
@@ -165,15 +174,14 @@ class _Plan:
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add each piece's `rank` among those of its length, from 0.
 
-    A length can hold most of the pieces, so it is ranked in lots whose sizes are summed up. Lots
-    go to the lengths by their share of the pieces. That makes at most one for each length and a
-    few for each shuffle partition, which bounds what is fetched and broadcast here.
+    A length can hold most of the pieces, so it is ranked in lots whose sizes are summed up. There
+    is at most one for each length and a fixed number for each shuffle partition, which bounds what
+    is fetched and broadcast here.
     """
     spark = pieces.sparkSession
     all_lots = _LOTS_PER_PARTITION * min(shuffle_width(spark), MAX_PARTITIONS)
-    total = sum(histogram.values())
-    lots = [math.ceil(all_lots * count / total) for count in histogram.values()]
-    shares = pa.table([list(histogram), lots], schema=_SHARES)
+    lots = lots_by_length(histogram, all_lots)
+    shares = pa.table([list(lots), list(lots.values())], schema=_SHARES)
     lot = F.pmod(F.xxhash64("doc_id", "piece"), F.col("lots"))
     dealt = pieces.join(F.broadcast(spark.createDataFrame(shares)), "length").withColumn("lot", lot)
 

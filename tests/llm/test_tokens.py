@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from starledger.llm import tokenizing
-from starledger.llm.packing import assemble_sequences, pack_documents, plan_slots
+from starledger.llm.packing import assemble_sequences, lots_by_length, pack_documents, plan_slots
 from starledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, packed_pieces, token_file_index
 from starledger.llm.token_files import open_shard, read_token_files, write_token_files
 from starledger.llm.tokenizing import Encoder, tokenizer_file
@@ -151,3 +151,8 @@ def test_sequences_hold_every_document_whole_and_without_gaps(foreign_spark):
     assert rebuilt == dict(zip(texts, plain_ids(BYTE_TOKENIZER, list(texts.values()), 0)))
     assert [sum(row.doc_id == own for row in pieces) for own in (200, 201, -7)] == [1, 2, 2]
     assert sorted(map(len, sequences.values())) == plain_packing([row.length for row in pieces], 64)
+
+
+def test_few_long_pieces_get_more_lots_than_many_short_ones():
+    assert lots_by_length({1: 10_000, 7: 1, 2_048: 1_000}, 100) == {1: 14, 7: 1, 2_048: 87}
+    assert lots_by_length({}, 100) == {}
