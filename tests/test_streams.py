@@ -1,10 +1,13 @@
 """What the stream jobs put out between batches, and in their side outputs."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql.types import StructType
 
 from starledger.defaults import FIRST_DAY
 from starledger.operators.messages import accepted_records
+from starledger.operators.search import TRENDING
 from starledger.plans.producer.publish import publish_sightings
 from starledger.schemas import MESSAGE, PARTITIONED_ROW, RECORD, SIGHTING
 from starledger.sources.keyed_table import ParquetKeyedTable, working_table
@@ -211,6 +214,15 @@ def test_the_eleventh_returns_when_a_leader_falls(spark, log):
     assert column(after_fall, "id") == list(range(1, 11))
 
 
+def test_changes_below_the_list_count_when_a_leader_slips(spark, log):
+    trending = LiveTrendingList(spark, FIRST_DAY, search=replace(TRENDING, top_k=2))
+    trending.catch_up(log.receive(*(message(id, id, stars=1_000 - id) for id in range(5))))
+    below = [message(10, 2, stars=500), message(11, 4, stars=998), message(12, 1, stars=2_000)]
+    assert column(trending.catch_up(log.receive(*below)), "stars") == [1_000, 2_000]
+    after_slip = trending.catch_up(log.receive(message(20, 0, stars=990)))
+    assert dict(after_slip.select("id", "place").collect()) == {1: 1, 4: 2}
+
+
 def test_a_late_sighting_joins_two_sessions(spark, polls):
     sessions = PollSessions(spark)
     ends = [sighting(1, seconds=-60), sighting(2, seconds=60), sighting(3, seconds=120.000001)]
