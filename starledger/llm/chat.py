@@ -145,10 +145,10 @@ def audit_chats(formatted: DataFrame, chat_format: ChatFormat) -> DataFrame:
     shared = formatted.sparkSession.sparkContext.broadcast(chat_format.tokenizer())
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for row in _rows(map(_with_loss_ids, batches)):
+        for row, loss_ids in itertools.chain.from_iterable(map(_with_loss_ids, batches)):
             turns = parse_turns(row["formatted"])
             listed = "".join(f"{role}\n{text}\n" for role, text in turns)
-            loss_text = unescape(shared.value.decode(row["loss_ids"], skip_special_tokens=False))
+            loss_text = unescape(shared.value.decode(loss_ids, skip_special_tokens=False))
             part = {
                 "conv_id": row["conv_id"],
                 "part": row["part"],
@@ -243,13 +243,12 @@ def _encode(encoder: OffsetEncoder, parts: list[_Part]) -> pa.RecordBatch:
     return pa.record_batch([conv_ids, numbers, is_whole, formatted, *lists], schema=_FORMATTED)
 
 
-def _with_loss_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Replace `input_ids` and `loss_mask` by `loss_ids`, the ids under the mask."""
-    mask = batch["loss_mask"].flatten()
-    bounds = bounds_of(batch["loss_mask"].value_lengths().to_numpy())
-    kept_bounds = np.searchsorted(np.flatnonzero(mask), bounds)
-    loss_ids = pa.ListArray.from_arrays(kept_bounds, batch["input_ids"].flatten().filter(mask))
-    return batch.drop_columns(["input_ids", "loss_mask"]).append_column("loss_ids", loss_ids)
+def _with_loss_ids(batch: pa.RecordBatch) -> Iterator[tuple[dict, list[int]]]:
+    """Each row without its tokens, and the ids under its mask."""
+    ids, mask = (np.asarray(batch[name].flatten()) for name in ("input_ids", "loss_mask"))
+    spans = itertools.pairwise(bounds_of(batch["input_ids"].value_lengths().to_numpy()).tolist())
+    for row, (start, end) in zip(_rows([batch.drop_columns(["input_ids", "loss_mask"])]), spans):
+        yield row, ids[start:end][mask[start:end]].tolist()
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
