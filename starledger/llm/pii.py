@@ -7,7 +7,7 @@ redaction and sanitization", JASIST 2016), a term t discloses an entity e to the
 
     PMI(e; t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e),
 
-which is 1 if t occurs only beside e. The probabilities are shares of all documents. Terms at or
+which is 1 if t occurs only with e. The probabilities are shares of all documents. Terms at or
 over a threshold are generalised or removed in every document that has them.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.spans import find_spans, no_spans, replace_spans
-from starledger.llm.texts import ids_and_texts, let
+from starledger.llm.texts import ids_and_texts, let, text_hash
 from starledger.operators.joins import lookup, screen
 from starledger.sources.scratch import materialize
 
@@ -46,14 +46,13 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 class Protection:
     """What is protected, and when a term counts as giving it away.
 
-    A term occurs with an entity if it stands within `window_chars` of it. It must do so in
-    `min_contexts` different surroundings, as every rare word of a single passage, however often
-    that is copied, would else seem to reveal the passage's entities. `broader_terms` maps a
-    lower-case term to a more general one, which replaces it unless that discloses too much itself.
+    A term occurs with an entity if a document holds both, however far apart. It must do so in
+    `min_contexts` different texts, as every rare word of a single document, however often that is
+    copied, would else seem to reveal the document's entities. `broader_terms` maps a lower-case
+    term to a more general one, which replaces it unless that discloses too much itself.
     """
 
     max_disclosure: float = 0.95
-    window_chars: int = 80
     min_contexts: int = 3
     names: Sequence[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
@@ -91,24 +90,31 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
 def revealing_terms(docs: DataFrame, protection: Protection = Protection()) -> DataFrame:
     """Each lower-case `term` that discloses some entity too much, with its worst `disclosure`.
 
-    Every row counts as a document, a repeated one as often as it occurs.
+    Every row counts as a document, a repeated one as often as it occurs; only towards
+    `min_contexts` do copies count once. The words inside an entity are not terms.
     """
-    rows = ids_and_texts(docs, F.monotonically_increasing_id().alias("key"))
-    mentions = materialize(_mentions(rows, protection), "mentions")
-    nearby = mentions.withColumn("term", F.explode(_distinct_terms(F.col("context"))))
-    pairs = nearby.groupBy("entity", "term").agg(
-        F.count_distinct("key").alias("together"),
-        F.count_distinct(F.xxhash64("context")).alias("contexts"),
-    )
-    pairs = materialize(pairs.where(F.col("contexts") >= protection.min_contexts), "pairs")
-
-    entities = mentions.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
-    terms = _occurrences(rows, pairs).groupBy("term").agg(F.count("*").alias("with_term"))
+    total, text = F.lit(docs.count()), F.col("text")
+    rows = ids_and_texts(docs, text_hash().alias("key"))
+    mentions = materialize(_supported_mentions(rows, protection), "supported-mentions")
+    prose = _without_entities(text, protection)
+    holders, _ = screen(rows, mentions, ["key"])
+    held = holders.select("key", F.explode(_distinct_terms(prose)).alias("term"))
+    held = materialize(held.distinct(), "held-terms")
+
+    occurrences = _occurrences(rows.withColumn("text", prose), held)
+    terms = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
     terms = materialize(terms, "term-counts")
-    counted = lookup(pairs, entities, ["entity"], spread_by="term")
-    counted = lookup(counted, terms, ["term"], spread_by="entity", skewed_like=pairs)
-
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    pairs = lookup(held, terms, ["term"], spread_by="key").join(mentions, "key")
+
+    # A more frequent term stays under the threshold even if all the entity's documents hold it.
+    information = F.log(total / F.col("with_entity"))
+    most = F.col("with_entity") * F.exp(information * (1 - protection.max_disclosure))
+    counted = (
+        pairs.where(F.col("with_term") <= F.ceil(most))
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("contexts"))
+        .where(F.col("contexts") >= protection.min_contexts)
+    )
     mutual = information + F.log(F.col("together") / F.col("with_term"))
     worst = F.max(F.try_divide(mutual, information)).alias("disclosure")
     scored = counted.groupBy("term").agg(worst)
@@ -189,23 +195,33 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{_IN_TERM}]+"), 0))
 
 
-def _mentions(rows: DataFrame, protection: Protection) -> DataFrame:
-    """A row per mention: the document's `key`, the `entity` and the whole words around it."""
-    text, width = F.col("text"), protection.window_chars
+def _without_entities(text: Column, protection: Protection) -> Column:
+    blanks = F.transform(
+        _entity_spans(text, protection), lambda span: span.withField("replacement", F.lit(" "))
+    )
+    return let(F.array_sort(blanks), lambda spans: replace_spans(text, spans))
+
 
-    def mention(span: Column) -> Column:
-        # Padding where the text ends lets the cut word at each edge be dropped without a case.
-        reach = F.least(span["start"], F.lit(width + 1))
-        before = F.lpad(F.substring(text, span["start"] - reach + 1, reach), width + 1, " ")
-        after = F.rpad(F.substring(text, span["end"] + 1, F.lit(width + 1)), width + 1, " ")
-        noise = "|".join([r"^\S+|\S+\z", *PATTERNS.values()])
-        context = F.trim(F.regexp_replace(F.concat_ws(" ", before, after), noise, " "))
+def _supported_mentions(rows: DataFrame, protection: Protection) -> DataFrame:
+    """Each text's `key` and `copies`, once per `entity` of it that enough different texts hold.
+
+    `with_entity` is the number of rows that hold the entity.
+    """
+
+    def entity(span: Column) -> Column:
         is_number = span["kind"].isin("card", "phone")
         spelling = F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"]))
-        entity = F.xxhash64(span["kind"], spelling)
-        return F.struct(entity.alias("entity"), context.alias("context"))
-
-    return rows.select("key", F.inline(F.transform(_entity_spans(text, protection), mention)))
+        return F.xxhash64(span["kind"], spelling)
+
+    found = F.array_distinct(F.transform(_entity_spans(F.col("text"), protection), entity))
+    mentions = rows.select("key", F.explode(found).alias("entity"))
+    mentions = mentions.groupBy("key", "entity").agg(F.count("*").alias("copies"))
+    mentions = materialize(mentions, "mentions")
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.count("*").alias("contexts")
+    )
+    supported = entities.where(F.col("contexts") >= protection.min_contexts).drop("contexts")
+    return lookup(mentions, supported, ["entity"], spread_by="key")
 
 
 def _occurrences(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -98,6 +98,20 @@ def test_repeated_rows_count_like_copies_under_other_ids(spark):
         assert found == {"zorblat": pytest.approx(expected)}
 
 
+def test_a_distant_name_and_one_in_a_repeated_footer_are_removed(spark):
+    padding = "plain words " * 30
+    texts = [f"Zorblat {padding} n{number} ann@example.org" for number in range(10)]
+    texts += [f"m{number} {padding} regards Quuxton bob@example.org" for number in range(10)]
+    texts += [f"Gizmo {padding} eve@example.org"] * 10
+    texts += ["plain words regards"] * 100
+    docs = documents(spark, list(enumerate(texts)))
+    cleaned = dict(sanitise(docs).select("doc_id", "sanitised_text").collect())
+    assert cleaned[0] == f"[REDACTED] {padding} n0 [EMAIL]"
+    assert cleaned[10] == f"m0 {padding} regards [REDACTED] [EMAIL]"
+    assert cleaned[20] == f"Gizmo {padding} [EMAIL]"
+    assert cleaned[30] == texts[30]
+
+
 def test_the_query_digests_the_identifiers_of_the_sample(spark, sample_data):
     texts = pq.read_table(f"{sample_data}/documents.parquet").to_pydict()
     found = {row.doc_id: row for row in personal_data_spans(spark, sample_data).collect()}
