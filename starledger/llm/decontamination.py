@@ -5,9 +5,13 @@ the items are joined to the documents. A passage in which seeds of an item lie c
 of them rare in the corpus, is aligned with that item by the Smith-Waterman algorithm. The seeds of
 an item that has leaked very often are not rare, so a passage with many of them is aligned too.
 
+Every seed is sought, however many items share it. Only after the alignment is a match set aside as
+a mere template: a short wording that many items put around a text of their own, which is absent.
+
 Words are compared without case and without anything but their letters and digits.
 """
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,12 +32,13 @@ from starledger.sources.scratch import materialize
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _DOCUMENT = ["doc_id", "text_hash"]
-# A seed in more items than this is a template, which only an item without rarer seeds uses.
+# A seed in more items than this is shared, as are its words. The others are an item's own.
 _TEMPLATE_ITEMS = 8
 # However small the corpus, a seed is rare if it occurs no more often than this.
 _ALWAYS_RARE = 10
 # A passage with this share of an item's seeds is aligned, be they rare or not.
 _MANY_SEEDS = 0.2
+_REMEMBERED_ALIGNMENTS = 256
 # The broadcast bitmap that screens n-grams has between 2 MB and 64 MB. An exact join follows it.
 _BITS_PER_SEED, _FEWEST_BITS, _MOST_BITS = 1024, 1 << 24, 1 << 29
 
@@ -70,8 +75,8 @@ def find_leaks(
     matches nothing, and one shorter than a seed only a document of exactly its words.
     """
     listed = materialize(_item_words(items, sensitivity.seed_words), "items")
-    distinct = listed.drop("item_id").dropDuplicates(["item"])
-    seeds = materialize(_distinctive_seeds(listed), "seeds")
+    seeds = materialize(_item_seeds(listed), "seeds")
+    distinct = materialize(_distinct_items(listed, seeds, sensitivity.seed_words), "distinct-items")
     rows = ids_and_texts(docs, text_hash().alias("text_hash"))
     hits = materialize(_screened_ngrams(rows, seeds, sensitivity.seed_words), "hits")
 
@@ -80,9 +85,10 @@ def find_leaks(
     met = materialize(lookup(seeds, rarity, ["seed"], spread_by="item"), "met-seeds")
     places = materialize(_seeded_places(lookup(hits, met, ["seed"], spread_by="doc_id")), "places")
     passages = materialize(_cut_passages(rows, places), "passages")
-    aligned = _aligned(lookup(passages, distinct.drop("seeds"), ["item"], spread_by="doc_id"))
+    aligned = _aligned(lookup(passages, distinct, ["item"], spread_by="doc_id"))
 
     leaks = aligned.where(F.col("score") >= sensitivity.needed_score(F.col("item_words")))
+    leaks = leaks.where(~_is_template_only(sensitivity))
     shortfall = (1 - F.col("score") / (MATCH * F.col("item_words"))).alias("shortfall")
     best = F.min(F.struct(shortfall, "first_word", "end_word")).alias("best")
     leaks = materialize(leaks.groupBy(*_DOCUMENT, "item").agg(best), "leaks")
@@ -166,18 +172,42 @@ def _item_words(items: DataFrame, seed_words: int) -> DataFrame:
     return hashed.withColumn("item", F.xxhash64("words"))
 
 
-def _distinctive_seeds(items: DataFrame) -> DataFrame:
-    """The `seed`s that each `item` is sought by, with its `item_words` and `item_seeds`."""
-    length = F.size("words").alias("item_words")
-    exploded = items.select("item", length, F.explode("seeds").alias("seed"))
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """Each `seed` of each `item` and whether it `is_shared`, with `item_words` and `item_seeds`."""
+    own = F.array_distinct("seeds")
+    sizes = F.size("words").alias("item_words"), F.size(own).alias("item_seeds")
+    exploded = items.select("item", *sizes, own.alias("seed")).withColumn("seed", F.explode("seed"))
     seeds = materialize(exploded.distinct(), "all-seeds")
-    holders = seeds.groupBy("seed").agg(F.count("*").alias("holders"))
-    item = Window.partitionBy("item")
+    sharing = seeds.groupBy("seed").agg((F.count("*") > _TEMPLATE_ITEMS).alias("is_shared"))
+    return lookup(seeds, sharing, ["seed"], spread_by="item")
+
+
+def _distinct_items(items: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """Each `item` once, with its `words` and the positions of those that are `shared`."""
+    distinct = items.drop("item_id").dropDuplicates(["item"])
+    placed = distinct.select("item", F.posexplode("seeds").alias("position", "seed"))
+    last = F.least(F.col("position") + seed_words, F.col("item_words")) - 1
+    covered = placed.join(seeds.where("is_shared"), ["item", "seed"]).select(
+        "item", F.explode(F.sequence("position", last)).alias("position")
+    )
+    shared = covered.groupBy("item").agg(F.collect_set("position").alias("shared"))
+    return distinct.join(shared, "item", "left").select(
+        "item", "words", F.coalesce("shared", F.array()).alias("shared")
+    )
+
+
+def _is_template_only(sensitivity: Sensitivity) -> Column:
+    """Whether a match is of a short shared wording, without the text that makes the item.
+
+    Shared text counts if it is worth `sure_words`, like a reading passage, or if the item has too
+    few words of its own to be told by them. One own word next to a template may be chance.
+    """
     return (
-        lookup(seeds, holders, ["seed"], spread_by="item")
-        .withColumn("limit", F.greatest(F.min("holders").over(item), F.lit(_TEMPLATE_ITEMS)))
-        .where(F.col("holders") <= F.col("limit"))
-        .select("seed", "item", "item_words", F.count("*").over(item).alias("item_seeds"))
+        (F.col("score") < MATCH * sensitivity.sure_words)
+        & (F.col("own_words") >= sensitivity.min_words)
+        & (F.col("own_seeds") <= 1)
+        & (F.col("shared_score") > 0)
+        & (F.col("score") - F.col("shared_score") <= MATCH)
     )
 
 
@@ -214,12 +244,13 @@ def _seeded_places(hits: DataFrame) -> DataFrame:
     passages = numbered.groupBy(*_DOCUMENT, "item", "item_words", "item_seeds", "passage").agg(
         F.greatest(F.min("position") - length, F.lit(0)).alias("start"),
         (F.max("position") + 2 * length).alias("end"),
-        F.count_distinct("seed").alias("seeds"),
+        F.size(F.collect_set("seed")).alias("seeds"),
+        F.size(F.collect_set(F.when(~F.col("is_shared"), F.col("seed")))).alias("own_seeds"),
         F.max("is_rare").alias("has_rare"),
     )
     by_rarity = F.col("has_rare") & (F.col("seeds") > 1)
     promising = passages.where(by_rarity | (F.col("seeds") >= _MANY_SEEDS * F.col("item_seeds")))
-    places = F.collect_list(F.struct("item", "start", "end")).alias("places")
+    places = F.collect_list(F.struct("item", "own_seeds", "start", "end")).alias("places")
     listed = promising.groupBy(*_DOCUMENT).agg(places)
     return listed.select(F.struct(*_DOCUMENT).alias("document"), "places")
 
@@ -229,35 +260,51 @@ def _cut_passages(rows: DataFrame, places: DataFrame) -> DataFrame:
         for block in text_blocks(batches):
             words = _plain_words(block["text"])
             owners = np.repeat(np.arange(len(block)), block["places"].value_lengths())
-            item, start, end = (column.to_numpy() for column in block["places"].flatten().flatten())
+            fields = block["places"].flatten().flatten()
+            item, own_seeds, start, end = (column.to_numpy() for column in fields)
             lengths = np.minimum(end, np.diff(words.bounds)[owners]) - start
             hashes = words.hashes()[ranges(words.bounds[owners] + start, lengths)]
             keys = block.select(_DOCUMENT).take(owners).columns
-            columns = [*keys, item, start, as_lists(hashes, bounds_of(lengths))]
-            yield pa.record_batch(columns, [*_DOCUMENT, "item", "start", "passage"])
+            columns = [*keys, item, own_seeds, start, as_lists(hashes, bounds_of(lengths))]
+            yield pa.record_batch(columns, [*_DOCUMENT, "item", "own_seeds", "start", "passage"])
 
     likely, _ = screen(rows, places.select("document.doc_id"), ["doc_id"])
     seeded = likely.withColumn("document", F.struct(*_DOCUMENT)).join(places, "document")
-    schema = "doc_id long, text_hash long, item long, start long, passage array<long>"
+    schema = (
+        "doc_id long, text_hash long, item long, own_seeds int, start long, passage array<long>"
+    )
     return seeded.drop("document").mapInArrow(cut, schema)
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
     @F.arrow_udf("array<long>")
-    def alignments(items: pa.Array, passages: pa.Array) -> pa.Array:
-        results = [
-            local_alignment(item.values.to_numpy(), passage.values.to_numpy())
-            for item, passage in zip(items, passages)
-        ]
+    def alignments(items: pa.Array, shared: pa.Array, passages: pa.Array) -> pa.Array:
+        @functools.lru_cache(_REMEMBERED_ALIGNMENTS)
+        def align_once(item: bytes, passage: bytes) -> tuple[int, int, int]:
+            return local_alignment(np.frombuffer(item, np.int64), np.frombuffer(passage, np.int64))
+
+        def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+            # Items that differ only in words that the passage lacks have the same alignment.
+            representative = np.trim_zeros(np.where(np.isin(item, passage), item, 0))
+            return align_once(representative.tobytes(), passage.tobytes())
+
+        results = []
+        for row in zip(items, shared, passages):
+            item, positions, passage = (cell.values.to_numpy() for cell in row)
+            template = np.zeros_like(item)
+            template[positions] = item[positions]
+            shared_score = align(template, passage)[0] if len(positions) else 0
+            results.append((*align(item, passage), shared_score))
         return pa.array(results, pa.list_(pa.int64()))
 
     result = F.col("alignment")
-    return pairs.withColumn("alignment", alignments("words", "passage")).select(
+    return pairs.withColumn("alignment", alignments("words", "shared", "passage")).select(
         *_DOCUMENT,
-        "item",
+        *("item", "own_seeds"),
         F.size("words").alias("item_words"),
+        (F.size("words") - F.size("shared")).alias("own_words"),
         # A generator of one row keeps a later filter from running the alignment a second time.
-        F.explode(F.array(result[0])).alias("score"),
+        F.inline(F.array(F.struct(result[0].alias("score"), result[3].alias("shared_score")))),
         (F.col("start") + result[1]).alias("first_word"),
         (F.col("start") + result[2]).alias("end_word"),
     )

@@ -77,6 +77,29 @@ def test_an_item_in_most_documents_is_found_and_a_template_alone_is_no_leak(spar
     assert all(row.contaminated == bool(row.item_ids) for row in flags)
 
 
+def test_text_that_many_items_share_is_found(spark):
+    problem, reading, short, template = WORDS[:39], WORDS[100:160], WORDS[200:215], WORDS[300:320]
+    own = [WORDS[start : start + 10] for start in range(400, 580, 10)]
+    items = [[*problem[:20], str(number), *problem[20:]] for number in range(9)]
+    items += [reading + question for question in own[:9]]
+    items += [[*short[:8], str(number), *short[8:]] for number in range(9)]
+    items += [template + question for question in own[9:]]
+    # Deliberately corrupted and partial copies, made up for the test.
+    copies = [
+        [*problem[:20], "77", *problem[20:]],
+        reading,
+        [*short[:8], "77", *short[8:]],
+        template + [word if place % 3 else "other" for place, word in enumerate(own[9])],
+        template,
+    ]
+    docs = documents(spark, list(enumerate(map(within_prose, copies))))
+    listed = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    flags = sorted(flag_contaminated(docs, listed).collect())
+    families = [list(range(first, first + 9)) for first in (0, 9, 18)]
+    assert [row.item_ids for row in flags] == [*families, [27], []]
+    assert flags[0].similarity == pytest.approx(77 / 80)
+
+
 @pytest.mark.parametrize("items", [[], [(1, " ".join(WORDS[:20]))]])
 def test_only_the_leaking_rows_are_dropped(spark, items):
     clean = [(1, within_prose([])), *odd_rows(10)]
