@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, even if they were edited on the way.
 
 As in sequence search, cheap seeds say where to look and an alignment decides. The word n-grams of
-the items are joined to the documents. A passage in which seeds of an item lie close together, one
-of them rare in the corpus, is aligned with that item by the Smith-Waterman algorithm. The seeds of
-an item that has leaked very often are not rare, so a passage with many of them is aligned too.
+the items are joined to the documents. A passage in which two seeds of an item lie close together is
+aligned with that item by the Smith-Waterman algorithm. How often a seed occurs in the corpus plays
+no part, as an item that has leaked often has no rare seeds.
 
 Every seed is sought, however many items share it. Only after the alignment is a match set aside as
 a mere template: a short wording that many items put around a text of their own, which is absent.
@@ -34,9 +34,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _DOCUMENT = ["doc_id", "text_hash"]
 # A seed in more items than this is shared, as are its words. The others are an item's own.
 _TEMPLATE_ITEMS = 8
-# However small the corpus, a seed is rare if it occurs no more often than this.
-_ALWAYS_RARE = 10
-# A passage with this share of an item's seeds is aligned, be they rare or not.
+# A single seed is enough for an alignment if it is this share of its item's seeds.
 _MANY_SEEDS = 0.2
 _REMEMBERED_ALIGNMENTS = 256
 # The broadcast bitmap that screens n-grams has between 2 MB and 64 MB. An exact join follows it.
@@ -48,15 +46,13 @@ class Sensitivity:
     """What counts as a leak, in words: an alignment's score divided by that of a matching word.
 
     A leak is worth `min_share` of its item's words. It need never be worth more than `sure_words`,
-    and always `min_words` or else the whole item. A seed has `seed_words` words, and is rare up to
-    `rare_share` occurrences per document.
+    and always `min_words` or else the whole item. A seed has `seed_words` words.
     """
 
     min_share: float = 0.5
     min_words: int = 8
     sure_words: int = 25
     seed_words: int = 3
-    rare_share: float = 1e-3
 
     def needed_score(self, item_words: Column) -> Column:
         """The least score of a leak of an item with so many words."""
@@ -80,10 +76,8 @@ def find_leaks(
     rows = ids_and_texts(docs, text_hash().alias("text_hash"))
     hits = materialize(_screened_ngrams(rows, seeds, sensitivity.seed_words), "hits")
 
-    rare_limit = _ALWAYS_RARE + sensitivity.rare_share * docs.count()
-    rarity = hits.groupBy("seed").agg((F.count("*") <= rare_limit).alias("is_rare"))
-    met = materialize(lookup(seeds, rarity, ["seed"], spread_by="item"), "met-seeds")
-    places = materialize(_seeded_places(lookup(hits, met, ["seed"], spread_by="doc_id")), "places")
+    met = lookup(hits, seeds, ["seed"], spread_by="doc_id")
+    places = materialize(_seeded_places(met), "places")
     passages = materialize(_cut_passages(rows, places), "passages")
     aligned = _aligned(lookup(passages, distinct, ["item"], spread_by="doc_id"))
 
@@ -246,10 +240,9 @@ def _seeded_places(hits: DataFrame) -> DataFrame:
         (F.max("position") + 2 * length).alias("end"),
         F.size(F.collect_set("seed")).alias("seeds"),
         F.size(F.collect_set(F.when(~F.col("is_shared"), F.col("seed")))).alias("own_seeds"),
-        F.max("is_rare").alias("has_rare"),
     )
-    by_rarity = F.col("has_rare") & (F.col("seeds") > 1)
-    promising = passages.where(by_rarity | (F.col("seeds") >= _MANY_SEEDS * F.col("item_seeds")))
+    seeds = F.col("seeds")
+    promising = passages.where((seeds > 1) | (seeds >= _MANY_SEEDS * F.col("item_seeds")))
     places = F.collect_list(F.struct("item", "own_seeds", "start", "end")).alias("places")
     listed = promising.groupBy(*_DOCUMENT).agg(places)
     return listed.select(F.struct(*_DOCUMENT).alias("document"), "places")

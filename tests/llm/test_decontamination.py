@@ -100,6 +100,15 @@ def test_text_that_many_items_share_is_found(spark):
     assert flags[0].similarity == pytest.approx(77 / 80)
 
 
+def test_an_edited_copy_is_found_however_often_its_item_has_leaked(spark):
+    item = WORDS[:40]
+    # A deliberately corrupted copy, made up for the test, in which two seeds are left.
+    edited = ["other" if place in range(4, 40, 3) else word for place, word in enumerate(item)]
+    docs = documents(spark, list(enumerate(map(within_prose, [edited] + [item] * 30))))
+    leaks = find_leaks(docs, table(spark, [(1, " ".join(item))], ITEMS))
+    assert sorted(row.doc_id for row in leaks.collect()) == list(range(31))
+
+
 @pytest.mark.parametrize("items", [[], [(1, " ".join(WORDS[:20]))]])
 def test_only_the_leaking_rows_are_dropped(spark, items):
     clean = [(1, within_prose([])), *odd_rows(10)]
