@@ -23,12 +23,20 @@ _ENTITIES = {
 
 
 def main_text(html: Column | str) -> Column:
-    """The prose of a page's article, or else of the whole page, without headline or menus."""
-    content = let(
-        F.regexp_replace(text_or_empty(html), _NOT_PROSE, " "),
-        lambda page: F.coalesce(F.get(F.regexp_extract_all(page, F.lit(_ARTICLE), 2), 0), page),
-    )
-    text = F.regexp_replace(content, "<[^<>]*>", " ")
+    """The prose of all a page's articles, or else of the whole page, without headline or menus."""
+
+    def prose(page: Column) -> Column:
+        articles = F.array_join(F.regexp_extract_all(page, F.lit(_ARTICLE), 2), " ")
+        return let(
+            _plain_text(articles),
+            lambda text: F.when(text != "", text).otherwise(_plain_text(page)),
+        )
+
+    return let(F.regexp_replace(text_or_empty(html), _NOT_PROSE, " "), prose)
+
+
+def _plain_text(markup: Column) -> Column:
+    text = F.regexp_replace(markup, "<[^<>]*>", " ")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return F.trim(single_spaced(text))

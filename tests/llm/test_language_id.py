@@ -77,3 +77,13 @@ def test_only_the_prose_of_a_page_counts(spark):
     pages = table(spark, [(html,), ("a < b <style>open",), (None,)], "html string")
     read = pages.select(main_text("html"), declared_language("html")).collect()
     assert list(map(tuple, read)) == [("a &lt; b c", "de"), ("a < b", None), ("", None)]
+
+
+def test_all_articles_count_and_empty_ones_give_way_to_the_page(spark):
+    cases = {
+        "<article>1.</article>ad<article>the story</article><main>more</main>": "1. the story more",
+        "<article><img></article><article>a reply</article>ad": "a reply",
+        "<article><img>&nbsp;</article><main></main><p>the story</p>": "the story",
+    }
+    pages = table(spark, [(html,) for html in cases], "html string")
+    assert [text for (text,) in pages.select(main_text("html")).collect()] == list(cases.values())
