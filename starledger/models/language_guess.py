@@ -1,8 +1,15 @@
 """Guessing a repository's language from its name, description and topics, with naive Bayes.
 
 The model is a table with a row for every term of the training rows, and is applied by a join.
+A common term has a weight for nearly every language, so the join is made with blocks of entries:
+a block receives the weights of a term once, however many of its entries have that term.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +24,10 @@ from starledger.sources.tables import CATALOG
 # Added to the count of every term in every language.
 SMOOTHING = 0.3
 HOLD_OUT_EVERY = 5
+# The entries that a task scores together have about this many terms. No guess depends on it.
+TERMS_PER_BLOCK = 500_000
+
+_GUESSES = "id long, held_out boolean, predicted_language string, confidence double"
 
 
 def terms() -> Column:
@@ -56,30 +67,60 @@ def guess_languages(catalog: DataFrame) -> DataFrame:
     held_out = has_usable_language() & (F.col("id") % HOLD_OUT_EVERY == 0)
     is_training = has_usable_language() & ~held_out
     by_term, by_language = train_guesser(catalog.where(is_training))
-    unknown = catalog.where(~is_training).select(
-        "id", held_out.alias("held_out"), F.explode(terms()).alias("term")
-    )
-    weighed = lookup(unknown, by_term, ["term"], spread_by="id", how="left")
-    entries = weighed.groupBy("id", "held_out").agg(F.collect_list("lifts").alias("lifts"))
-
-    def without_lifts(language: Column) -> Column:
-        weight = language["prior"] + F.size("lifts") * language["floor"]
-        return F.struct(language["language"].alias("language"), weight.alias("weight"))
-
-    weights = F.concat(F.transform("languages", without_lifts), F.flatten("lifts"))
-    # Rounding keeps the order of a sum from deciding a tie.
-    cost = F.round(-F.sum("weight"), 9).alias("cost")
-    ranked = (
-        entries.withColumn("languages", by_language.agg(F.collect_list(F.struct("*"))).scalar())
-        .select("id", "held_out", F.inline(weights))
-        .groupBy("id", "held_out", "language")
-        .agg(cost)
+    unknown = (
+        catalog.where(~is_training)
+        .select("id", held_out.alias("held_out"), terms().alias("terms"))
         .groupBy("id", "held_out")
-        .agg(F.min(F.struct("cost", "language")).alias("best"), F.collect_list("cost").alias("all"))
+        .agg(F.flatten(F.collect_list("terms")).alias("terms"))
     )
-    odds = F.aggregate("all", F.lit(0.0), lambda total, own: total + F.exp(ranked.best.cost - own))
-    guess = F.col("best.language").alias("predicted_language")
-    return ranked.select("id", "held_out", guess, (1 / odds).alias("confidence"))
+    entries = _in_blocks(materialize(unknown, "entries"))
+    wanted = entries.select("block", F.explode("terms").alias("term")).distinct()
+    weights = lookup(materialize(wanted, "block-terms"), by_term, ["term"], spread_by="block")
+    return _likeliest(entries, weights, by_language)
+
+
+def _in_blocks(entries: DataFrame) -> DataFrame:
+    """Add `block`. There is one for each core, and more once they would outgrow their size."""
+    total = entries.agg(F.sum(F.size("terms"))).first()[0] or 0
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(total / TERMS_PER_BLOCK), cores)
+    return entries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+
+
+def _likeliest(entries: DataFrame, weights: DataFrame, by_language: DataFrame) -> DataFrame:
+    """Each entry's likeliest language and its probability, from the `weights` of its block."""
+    languages = by_language.toArrow().sort_by("language")
+    names = languages["language"].combine_chunks()
+    priors, floors = languages["prior"].to_numpy(), languages["floor"].to_numpy()
+
+    def guess(block: pa.Table, model: pa.Table) -> pa.Table:
+        found = pc.index_in(pc.list_flatten(block["terms"]), model["term"])
+        entry = pc.list_parent_indices(block["terms"]).filter(found.is_valid()).to_numpy()
+        term = found.drop_null().to_numpy().astype(np.intp)
+        known = np.bincount(entry, minlength=len(block))
+
+        lifts = pc.list_flatten(model["lifts"])
+        lift_term = pc.list_parent_indices(model["lifts"]).to_numpy()
+        lift_language = pc.index_in(pc.struct_field(lifts, "language"), names).to_numpy()
+        lift_weight = pc.struct_field(lifts, "weight").to_numpy()
+
+        # Going a language at a time takes no memory per pair of entry and language.
+        best, top = np.zeros(len(block), int), np.full(len(block), -np.inf)
+        odds = np.zeros(len(block))
+        for language, (prior, floor) in enumerate(zip(priors, floors)):
+            own = np.flatnonzero(lift_language == language)
+            lift = np.bincount(lift_term[own], lift_weight[own], len(model))
+            # Rounding keeps the order of a sum from deciding a tie.
+            score = np.round(prior + known * floor + np.bincount(entry, lift[term], len(block)), 9)
+            best[score > top] = language
+            earlier, top = top, np.maximum(top, score)
+            odds = odds * np.exp(earlier - top) + np.exp(score - top)
+        columns = [block["id"], block["held_out"], names.take(best), 1 / odds]
+        return pa.table(columns, names=["id", "held_out", "predicted_language", "confidence"])
+
+    blocks = entries.groupBy("block").cogroup(weights.groupBy("block"))
+    guesses = blocks.applyInArrow(guess, _GUESSES)
+    return guesses if len(names) else guesses.limit(0)
 
 
 def guess_accuracy(guesses: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -89,6 +89,56 @@ class TestLanguageGuess:
         (guess,) = language_guess.guess_languages(catalog).collect()
         assert guess.predicted_language == "L777"
 
+    @pytest.mark.parametrize("terms_per_block", [20, 10**6])
+    def test_guesses_are_those_of_naive_bayes_in_blocks_of_any_size(
+        self, foreign_spark, monkeypatch, terms_per_block
+    ):
+        monkeypatch.setattr(language_guess, "TERMS_PER_BLOCK", terms_per_block)
+        random, languages = np.random.default_rng(0), ["C", "Go", "go", "Ñ"]
+        entries = [
+            catalog_entry(
+                id,
+                language=random.choice([*languages, None]),
+                description=" ".join(f"w{word}" for word in random.zipf(1.3, id % 12)),
+            )
+            for id in [*range(300), 0, 5, 10]
+        ]
+        catalog = frame(foreign_spark, entries, CATALOG_ENTRY)
+        sizes, counts, asked = Counter(), defaultdict(Counter), defaultdict(list)
+        termed = catalog.select("id", "language", language_guess.terms())
+        for id, language, terms in termed.collect():
+            if language and id % 5:
+                sizes[language] += 1
+                counts[language].update(terms)
+            else:
+                asked[id, bool(language)] += terms
+        known, added = set().union(*counts.values()), language_guess.SMOOTHING
+
+        def chance(language, terms):
+            total = counts[language].total() + added * len(known)
+            shares = [(counts[language][term] + added) / total for term in terms if term in known]
+            return sizes[language] * math.prod(shares)
+
+        guesses = language_guess.guess_languages(catalog).collect()
+        assert sorted(guess[:2] for guess in guesses) == sorted(asked)
+        for guess in guesses:
+            chances = [chance(language, asked[guess[:2]]) for language in languages]
+            assert guess.predicted_language == languages[np.argmax(chances)]
+            assert guess.confidence == pytest.approx(max(chances) / sum(chances))
+
+    def test_without_a_known_term_a_tie_goes_to_the_earlier_language(self, spark):
+        entries = [
+            catalog_entry(1, language="ada"),
+            catalog_entry(2, language="Zig"),
+            catalog_entry(3, full_name="other/thing", language=None),
+        ]
+        guesses = language_guess.guess_languages(frame(spark, entries, CATALOG_ENTRY))
+        assert [tuple(row) for row in guesses.collect()] == [(3, False, "Zig", 0.5)]
+
+    def test_nothing_is_guessed_without_training_rows(self, spark):
+        catalog = frame(spark, [catalog_entry(5), catalog_entry(6, language=None)], CATALOG_ENTRY)
+        assert language_guess.guess_languages(catalog).collect() == []
+
 
 class TestWeekAhead:
     def test_the_forecast_beats_no_change(self, spark, large_sample_data, tmp_path):

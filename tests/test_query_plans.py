@@ -4,14 +4,16 @@ import pytest
 
 from starledger.defaults import FIRST_DAY
 from starledger.jobs import all_jobs
+from starledger.models.language_guess import guess_languages
 from starledger.operators.joins import screen
 from starledger.operators.messages import accepted_records
+from starledger.schemas import CATALOG_ENTRY
 from starledger.sources.journal import Journal
 from starledger.sources.keyed_table import working_table
 from starledger.sources.scratch import materialize
 from starledger.sources.tables import MESSAGES, STORED_REPOS
 from starledger.streaming.state import split_by_ids, unseen
-from tests.made_up_data import frame
+from tests.made_up_data import catalog_entry, frame
 
 JOBS = all_jobs()
 
@@ -20,6 +22,20 @@ def plan_of(rows) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(rows) -> int:
+    """Compute `rows`, and add up the uncompressed sizes of their shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_a_payload_is_parsed_once_despite_the_filters(spark, sample_data):
     assert plan_of(accepted_records(MESSAGES.read(spark, sample_data))).count("from_json(") == 1
 
@@ -90,3 +106,14 @@ def test_a_large_batch_shuffles_hardly_more_state_than_its_own(foreign_spark):
 def test_no_input_is_shuffled_more_often_than_its_job_needs(foreign_spark, large_sample_data, name):
     shuffles = plan_of(JOBS[name](foreign_spark, large_sample_data)).count(") Exchange")
     assert shuffles == (name == "repo_renames")
+
+
+def test_the_weights_of_a_common_term_are_not_shuffled_with_every_entry(foreign_spark):
+    def shuffled_to_guess(count: int) -> int:
+        alike = {"full_name": "a/b", "description": "a tool for the web"}
+        entries = [catalog_entry(5 * n + 1, language=f"L{n}", **alike) for n in range(100)]
+        entries += [catalog_entry(5 * n, language=None, **alike) for n in range(count)]
+        return shuffled_bytes(guess_languages(frame(foreign_spark, entries, CATALOG_ENTRY)))
+
+    per_entry = (shuffled_to_guess(4_000) - shuffled_to_guess(2_000)) / 2_000
+    assert 0 < per_entry < 500
